@@ -165,8 +165,8 @@ def uncorrelated_persons(
     return rows.select(*_person_columns(), *project_prefixed(F.col("_contract"), "Contract", CONTRACT_FIELDS))
 
 
-def uncorrelated_accounts(accounts: DataFrame, persons: DataFrame) -> DataFrame:
-    """Accounts whose correlation value matches no person.
+def orphan_accounts(accounts: DataFrame, persons: DataFrame) -> DataFrame:
+    """Account rows whose correlation value matches no person.
 
     Accounts without a value cannot match and skip the join: sending them
     through it would put every one of them on the same shuffle partition.
@@ -174,8 +174,13 @@ def uncorrelated_accounts(accounts: DataFrame, persons: DataFrame) -> DataFrame:
     keyed = accounts.withColumn("_key", match_key(ACCOUNT_KEY_FIELD))
     person_keys = persons.select(match_key(PERSON_KEY_FIELD).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     unmatched = keyed.where(F.col("_key").isNotNull()).join(person_keys, "_key", "left_anti")
-    orphans = keyed.where(F.col("_key").isNull()).unionByName(unmatched)
-    return orphans.select("id_user", *[F.col(f).alias("Account" + f) for f in ACCOUNT_FIELDS])
+    return keyed.where(F.col("_key").isNull()).unionByName(unmatched).drop("_key")
+
+
+def uncorrelated_accounts(accounts: DataFrame, persons: DataFrame) -> DataFrame:
+    """Accounts whose correlation value matches no person."""
+    return orphan_accounts(accounts, persons).select(
+        "id_user", *[F.col(f).alias("Account" + f) for f in ACCOUNT_FIELDS])
 
 
 def ambiguous_matches(persons: DataFrame, accounts: DataFrame) -> DataFrame:

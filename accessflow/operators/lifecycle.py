@@ -20,7 +20,10 @@ from accessflow.operators.requests import distinct_requests, with_validation
 from accessflow.operators.staging import lookup_staging
 from accessflow import schemas
 
-EMPTY = F.array().cast("array<string>")
+
+
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def requests_of(requests: DataFrame, op: str, kind: str | None = None) -> DataFrame:
@@ -66,7 +69,7 @@ def plan_enable(requests: DataFrame, staging: DataFrame, as_of: str = D.DEFAULT_
     ok = decision.isin("Enable", "NoChange")
     return r.select(
         "request_id", "account_ref", *_outcome(decision, reason, decision == "Error"),
-        F.when(decision == "Enable", changed).when(decision == "NoChange", EMPTY).otherwise(EMPTY).alias("changed_columns"),
+        F.when(decision == "Enable", changed).when(decision == "NoChange", _empty()).otherwise(_empty()).alias("changed_columns"),
         F.when(decision == "Enable", today).when(ok, row["dtActivation"]).alias("new_dtActivation"),
         F.when(decision == "Enable", D.null_ts()).when(ok, row["dtExpiration"]).alias("new_dtExpiration"),
     )
@@ -102,7 +105,7 @@ def plan_disable(requests: DataFrame, staging: DataFrame, as_of: str = D.DEFAULT
     ok = decision.isin("Disable", "NoChange")
     return r.select(
         "request_id", "account_ref", *_outcome(decision, reason, decision == "Error"),
-        F.when(decision == "Disable", changed).otherwise(EMPTY).alias("changed_columns"),
+        F.when(decision == "Disable", changed).otherwise(_empty()).alias("changed_columns"),
         F.when(decision == "Disable", new_act).when(ok, row["dtActivation"]).alias("new_dtActivation"),
         F.when(decision == "Disable", new_exp).when(ok, row["dtExpiration"]).alias("new_dtExpiration"),
     )
@@ -184,7 +187,7 @@ def plan_update(requests: DataFrame, persons: DataFrame, staging: DataFrame,
     names = F.array_sort(F.transform("_diffs", lambda p: p["column_name"]))
     return f.select(
         "request_id", "account_ref", "decision", "reason", (F.col("decision") == "Error").alias("is_error"),
-        F.when(F.col("decision") == "Update", names).otherwise(EMPTY).alias("changed_columns"),
+        F.when(F.col("decision") == "Update", names).otherwise(_empty()).alias("changed_columns"),
     )
 
 
