@@ -32,9 +32,16 @@ PERSON_KEY_FIELD = "ExternalId"
 ACCOUNT_KEY_FIELD = "Dummy2"
 
 
-def distinct_persons(persons: DataFrame) -> DataFrame:
-    """One record per ExternalId (repeated records are identical copies)."""
-    return persons.dropDuplicates([PERSON_KEY_FIELD])
+def distinct_persons(persons: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """One record per ExternalId with ``columns`` (default: all).
+
+    Repeated records are identical copies, so projecting first and then taking
+    distinct rows is a hash aggregate that reads only the needed columns.
+    """
+    if columns is None:
+        return persons.distinct()
+    keep = [PERSON_KEY_FIELD] + [c for c in columns if c != PERSON_KEY_FIELD]
+    return persons.select(*keep).distinct()
 
 
 def target_accounts(users: DataFrame, users_ext: DataFrame) -> DataFrame:
@@ -72,9 +79,13 @@ def account_groups(accounts: DataFrame) -> DataFrame:
     )
 
 
-def person_matches(persons: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Every distinct person with ``match_count`` and, for one match, ``_account``."""
-    people = distinct_persons(persons).withColumn("_key", match_key(PERSON_KEY_FIELD))
+REPORT_PERSON_COLUMNS = ("DisplayName", "Source", "PrimaryContract")
+
+
+def person_matches(persons: DataFrame, accounts: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Every distinct person (with ``columns``) with ``match_count`` and, for
+    one match, the account as struct ``_account``."""
+    people = distinct_persons(persons, columns).withColumn("_key", match_key(PERSON_KEY_FIELD))
     groups = account_groups(accounts)
     return (
         people.join(groups, "_key", "left")
@@ -111,7 +122,7 @@ def flag_in_evaluation(people: DataFrame, grants: DataFrame) -> DataFrame:
 def persons_in_evaluation(persons: DataFrame, grants: DataFrame) -> DataFrame:
     """People whose display name appears in the grants; namesakes all pass."""
     names = granted_names(grants)
-    people = distinct_persons(persons)
+    people = distinct_persons(persons, ("DisplayName",))
     return people.join(names, F.lower(people["DisplayName"]) == names["_name"], "left_semi").select(
         "ExternalId", "DisplayName"
     )
@@ -146,7 +157,8 @@ def correlated_persons(
     persons: DataFrame, accounts: DataFrame, grants: DataFrame, all_contracts: bool = False
 ) -> DataFrame:
     """People with exactly one matching account, with contract and account details."""
-    one = person_matches(persons, accounts).where(F.col("match_count") == 1)
+    one = person_matches(persons, accounts, REPORT_PERSON_COLUMNS + (("Contracts",) if all_contracts else ())).where(
+        F.col("match_count") == 1)
     rows = expand_contracts(flag_in_evaluation(one, grants), all_contracts)
     return rows.select(
         *_person_columns(),
@@ -160,7 +172,8 @@ def uncorrelated_persons(
     persons: DataFrame, accounts: DataFrame, grants: DataFrame, all_contracts: bool = False
 ) -> DataFrame:
     """People with no matching account, with contract details."""
-    none = person_matches(persons, accounts).where(F.col("match_count") == 0)
+    none = person_matches(persons, accounts, REPORT_PERSON_COLUMNS + (("Contracts",) if all_contracts else ())).where(
+        F.col("match_count") == 0)
     rows = expand_contracts(flag_in_evaluation(none, grants), all_contracts)
     return rows.select(*_person_columns(), *project_prefixed(F.col("_contract"), "Contract", CONTRACT_FIELDS))
 
@@ -202,7 +215,7 @@ def ambiguous_matches(persons: DataFrame, accounts: DataFrame) -> DataFrame:
             F.sort_array(F.collect_list("ExtID")).alias("account_ext_ids"),
         )
     )
-    people = distinct_persons(persons).withColumn("_key", match_key(PERSON_KEY_FIELD))
+    people = distinct_persons(persons, ("DisplayName",)).withColumn("_key", match_key(PERSON_KEY_FIELD))
     return people.join(lists, "_key", "inner").select(
         F.col("ExternalId").alias("PersonExternalId"),
         F.col("DisplayName").alias("PersonDisplayName"),
@@ -215,7 +228,7 @@ def ambiguous_matches(persons: DataFrame, accounts: DataFrame) -> DataFrame:
 def person_account_matches(persons: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per person: match count, the staging key a create would use, and the
     single matched account."""
-    m = person_matches(persons, accounts)
+    m = person_matches(persons, accounts, ())
     one_ext = F.nullif(F.col("_account")["ExtID"], F.lit(""))
     staging_key = (
         F.when(F.col("match_count") == 1, F.coalesce(one_ext, F.col("ExternalId")))
@@ -231,7 +244,7 @@ def person_account_matches(persons: DataFrame, accounts: DataFrame) -> DataFrame
 
 def namesake_persons(persons: DataFrame) -> DataFrame:
     """Display names held by two or more people, compared ignoring case."""
-    people = distinct_persons(persons).select(F.lower("DisplayName").alias("display_name"), "ExternalId").where(
+    people = distinct_persons(persons, ("DisplayName",)).select(F.lower("DisplayName").alias("display_name"), "ExternalId").where(
         F.col("display_name").isNotNull()
     )
     shared = people.groupBy("display_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
@@ -247,7 +260,7 @@ def namesake_persons(persons: DataFrame) -> DataFrame:
 
 def person_contracts_all(persons: DataFrame) -> DataFrame:
     """One row per contract of every person, each with its own values."""
-    rows = expand_contracts(distinct_persons(persons), all_contracts=True)
+    rows = expand_contracts(distinct_persons(persons, ("DisplayName", "Contracts")), all_contracts=True)
     return rows.select(
         F.col("ExternalId").alias("PersonExternalId"),
         F.col("DisplayName").alias("PersonDisplayName"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from accessflow.functions import dates as D
 from accessflow.functions.keys import match_key
+from accessflow.functions.names import compose_surname
 from accessflow.functions.text import as_text, comparable
 from accessflow.operators import correlate as C
 from accessflow.operators import mapping as M
@@ -126,32 +127,34 @@ def plan_delete(requests: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def with_person(requests: DataFrame, persons: DataFrame) -> DataFrame:
-    """Attach the person record whose ExternalId equals ``person_id`` exactly,
-    as struct ``_person`` (NULL when unknown)."""
-    p = C.distinct_persons(persons).select(F.col("ExternalId").alias("_pid"), F.struct(*persons.columns).alias("_person"))
+    """Attach the mapped fields of the person whose ExternalId equals
+    ``person_id`` exactly, as struct ``_person`` (NULL when unknown)."""
+    p = C.distinct_persons(persons, ("Name", "Contact")).select(
+        F.col("ExternalId").alias("_pid"),
+        F.struct(
+            F.col("ExternalId"),
+            F.col("Name.NickName").alias("NickName"),
+            compose_surname("Name").alias("LastName"),
+            F.col("Contact.Business.Phone.Fixed").alias("Phone"),
+        ).alias("_person"),
+    )
     return requests.join(p, requests["person_id"] == p["_pid"], "left").drop("_pid")
 
 
 def desired_update_text(person: Column, spec: M.MappingSpec = M.MappingSpec()) -> dict[str, Column]:
-    """Update-mapped values as text, from a person struct column."""
+    """Update-mapped values as text, from a ``with_person`` struct column."""
     return {
         "Action": F.lit("3"),
         "AntipassbackEnabled": F.lit("0"),
         "Dummy1": F.lit(spec.owner_tag),
         "Dummy2": person["ExternalId"],
-        "FirstName": person["Name"]["NickName"],
-        "LastName": _surname(person),
-        "PhoneNumber": person["Contact"]["Business"]["Phone"]["Fixed"],
+        "FirstName": person["NickName"],
+        "LastName": person["LastName"],
+        "PhoneNumber": person["Phone"],
         "Title": person["ExternalId"],
     }
 
 
-def _surname(person: Column) -> Column:
-    from accessflow.functions.names import compose_surname
-
-    return compose_surname(person["Name"])
-
-
 def _update_frame(requests: DataFrame, persons: DataFrame, staging: DataFrame,
                   spec: M.MappingSpec) -> DataFrame:
     r = lookup_staging(with_person(requests_of(requests, "update"), persons), staging)

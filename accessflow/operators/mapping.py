@@ -72,13 +72,13 @@ def update_columns(spec: MappingSpec = MappingSpec()) -> dict[str, Column]:
 
 
 def compose_surnames(persons: DataFrame) -> DataFrame:
-    return distinct_persons(persons).select("ExternalId", compose_surname("Name").alias("LastName"))
+    return distinct_persons(persons, ("Name",)).select("ExternalId", compose_surname("Name").alias("LastName"))
 
 
 def map_create_accounts(persons: DataFrame, spec: MappingSpec = MappingSpec()) -> DataFrame:
     """The desired staging account of a create, one per distinct person."""
     cols = create_columns(spec)
-    return distinct_persons(persons).select("ExternalId", *[c.alias(n) for n, c in cols.items()])
+    return distinct_persons(persons, ("Name", "Contact")).select("ExternalId", *[c.alias(n) for n, c in cols.items()])
 
 
 def violations(df: DataFrame, key: str = "ExtID") -> Column:

@@ -14,8 +14,13 @@ RECONCILIATION = "reconciliation"
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; repeated deliveries are identical copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id.
+
+    Repeated deliveries are identical copies, so a plain ``distinct`` removes
+    them: a hash aggregate on the row itself, with map-side partial
+    aggregation, and filters on any column are pushed below it.
+    """
+    return requests.distinct()
 
 
 def op_name() -> Column:

@@ -123,7 +123,7 @@ def person_access_summary(persons: DataFrame, accounts: DataFrame, staging: Data
                           users_zones: DataFrame, as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     """Per person: matching accounts, whether staged, and for a single match its
     enabled state and group and zone counts."""
-    m = C.person_matches(persons, accounts)
+    m = C.person_matches(persons, accounts, ())
     one_ext = F.nullif(F.col("_account")["ExtID"], F.lit(""))
     ref = (F.when(F.col("match_count") == 1, F.coalesce(one_ext, F.col("ExternalId")))
            .when(F.col("match_count") == 0, F.col("ExternalId")))

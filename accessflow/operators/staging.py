@@ -35,15 +35,11 @@ def staging_row() -> Column:
     return F.struct(*[F.col(n) for n in schemas.STAGING_NAMES])
 
 
-def staging_by_key(staging: DataFrame) -> DataFrame:
-    """Staging rows per lower-cased ExtID: ``staging_matches`` and, when there is
-    exactly one, the row as struct ``_row``."""
+def staging_key_counts(staging: DataFrame) -> DataFrame:
+    """Number of staging rows per lower-cased ExtID (hash aggregate on the key only)."""
     return (
-        staging.select(match_key("ExtID").alias("_key"), staging_row().alias("_row"))
-        .where(F.col("_key").isNotNull())
-        .groupBy("_key")
-        .agg(F.count(F.lit(1)).alias("staging_matches"), F.min("_row").alias("_row"))
-        .withColumn("_row", F.when(F.col("staging_matches") == 1, F.col("_row")))
+        staging.select(match_key("ExtID").alias("_key")).where(F.col("_key").isNotNull())
+        .groupBy("_key").agg(F.count(F.lit(1)).alias("staging_matches"))
     )
 
 
@@ -51,14 +47,14 @@ def lookup_staging(requests: DataFrame, staging: DataFrame, ref: str = "account_
     """Add the staging row of each request's reference, ignoring case.
 
     ``staging_matches`` is 0, 1 or more; ``_row`` holds the row when it is 1.
-    The staging side is reduced to one row per key before the join, so the join
+    Rows are joined only to requests whose key has exactly one row, so the join
     never multiplies requests.
     """
-    keyed = requests.withColumn("_key", match_key(ref))
-    return (
-        keyed.join(staging_by_key(staging), "_key", "left")
+    keyed = requests.withColumn("_key", match_key(ref)).join(staging_key_counts(staging), "_key", "left") \
         .withColumn("staging_matches", F.coalesce("staging_matches", F.lit(0)).cast("long"))
-    )
+    rows = staging.select(match_key("ExtID").alias("_rkey"), staging_row().alias("_row")).where(F.col("_rkey").isNotNull())
+    cond = (keyed["_key"] == rows["_rkey"]) & (keyed["staging_matches"] == 1)
+    return keyed.join(rows, cond, "left").drop("_rkey")
 
 
 def request_staging_lookup(requests: DataFrame, staging: DataFrame) -> DataFrame:

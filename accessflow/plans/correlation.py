@@ -78,7 +78,7 @@ def correlation_counts(spark: SparkSession, root: str) -> DataFrame:
     grants = C.evaluation_grants(t.evaluation)
     stages = {
         "evaluation_grants": grants,
-        "persons": C.distinct_persons(t.persons),
+        "persons": C.distinct_persons(t.persons, ()),
         "accounts": accounts,
         "correlated": C.correlated_persons(t.persons, accounts, grants),
         "uncorrelated_persons": C.uncorrelated_persons(t.persons, accounts, grants),
@@ -90,7 +90,7 @@ def correlation_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def report_rows(persons: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
     """The three correlation reports as one tagged key table."""
-    matches = C.person_matches(persons, accounts).where(F.col("PrimaryContract").isNotNull())
+    matches = C.person_matches(persons, accounts, ("PrimaryContract",)).where(F.col("PrimaryContract").isNotNull())
     correlated = matches.where(F.col("match_count") == 1).select(
         F.lit("correlated").alias("report"),
         F.col("ExternalId").alias("person_external_id"),
@@ -141,7 +141,7 @@ def run_correlation_report(
     counts = C.correlation_counts(
         {
             "evaluation_grants": grants,
-            "persons": C.distinct_persons(persons),
+            "persons": C.distinct_persons(persons, ()),
             "accounts": accounts,
             **{name: spark.read.option("header", True).option("sep", ";").csv(f"{out_dir}/{name}") for name in reports},
         }

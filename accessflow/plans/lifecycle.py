@@ -195,7 +195,7 @@ def provision_accounts(spark: SparkSession, root: str) -> DataFrame:
 def preview(requests: DataFrame, persons: DataFrame, accounts: DataFrame, staging: DataFrame,
             as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
     """Dry run: plan every dry-run request as its job would; nothing is written."""
-    dry = distinct_requests(requests).where(F.col("dry_run"))
+    dry = requests.where(F.col("dry_run"))
     v = with_validation(dry).select("request_id", "op_l", "invalid")
     cols = ["request_id", "account_ref", "decision", "is_error"]
     plans = [
