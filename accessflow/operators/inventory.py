@@ -145,10 +145,19 @@ def group_member_counts(groups: DataFrame, users_groups: DataFrame) -> DataFrame
     )
 
 
-def approx_group_member_counts(users_groups: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct members per group (HyperLogLog++, relative error ``rsd``)."""
+# HLL sketch size: 2^14 buckets, about 0.8% standard error on large groups;
+# small groups stay in the sketch's exact list mode.
+SKETCH_LG_K = 14
+
+
+def approx_group_member_counts(users_groups: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct members per group from mergeable HLL sketches.
+
+    Each task builds one fixed-size sketch per group and only sketches cross
+    the shuffle, so the hot all-staff group costs no more than any other.
+    """
     return users_groups.groupBy("id_group").agg(
-        F.approx_count_distinct("id_user", rsd=rsd).cast("double").alias("members")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id_user", lg_k)).cast("double").alias("members")
     )
 
 

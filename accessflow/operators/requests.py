@@ -97,10 +97,14 @@ def daily_counts(requests: DataFrame) -> DataFrame:
     )
 
 
-def approx_requesters_per_day(requests: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct people per day of event time (HyperLogLog++)."""
+# HLL sketch size: 2^14 buckets, about 0.8% standard error on busy days.
+SKETCH_LG_K = 14
+
+
+def approx_requesters_per_day(requests: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct people per day of event time, from mergeable HLL sketches."""
     return requests.groupBy(F.to_date("ts").alias("day")).agg(
-        F.approx_count_distinct("person_id", rsd=rsd).cast("double").alias("people")
+        F.hll_sketch_estimate(F.hll_sketch_agg("person_id", lg_k)).cast("double").alias("people")
     )
 
 
