@@ -28,7 +28,7 @@ from accessflow.operators import mapping as M
 from accessflow.operators import permissions as P
 from accessflow.operators.requests import distinct_requests, op_name, with_validation
 from accessflow.operators.staging import insert_rows, patch_rows, request_staging_lookup as _lookup
-from accessflow.plans.replay import replay
+from accessflow.plans.replay import enrich, fold_requests, replay
 from accessflow.session import new_run_dir
 from accessflow.sources.tables import Tables
 
@@ -51,7 +51,7 @@ def _run(spark: SparkSession, name: str, plan: DataFrame, op: str, requests: Dat
     mine = requests.where(op_name() == op)
     if kind is not None:
         mine = mine.where(F.col("permission_kind") == kind)
-    applied = replay(spark, mine, persons, accounts, staging, f"{run_dir}/apply", as_of)
+    applied = replay(spark, mine, persons, accounts, staging, f"{run_dir}/apply", as_of, write_audit=False)
     return JobResult(written, spark.read.parquet(f"{run_dir}/audit"), applied.staging, run_dir)
 
 
@@ -194,42 +194,16 @@ def provision_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def preview(requests: DataFrame, persons: DataFrame, accounts: DataFrame, staging: DataFrame,
             as_of: str = D.DEFAULT_AS_OF) -> DataFrame:
-    """Dry run: plan every dry-run request as its job would; nothing is written."""
+    """Dry run: plan every dry-run request as its job would; nothing is written.
+
+    Dry-run requests never change state, so folding only them plans each one
+    against staging as read, with the same rules as every job, in one pass.
+    """
     dry = requests.where(F.col("dry_run"))
-    v = with_validation(dry).select("request_id", "op_l", "invalid")
-    cols = ["request_id", "account_ref", "decision", "is_error"]
-    plans = [
-        L.plan_update(dry, persons, staging).select(*cols),
-        L.plan_enable(dry, staging, as_of).select(*cols),
-        L.plan_disable(dry, staging, as_of).select(*cols),
-        L.plan_delete(dry, staging).select(*cols),
-    ]
-    for kind in P.LIST_COLUMN:
-        plans.append(P.plan_grant(dry, staging, kind).select(*cols))
-        plans.append(P.plan_revoke(dry, staging, kind).select(*cols))
-    creates = with_validation(dry).where(F.col("op_l") == "create")
-    people = persons.join(creates.select(F.col("person_id").alias("ExternalId")), "ExternalId", "left_semi")
-    created = L.plan_create(people, accounts, staging)
-    c = creates.join(created.select(F.col("ExternalId").alias("person_id"), F.col("account_ref").alias("_ref"),
-                                    F.col("decision").alias("_decision"), F.col("is_error").alias("_err")),
-                     "person_id", "left")
-    c_decision = F.when(F.col("invalid").isNotNull(), "Error").when(F.col("_decision").isNull(), "Error") \
-        .otherwise(F.col("_decision"))
-    plans.append(c.select("request_id", F.col("_ref").alias("account_ref"), c_decision.alias("decision"),
-                          (c_decision.isin("Error", "MultipleFound")).alias("is_error")))
-    planned = plans[0]
-    for p in plans[1:]:
-        planned = planned.unionByName(p)
-    out = v.join(planned, "request_id", "left")
-    decision = F.coalesce(F.col("decision"), F.lit("Error"))
-    ref = F.when(F.col("op_l") == "create", F.coalesce(F.col("account_ref"), F.lit("PLACEHOLDER"))) \
+    outcomes = fold_requests(enrich(dry, persons, accounts, as_of), staging).where(F.col("_kind") == "outcome")
+    ref = F.when(F.col("op") == "create", F.coalesce(F.col("account_ref"), F.lit("PLACEHOLDER"))) \
         .otherwise(F.col("account_ref"))
-    base = dry.select("request_id", F.col("account_ref").alias("_req_ref"))
-    return out.join(base, "request_id").select(
-        "request_id", F.col("op_l").alias("op"),
-        F.when(F.col("op_l") == "create", ref).otherwise(F.col("_req_ref")).alias("account_ref"),
-        decision.alias("decision"), F.coalesce(F.col("is_error"), F.lit(True)).alias("is_error"),
-    )
+    return outcomes.select("request_id", "op", ref.alias("account_ref"), "decision", "is_error")
 
 
 def preview_changes(spark: SparkSession, root: str) -> DataFrame:
