@@ -51,7 +51,8 @@ def _run(spark: SparkSession, name: str, plan: DataFrame, op: str, requests: Dat
     mine = requests.where(op_name() == op)
     if kind is not None:
         mine = mine.where(F.col("permission_kind") == kind)
-    applied = replay(spark, mine, persons, accounts, staging, f"{run_dir}/apply", as_of, write_audit=False)
+    applied = replay(spark, mine, persons, accounts, staging, f"{run_dir}/apply", as_of, write_audit=False,
+                     ops=(op,))
     return JobResult(written, spark.read.parquet(f"{run_dir}/audit"), applied.staging, run_dir)
 
 
