@@ -75,10 +75,22 @@ def compose_surnames(persons: DataFrame) -> DataFrame:
     return distinct_persons(persons, ("Name",)).select("ExternalId", compose_surname("Name").alias("LastName"))
 
 
-def map_create_accounts(persons: DataFrame, spec: MappingSpec = MappingSpec()) -> DataFrame:
-    """The desired staging account of a create, one per distinct person."""
-    cols = create_columns(spec)
-    return distinct_persons(persons, ("Name", "Contact")).select("ExternalId", *[c.alias(n) for n, c in cols.items()])
+def map_create_accounts(persons: DataFrame, spec: MappingSpec = MappingSpec(),
+                        overrides: dict[str, Column] | None = None) -> DataFrame:
+    """The desired staging account of a create, one per distinct person.
+
+    ``overrides`` replaces or adds mapped fields with any column expression
+    over the person record (built-in functions, ``expr`` SQL, or a vectorized
+    UDF); the person's own columns are all available to it.
+    """
+    cols = {**create_columns(spec), **(overrides or {})}
+    people = distinct_persons(persons) if overrides else distinct_persons(persons, ("Name", "Contact"))
+    return people.select("ExternalId", *[c.alias(n) for n, c in cols.items()])
+
+
+def select_fields(df: DataFrame, names: list[str]) -> DataFrame:
+    """Keep a run-time list of columns; a name ``df`` lacks comes out as NULL text."""
+    return df.select(*[F.col(n) if n in df.columns else F.lit(None).cast("string").alias(n) for n in names])
 
 
 def violations(df: DataFrame, key: str = "ExtID") -> Column:

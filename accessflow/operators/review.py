@@ -91,28 +91,48 @@ def permission_list_health(staging: DataFrame) -> DataFrame:
     )
 
 
-def permission_drift(staging: DataFrame, users_ext: DataFrame, users_groups: DataFrame,
-                     groups_ext: DataFrame) -> DataFrame:
-    """Group ids on one side only, per imported live account: in its staging
-    list but not among the target's managed memberships, or the reverse."""
+def _drift(staging: DataFrame, users_ext: DataFrame, memberships: DataFrame, catalog: DataFrame,
+           list_column: str, key: str, id_name: str) -> DataFrame:
+    """Ids on one side only, per imported live account: in its staging list but
+    not among the target's managed memberships, or the reverse.
+
+    ``memberships`` has (id_user, ``key``, ManagedByDBSync); ``catalog`` has
+    (``key``, ``_ext``) with the external ids.
+    """
     accts = (
         staging.where((F.col("pending") == 0) & (F.col("Action") != DELETE_ACTION))
-        .select("ExtID", "ExtAccessLevelIDList", F.lower("ExtID").alias("_k"))
+        .select("ExtID", list_column, F.lower("ExtID").alias("_k"))
     )
     links = accts.select("ExtID", "_k").join(users_ext.select("id_user", F.lower("ExtID").alias("_k")), "_k")
     matched = accts.join(links.select("_k").distinct(), "_k", "left_semi")
-    staged = matched.select("ExtID", F.explode(Lst.clean_items("ExtAccessLevelIDList")).alias("_i")) \
-        .select("ExtID", F.lower("_i").alias("group_ext_id")).distinct().withColumn("_s", F.lit(True))
-    groups = groups_ext.where(~is_blank("ExtID")).select("id_group", F.lower("ExtID").alias("group_ext_id"))
+    staged = matched.select("ExtID", F.explode(Lst.clean_items(list_column)).alias("_i")) \
+        .select("ExtID", F.lower("_i").alias(id_name)).distinct().withColumn("_s", F.lit(True))
+    known = catalog.where(~is_blank("_ext")).select(key, F.lower("_ext").alias(id_name))
     target = (
-        users_groups.where(F.col("ManagedByDBSync")).select("id_user", "id_group")
+        memberships.where(F.col("ManagedByDBSync")).select("id_user", key)
         .join(links.select("id_user", "ExtID"), "id_user")
-        .join(groups, "id_group")
-        .select("ExtID", "group_ext_id").distinct().withColumn("_t", F.lit(True))
+        .join(known, key)
+        .select("ExtID", id_name).distinct().withColumn("_t", F.lit(True))
     )
-    both = staged.join(target, ["ExtID", "group_ext_id"], "full_outer")
+    both = staged.join(target, ["ExtID", id_name], "full_outer")
     side = F.when(F.col("_t").isNull(), F.lit("staging_only")).when(F.col("_s").isNull(), F.lit("target_only"))
-    return both.select("ExtID", "group_ext_id", side.alias("side")).where(F.col("side").isNotNull())
+    return both.select("ExtID", id_name, side.alias("side")).where(F.col("side").isNotNull())
+
+
+def permission_drift(staging: DataFrame, users_ext: DataFrame, users_groups: DataFrame,
+                     groups_ext: DataFrame) -> DataFrame:
+    """Group ids in an account's staging list but not among the target's
+    managed group memberships, or the reverse."""
+    catalog = groups_ext.select("id_group", F.col("ExtID").alias("_ext"))
+    return _drift(staging, users_ext, users_groups, catalog, "ExtAccessLevelIDList", "id_group", "group_ext_id")
+
+
+def zone_permission_drift(staging: DataFrame, users_ext: DataFrame, users_zones: DataFrame,
+                          zones: DataFrame) -> DataFrame:
+    """Zone ids in an account's staging list but not among the target's
+    managed zone memberships, or the reverse."""
+    catalog = zones.select("id_zone", F.col("ExtZoneID").alias("_ext"))
+    return _drift(staging, users_ext, users_zones, catalog, "ExtZoneIDList", "id_zone", "zone_ext_id")
 
 
 def _counts_per_user(memberships: DataFrame, name: str) -> DataFrame:

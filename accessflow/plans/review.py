@@ -31,6 +31,11 @@ def permission_drift(spark: SparkSession, root: str) -> DataFrame:
     return V.permission_drift(t.staging, t.users_ext, t.users_groups, t.groups_ext)
 
 
+def zone_permission_drift(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return V.zone_permission_drift(t.staging, t.users_ext, t.users_zones, t.zones)
+
+
 def unknown_permission_ids(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return V.unknown_permission_ids(t.staging, t.groups_ext, t.zones)

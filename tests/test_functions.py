@@ -87,3 +87,12 @@ def test_list_parsing_and_membership(spark):
     held = [r[0] for r in df.select(Lst.holds(Lst.parse_list("v"), F.lit("G1"))).collect()]
     assert held == [True, False, False]
     assert df.select(Lst.to_text(Lst.without(Lst.parse_list("v"), F.lit("g10")))).collect()[0][0] == "g1,G2"
+
+
+def test_mapping_overrides_and_missing_fields(spark):
+    people = persons_df(spark, [person("E1", nick="Ann")])
+    mapped = M.map_create_accounts(people, overrides={"Dummy3": F.upper(F.col("Name.NickName")),
+                                                      "office": F.lit(True)}).collect()[0]
+    assert (mapped["Dummy3"], mapped["office"], mapped["FirstName"]) == ("ANN", True, "Ann")
+    picked = M.select_fields(people, ["ExternalId", "NoSuchField"]).collect()[0]
+    assert tuple(picked) == ("E1", None)
