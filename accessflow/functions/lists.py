@@ -7,7 +7,7 @@ boundary. Ids compare as whole ids ignoring case, so ``AL1`` is never taken for
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Capacity of a permission list cell, in characters.
@@ -25,7 +25,7 @@ def raw_items(value: Column | str) -> Column:
 
 def clean_items(value: Column | str) -> Column:
     """Items trimmed of spaces, with empty items dropped."""
-    return F.filter(F.transform(raw_items(value), lambda x: F.trim(x)), lambda x: x != F.lit(""))
+    return F.array_remove(F.transform(raw_items(value), lambda x: F.trim(x)), "")
 
 
 def distinct_ignoring_case(items: Column) -> Column:
@@ -41,6 +41,23 @@ def parse_list(value: Column | str) -> Column:
     return distinct_ignoring_case(clean_items(value))
 
 
+def with_parsed_list(df: DataFrame, value: Column, name: str) -> DataFrame:
+    """Add ``name`` (the cleaned list, later repeats ignoring case dropped) and
+    ``name + '_lower'`` (its items lower-cased).
+
+    The lower-cased items are computed once per row, so dropping repeats is a
+    single pass with a native position lookup per item.
+    """
+    raw, lower = f"{name}_raw", f"{name}_rawlower"
+    return (
+        df.withColumn(raw, clean_items(value))
+        .withColumn(lower, F.transform(raw, lambda x: F.lower(x)))
+        .withColumn(name, F.filter(raw, lambda x, i: F.array_position(F.col(lower), F.lower(x)) == i + 1))
+        .withColumn(f"{name}_lower", F.array_distinct(F.col(lower)))
+        .drop(raw, lower)
+    )
+
+
 def holds(items: Column, permission_id: Column | str) -> Column:
     """Whether ``items`` holds ``permission_id`` as a whole id, ignoring case."""
     pid = F.lower(_col(permission_id))

@@ -24,13 +24,14 @@ def plan_grant(requests: DataFrame, staging: DataFrame, kind: str) -> DataFrame:
     case): Skip AlreadyHeld. A new list over the cell's capacity: Error
     ListTooLong. Otherwise Grant with the new list.
     """
-    r = lookup_staging(requests_of(requests, "grant", kind), staging)
-    items = Lst.parse_list(F.col("_row")[LIST_COLUMN[kind]])
+    r = Lst.with_parsed_list(lookup_staging(requests_of(requests, "grant", kind), staging),
+                             F.col("_row")[LIST_COLUMN[kind]], "_items")
     pid = F.col("permission_id")
-    new_list = F.array_join(F.concat(items, F.array(pid)), ",")
+    r = r.withColumn("_new", F.array_join(F.concat(F.col("_items"), F.array(pid)), ","))
+    new_list = F.col("_new")
     n = F.col("staging_matches")
     invalid = F.col("invalid")
-    held = Lst.holds(items, pid)
+    held = F.coalesce(F.array_contains("_items_lower", F.lower(pid)), F.lit(False))
     too_long = F.length(new_list) > Lst.LIST_LIMIT
     decision = (F.when(invalid.isNotNull(), "Error").when(n == 0, "Error").when(n > 1, "Error")
                 .when(held, "Skip").when(too_long, "Error").otherwise("Grant"))
@@ -48,12 +49,13 @@ def plan_revoke(requests: DataFrame, staging: DataFrame, kind: str) -> DataFrame
     Invalid: Error. No staging row: Skip NotFound. Not held: Skip NotHeld.
     Otherwise Revoke; an emptied list becomes NULL.
     """
-    r = lookup_staging(requests_of(requests, "revoke", kind), staging)
-    items = Lst.parse_list(F.col("_row")[LIST_COLUMN[kind]])
+    r = Lst.with_parsed_list(lookup_staging(requests_of(requests, "revoke", kind), staging),
+                             F.col("_row")[LIST_COLUMN[kind]], "_items")
+    items = F.col("_items")
     pid = F.col("permission_id")
     n = F.col("staging_matches")
     invalid = F.col("invalid")
-    held = Lst.holds(items, pid)
+    held = F.coalesce(F.array_contains("_items_lower", F.lower(pid)), F.lit(False))
     decision = (F.when(invalid.isNotNull(), "Error").when(n == 0, "Skip").when(n > 1, "Error")
                 .when(~held, "Skip").otherwise("Revoke"))
     reason = (F.when(invalid.isNotNull(), invalid).when(n == 0, "NotFound").when(n > 1, "MultipleFound")
@@ -72,4 +74,5 @@ def has_permission(requests: DataFrame, staging: DataFrame) -> DataFrame:
     found = lookup_staging(r, staging).where(F.col("staging_matches") == 1)
     lst = F.when(F.col("permission_kind") == "group", F.col("_row")["ExtAccessLevelIDList"]) \
         .otherwise(F.col("_row")["ExtZoneIDList"])
-    return found.select("request_id", Lst.holds(Lst.clean_items(lst), F.col("permission_id")).alias("held"))
+    lowered = F.transform(Lst.clean_items(lst), lambda x: F.lower(x))
+    return found.select("request_id", F.coalesce(F.array_contains(lowered, F.lower("permission_id")), F.lit(False)).alias("held"))
