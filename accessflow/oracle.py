@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs, for checking them against an independent engine.
+"""Check SQL of the jobs: the same results stated in SQL for an independent engine.
 
 Each ``<query>.sql`` file sits beside the module whose job computes that query
 and is written for DuckDB over the same tables registered as views by name.
@@ -13,7 +13,7 @@ _FOLDERS = ("plans", "streaming", "sources", "operators")
 
 
 def load_all() -> dict[str, str]:
-    """Query name to SQL text, for every reference SQL file in the library."""
+    """Query name to SQL text, for every check SQL file in the library."""
     out: dict[str, str] = {}
     for folder in _FOLDERS:
         for f in sorted((_PACKAGE / folder).glob("*.sql")):

@@ -1,4 +1,4 @@
-"""Compare a Spark job's result with its reference SQL run by DuckDB."""
+"""Compare a Spark job's result with its check SQL run by DuckDB."""
 
 from __future__ import annotations
 
