@@ -81,7 +81,8 @@ def out_of_order_requests(requests: DataFrame) -> DataFrame:
     w = Window.partitionBy("person_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     prior = r.withColumn("_max_prior", F.max("ts").over(w))
     late = prior.where(F.col("_max_prior") > F.col("ts"))
-    seconds = F.floor((F.unix_micros(F.col("_max_prior").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))) / 1_000_000)
+    # Wall-clock difference of two zone-less timestamps, independent of the session time zone.
+    seconds = F.floor(F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("_max_prior")) / 1_000_000)
     return late.select("request_id", "person_id", "seq", "ts", seconds.cast("long").alias("lateness_seconds"))
 
 
