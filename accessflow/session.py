@@ -23,6 +23,10 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Stream state (every request id seen, per-account aggregates) grows with
+    # the log; RocksDB keeps it on local disk instead of executor heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 _local_dirs: dict[str, str] = {}

@@ -151,3 +151,24 @@ def test_preview_plans_each_dry_run_as_its_job(spark, data_root):
         expected[r["request_id"]] = ("create", c["decision"], c["is_error"]) if c else ("create", "Error", True)
     assert expected and {k: got[k] for k in expected} == expected
     assert all(v[1] == "Error" for k, v in got.items() if k not in expected)
+
+
+def test_hot_account_streams_through_the_fold(spark, scratch):
+    # One made-up account receives tens of thousands of alternating grants and
+    # revokes; the fold walks them in order without collecting the group.
+    n = 30000
+    staging = staging_df(spark, [staging_row("HOT", ExtAccessLevelIDList="G0"), staging_row("COLD")])
+    log = spark.range(1, n + 1).select(
+        F.col("id").alias("request_id"), F.col("id").alias("seq"),
+        F.lit(ts("2024-01-15 12:00:00")).cast("timestamp_ntz").alias("ts"),
+        F.when(F.col("id") % 2 == 1, "grant").otherwise("revoke").alias("op"),
+        F.lit("P1").alias("person_id"), F.lit("hot").alias("account_ref"), F.lit("group").alias("permission_kind"),
+        F.concat(F.lit("G"), ((F.col("id") + 1) / 2).cast("long").cast("string")).alias("permission_id"),
+        F.lit(None).cast("string").alias("origin"), F.lit(False).alias("dry_run"),
+    )
+    res = replay(spark, log, None, None, staging, scratch)
+    decisions = res.outcomes.groupBy("decision").count().collect()
+    assert {r["decision"]: r["count"] for r in decisions} == {"Grant": n // 2, "Revoke": n // 2}
+    rows = {r["ExtID"]: r for r in res.staging.collect()}
+    assert rows["HOT"]["ExtAccessLevelIDList"] == "G0" and rows["HOT"]["pending"] == 1
+    assert rows["COLD"]["pending"] == 0
