@@ -278,10 +278,24 @@ def correlation_counts(stages: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def correlation_report(persons: DataFrame, accounts: DataFrame, grants: DataFrame) -> dict[str, DataFrame]:
-    """The three reports of the correlation job, by name."""
+def evaluated_persons(persons: DataFrame, grants: DataFrame) -> DataFrame:
+    """Person records whose display name appears in the grants (all columns)."""
+    names = granted_names(grants)
+    return persons.join(names, F.lower(persons["DisplayName"]) == names["_name"], "left_semi")
+
+
+def correlation_report(persons: DataFrame, accounts: DataFrame, grants: DataFrame,
+                       all_contracts: bool = False, evaluation_only: bool = False) -> dict[str, DataFrame]:
+    """The three reports of the correlation job, by name.
+
+    ``evaluation_only`` first narrows the people to those in the grants; the
+    ownerless-account report is then taken against that narrower set, so it
+    grows. ``all_contracts`` gives one row per contract instead of the primary.
+    """
+    if evaluation_only:
+        persons = evaluated_persons(persons, grants)
     return {
-        "correlated": correlated_persons(persons, accounts, grants),
-        "uncorrelated_person": uncorrelated_persons(persons, accounts, grants),
+        "correlated": correlated_persons(persons, accounts, grants, all_contracts),
+        "uncorrelated_person": uncorrelated_persons(persons, accounts, grants, all_contracts),
         "uncorrelated_account": uncorrelated_accounts(accounts, persons),
     }

@@ -267,3 +267,11 @@ def audit_entries(plan: DataFrame, op: Column | str) -> DataFrame:
     reason = F.coalesce(F.concat(F.lit(" ("), F.col("reason"), F.lit(")")), F.lit(""))
     message = F.format_string("%s %s: %s%s", op, ref, F.col("decision"), reason)
     return plan.select("request_id", message.alias("message"), F.col("is_error"))
+
+
+def request_success(requests: DataFrame, audit: DataFrame) -> DataFrame:
+    """Per distinct request: it succeeds unless one of its audit entries is an
+    error; a request without entries succeeded."""
+    errors = audit.groupBy("request_id").agg(F.bool_or("is_error").alias("_err"))
+    return distinct_requests(requests).select("request_id").join(errors, "request_id", "left").select(
+        "request_id", (~F.coalesce(F.col("_err"), F.lit(False))).alias("succeeded"))

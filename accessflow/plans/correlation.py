@@ -120,36 +120,39 @@ def run_correlation_report(
     users_ext: DataFrame,
     out_dir: str,
     system: str = "DoorAccess",
+    all_contracts: bool = False,
+    evaluation_only: bool = False,
 ) -> DataFrame:
     """The whole correlation job.
 
     Reads the person snapshot document and the evaluation extract, correlates
     people with the target's accounts, writes the three reports as
-    ';'-separated files below ``out_dir`` (replacing earlier ones), logs the
-    row count of every input and report, and returns the reports as one
-    tagged key table.
+    ';'-separated files below ``out_dir`` (each run a newer version that
+    replaces the earlier one for readers), logs the row count of every input
+    and report, and returns the reports as one tagged key table.
     """
+    from accessflow.session import new_run_dir
     from accessflow.sources.files import read_evaluation, read_person_snapshot, write_report
 
     persons = read_person_snapshot(spark, snapshot_path).persist()
     evaluation = read_evaluation(spark, evaluation_path)
     grants = C.evaluation_grants(evaluation, system)
+    people = C.evaluated_persons(persons, grants) if evaluation_only else persons
     accounts = C.target_accounts(users, users_ext).persist()
-    reports = C.correlation_report(persons, accounts, grants)
-    for name, df in reports.items():
-        write_report(df, f"{out_dir}/{name}")
+    reports = C.correlation_report(people, accounts, grants, all_contracts)
+    written = {name: write_report(df, f"{out_dir}/{name}") for name, df in reports.items()}
     counts = C.correlation_counts(
         {
             "evaluation_grants": grants,
             "persons": C.distinct_persons(persons, ()),
             "accounts": accounts,
-            **{name: spark.read.option("header", True).option("sep", ";").csv(f"{out_dir}/{name}") for name in reports},
+            **{name: spark.read.option("header", True).option("sep", ";").csv(path) for name, path in written.items()},
         }
     )
     for row in counts.collect():
         log.info("correlation stage %s: %d rows", row["stage"], row["row_count"])
-    rows = report_rows(persons, accounts, grants)
-    rows.write.mode("overwrite").parquet(f"{out_dir}/_report_rows")
+    rows_dir = f"{new_run_dir(spark, 'correlation-report')}/rows"
+    report_rows(people, accounts, grants).write.parquet(rows_dir)
     persons.unpersist()
     accounts.unpersist()
-    return spark.read.parquet(f"{out_dir}/_report_rows")
+    return spark.read.parquet(rows_dir)

@@ -6,10 +6,16 @@
   splits across tasks.
 * The evaluation extract: comma-separated UTF-8 text with a header.
 * Reports: ';'-separated UTF-8 text with a header and every value quoted.
+  A new report replaces the earlier one by being written as a newer version
+  below the report's path; readers take the newest version, and nothing an
+  earlier run wrote is deleted.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +48,30 @@ def read_evaluation(spark: SparkSession, path: str | None) -> DataFrame:
             .option("encoding", "UTF-8").csv(path))
 
 
-def write_report(df: DataFrame, path: str) -> None:
-    """Replace the report at ``path`` with ``df`` as ';'-separated quoted text."""
-    (df.write.mode("overwrite").option("header", True).option("sep", ";").option("quoteAll", True)
-     .option("escape", '"').option("encoding", "UTF-8").csv(path))
+def write_report(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the newest version of the report at ``path``, as
+    ';'-separated quoted text, and return the version's folder."""
+    version = f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    (df.write.mode("errorifexists").option("header", True).option("sep", ";").option("quoteAll", True)
+     .option("escape", '"').option("encoding", "UTF-8").csv(version))
+    return version
+
+
+def latest_report_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version of the report at ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = sorted(s.getPath().toString() for s in fs.listStatus(root)
+                  if s.getPath().getName().startswith("version=") and fs.exists(s.getPath().suffix("/_SUCCESS")))
+    return done[-1] if done else None
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The newest version of the report at ``path``, all columns as text."""
+    version = latest_report_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no report at {path}")
+    return spark.read.option("header", True).option("sep", ";").option("escape", '"').csv(version)

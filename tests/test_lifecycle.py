@@ -141,3 +141,12 @@ def test_create_decisions(spark):
            for r in L.plan_create(persons, C.target_accounts(users, users_ext), staging).collect()}
     assert got == {"E1": ("X1", "Correlate", False), "E2": ("E2", "Create-Update", False),
                    "E3": (None, "MultipleFound", True), "E4": ("X4", "Create", False)}
+
+
+def test_request_success_from_audit_entries(spark):
+    reqs = requests_df(spark, [request("enable", "A1", request_id=1), request("enable", "A2", request_id=2),
+                               request("enable", "A3", request_id=3)])
+    audit = spark.createDataFrame([(1, "ok", False), (2, "ok", False), (2, "bad", True)],
+                                  "request_id long, message string, is_error boolean")
+    got = {r["request_id"]: r["succeeded"] for r in L.request_success(reqs, audit).collect()}
+    assert got == {1: True, 2: False, 3: True}

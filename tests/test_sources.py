@@ -4,7 +4,8 @@ import os
 
 from accessflow import schemas
 from accessflow.sources.database import merge_statement, publish_staging, scan_sql
-from accessflow.sources.files import read_evaluation, read_person_snapshot, write_report
+from accessflow.sources.files import (latest_report_version, read_evaluation, read_person_snapshot, read_report,
+                                     write_report)
 from builders import person, persons_df, staging_df, staging_row
 
 
@@ -41,10 +42,15 @@ def test_evaluation_csv_and_report(spark, scratch):
     ev = read_evaluation(spark, f"{local}/eval")
     assert ev.collect()[0]["Person"] == "Dam, Ann"
     assert read_evaluation(spark, None).count() == 0
-    write_report(ev.selectExpr("Person", "CAST(NULL AS STRING) AS Empty"), f"{local}/report")
-    text = "".join(open(os.path.join(f"{local}/report", f), encoding="utf-8").read()
-                   for f in sorted(os.listdir(f"{local}/report")) if f.endswith(".csv"))
+    first = write_report(ev.selectExpr("Person", "'old' AS Empty"), f"{local}/report")
+    newest = write_report(ev.selectExpr("Person", "CAST(NULL AS STRING) AS Empty"), f"{local}/report")
+    assert latest_report_version(spark, f"{local}/report").endswith(os.path.basename(newest))
+    folder = newest.replace("file:", "")
+    text = "".join(open(os.path.join(folder, f), encoding="utf-8").read()
+                   for f in sorted(os.listdir(folder)) if f.endswith(".csv"))
     assert text.splitlines() == ['"Person";"Empty"', '"Dam, Ann";""']
+    assert os.path.isdir(first.replace("file:", ""))
+    assert read_report(spark, f"{local}/report").collect()[0]["Empty"] is None
 
 
 def test_staging_round_trip_through_embedded_database(spark):
