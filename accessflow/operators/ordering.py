@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from accessflow.session import shared_dir
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``name`` column that follows ``order`` without gaps.
@@ -18,6 +20,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     ``order`` must be a total order (end it with a unique key) for the
     positions to be deterministic.
     """
+    shared_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
