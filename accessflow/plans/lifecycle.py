@@ -26,7 +26,7 @@ from accessflow.operators import correlate as C
 from accessflow.operators import lifecycle as L
 from accessflow.operators import mapping as M
 from accessflow.operators import permissions as P
-from accessflow.operators.requests import distinct_requests, op_name, with_validation
+from accessflow.operators.requests import op_name
 from accessflow.operators.staging import insert_rows, patch_rows, request_staging_lookup as _lookup
 from accessflow.plans.replay import enrich, fold_requests, replay
 from accessflow.session import new_run_dir
