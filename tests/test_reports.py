@@ -46,3 +46,19 @@ def test_positions_are_dense_and_ordered(spark):
     rows = with_position(df.repartition(7), [F.col("k"), F.col("id")]).orderBy("position").collect()
     assert [r["position"] for r in rows] == list(range(1, 1001))
     assert [r["k"] for r in rows] == sorted(r["k"] for r in rows)
+
+
+def test_evaluation_filter_narrows_people_and_adds_orphans(spark):
+    persons = persons_df(spark, [person("E1", display="Ann Example"), person("E2", display="Bo Other")])
+    users = spark.createDataFrame([user(1, "E1"), user(2, "E2")], USERS_SCHEMA)
+    users_ext = spark.createDataFrame([(1, "X1"), (2, "X2")], "id_user long, ExtID string")
+    accounts = C.target_accounts(users, users_ext)
+    grants = spark.createDataFrame([("ann example", "DoorAccess", "Grant", "Account", "Account")],
+                                   "Person string, System string, Operation string, Type string, EntitlementName string")
+    full = C.correlation_report(persons, accounts, grants)
+    narrow = C.correlation_report(persons, accounts, grants, evaluation_only=True)
+    assert sorted(r["PersonExternalId"] for r in full["correlated"].collect()) == ["E1", "E2"]
+    assert [r["PersonExternalId"] for r in narrow["correlated"].collect()] == ["E1"]
+    assert [r["PersonInEvaluation"] for r in narrow["correlated"].collect()] == [True]
+    assert full["uncorrelated_account"].count() == 0
+    assert [r["id_user"] for r in narrow["uncorrelated_account"].collect()] == [2]
