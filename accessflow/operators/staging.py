@@ -155,3 +155,11 @@ def never_enabled_accounts(staging: DataFrame, users_ext: DataFrame) -> DataFram
     return rows.withColumn("_key", match_key("ExtID")).join(known, "_key", "left").select(
         "ExtID", "pending", "ProcessedDateTime", F.coalesce("in_target", F.lit(False)).alias("in_target")
     )
+
+
+def changed_rows(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Rows of ``current`` that ``previous`` does not hold exactly: new keys and
+    rows with any changed column (NULLs compare equal). These are what a
+    delivery to the database needs to send."""
+    cols = list(schemas.STAGING_NAMES)
+    return current.select(*cols).exceptAll(previous.select(*cols))

@@ -65,3 +65,12 @@ def test_staging_round_trip_through_embedded_database(spark):
         ("A1", "Ann", "Z1"), ("A2", None, None)]
     sql = merge_statement("STAGING", "STAGING_LOAD")
     assert "t.ProcessedDateTime" not in sql and "t.ErrorCode" not in sql and sql.startswith("MERGE INTO STAGING")
+
+
+def test_only_new_and_changed_rows_are_delivered(spark):
+    from accessflow.operators.staging import changed_rows
+
+    before = staging_df(spark, [staging_row("A1", FirstName="Ann"), staging_row("A2", LastName=None)])
+    after = staging_df(spark, [staging_row("A1", FirstName="Ann"), staging_row("A2", LastName="Berg"),
+                               staging_row("A3")])
+    assert sorted(r["ExtID"] for r in changed_rows(before, after).collect()) == ["A2", "A3"]
