@@ -62,3 +62,21 @@ def test_evaluation_filter_narrows_people_and_adds_orphans(spark):
     assert [r["PersonInEvaluation"] for r in narrow["correlated"].collect()] == [True]
     assert full["uncorrelated_account"].count() == 0
     assert [r["id_user"] for r in narrow["uncorrelated_account"].collect()] == [2]
+
+
+def test_contractless_people_kept_on_request(spark):
+    persons = persons_df(spark, [person("E1", contracts=0), person("E2", contracts=1)])
+    kept = C.expand_contracts(persons, keep_contractless=True).select("ExternalId", "_contract").collect()
+    dropped = C.expand_contracts(persons).select("ExternalId").collect()
+    assert sorted(r["ExternalId"] for r in kept) == ["E1", "E2"]
+    assert [r["ExternalId"] for r in dropped] == ["E2"]
+
+
+def test_flatten_nested_records_to_dotted_text(spark):
+    from accessflow.functions.text import flatten_to_text
+
+    persons = persons_df(spark, [person("E1", nick="Ann", phone=None)])
+    flat = flatten_to_text(persons.select("ExternalId", "Name", "Contact", F.lit(True).alias("flag")))
+    row = flat.collect()[0]
+    assert "Name.NickName" in flat.columns and "Contact.Business.Phone.Fixed" in flat.columns
+    assert (row["Name.NickName"], row["Contact.Business.Phone.Fixed"], row["flag"]) == ("Ann", None, "1")
