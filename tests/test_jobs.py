@@ -88,3 +88,12 @@ def test_backfill_inserts_missing_rows_with_defaults(spark, data_root):
         assert row["pending"] == 1 and row["dtExpiration"] is None and row["dtActivation"] is not None
         assert row["Dummy1"] == "IAM-SYNC" and row["NewKeyIsCancellableThroughBL"] is True
     assert all(r["source"] != "MultipleFound" or r["ExtID"].lower() not in inserted for r in rows)
+
+
+def test_command_line_runner_writes_the_result(spark, data_root, scratch):
+    from accessflow.__main__ import jobs, main
+
+    assert "replay_requests" in jobs() and "enable_job" not in jobs()
+    out = f"{scratch}/out".replace("file:", "")
+    assert main(["list_zones", os.path.join(data_root, "sf0.001"), out]) == 0
+    assert spark.read.parquet(out).count() == spark.read.parquet(os.path.join(data_root, "sf0.001", "zones.parquet")).count()
