@@ -132,19 +132,28 @@ def import_zone_permissions(zones: DataFrame, users_zones: DataFrame, users_ext:
     return _import_permissions(catalog, "id_zone", members)
 
 
-def group_member_counts(groups: DataFrame, users_groups: DataFrame) -> DataFrame:
-    """Exact member counts per group, managed and unmanaged; 0 without members."""
-    counts = users_groups.groupBy("id_group").agg(
+def _member_counts(catalog: DataFrame, memberships: DataFrame, key: str, name: str) -> DataFrame:
+    counts = memberships.groupBy(key).agg(
         F.count(F.lit(1)).alias("members"),
         F.count(F.when(F.col("ManagedByDBSync"), 1)).alias("managed"),
         F.count(F.when(~F.col("ManagedByDBSync"), 1)).alias("unmanaged"),
     )
-    return groups.join(counts, "id_group", "left").select(
-        "id_group", "name",
+    return catalog.join(counts, key, "left").select(
+        key, F.col(name).alias("name"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("members", "managed", "unmanaged")],
     )
 
 
+def group_member_counts(groups: DataFrame, users_groups: DataFrame) -> DataFrame:
+    """Exact member counts per group, managed and unmanaged; 0 without members."""
+    return _member_counts(groups, users_groups, "id_group", "name")
+
+
+def zone_member_counts(zones: DataFrame, users_zones: DataFrame) -> DataFrame:
+    """Exact member counts per zone, managed and unmanaged; 0 without members."""
+    return _member_counts(zones, users_zones, "id_zone", "Name")
+
+
 # HLL sketch size: 2^14 buckets, about 0.8% standard error on large groups;
 # small groups stay in the sketch's exact list mode.
 SKETCH_LG_K = 14

@@ -58,6 +58,11 @@ def group_member_counts(spark: SparkSession, root: str) -> DataFrame:
     return I.group_member_counts(t.access_groups, t.users_groups)
 
 
+def zone_member_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return I.zone_member_counts(t.zones, t.users_zones)
+
+
 def approx_group_member_counts(spark: SparkSession, root: str) -> DataFrame:
     return I.approx_group_member_counts(Tables(spark, root).users_groups)
 
