@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from accessflow.operators import correlate as C
 from accessflow.operators import mapping as M
 from accessflow.operators import requests as Rq
 from accessflow.operators import review as V
 from accessflow.operators import staging as S
+from accessflow.session import new_run_dir
 from accessflow.sources.tables import Tables
 
 
@@ -86,11 +88,29 @@ def map_create_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_staging(spark: SparkSession, root: str) -> DataFrame:
-    return M.conform_create_accounts(Tables(spark, root).persons)
+    """Check every person's create-mapped account against the staging rules.
+
+    Writes the valid rows, cast to staging types, and the violators with their
+    violations below a new run folder; returns one verdict per person.
+    """
+    run = new_run_dir(spark, "conform")
+    mapped = M.map_create_accounts(Tables(spark, root).persons).withColumn("ExtID", F.col("ExternalId"))
+    M.conform(mapped).write.parquet(f"{run}/checked")
+    checked = spark.read.parquet(f"{run}/checked")
+    valid, violators = M.split_conformed(checked)
+    valid.write.parquet(f"{run}/valid")
+    violators.write.parquet(f"{run}/quarantine")
+    return checked.select("ExternalId", "valid", "violations")
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
-    return Rq.validate_requests(Tables(spark, root).requests)
+    """Validate every distinct request; invalid ones are also written, with
+    their reason, to a quarantine table below a new run folder."""
+    run = new_run_dir(spark, "validate")
+    Rq.validate_requests(Tables(spark, root).requests).write.parquet(f"{run}/verdicts")
+    verdicts = spark.read.parquet(f"{run}/verdicts")
+    verdicts.where(~F.col("valid")).select("request_id", "op", "reason").write.parquet(f"{run}/quarantine")
+    return verdicts
 
 
 def lifecycle_dates(spark: SparkSession, root: str) -> DataFrame:
