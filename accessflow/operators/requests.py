@@ -71,15 +71,32 @@ def lifecycle_dates(requests: DataFrame) -> DataFrame:
                     exp.cast("timestamp_ntz").alias("dtExpiration"), (op == "disable").alias("sets_expiration"))
 
 
-def out_of_order_requests(requests: DataFrame) -> DataFrame:
+# Width, in seq numbers, of the arrival ranges one window task handles.
+ARRIVAL_BUCKET = 1 << 20
+
+
+def out_of_order_requests(requests: DataFrame, bucket: int = ARRIVAL_BUCKET) -> DataFrame:
     """Requests arriving after a request of the same person with a later event time.
 
-    A running maximum of ``ts`` over earlier-arrived requests per person; the
-    window is partitioned by person and sorted by arrival, one pass.
+    The latest event time among a person's earlier arrivals is assembled in
+    two levels so that a person with a large share of the log is not one
+    window task: the maximum per (person, arrival range) is aggregated with
+    map-side combine, a running maximum over those few rows per person gives
+    everything before the range, and a window per (person, range) gives the
+    earlier arrivals inside it.
     """
-    r = distinct_requests(requests)
-    w = Window.partitionBy("person_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    prior = r.withColumn("_max_prior", F.max("ts").over(w))
+    r = distinct_requests(requests).withColumn("_b", F.floor(F.col("seq") / bucket))
+    per_range = r.groupBy("person_id", "_b").agg(F.max("ts").alias("_range_max"))
+    before_range = per_range.withColumn(
+        "_before", F.max("_range_max").over(
+            Window.partitionBy("person_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1))
+    ).select("person_id", "_b", "_before")
+    inside = Window.partitionBy("person_id", "_b").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (
+        r.withColumn("_inside", F.max("ts").over(inside))
+        .join(before_range, ["person_id", "_b"], "left")
+        .withColumn("_max_prior", F.greatest("_inside", "_before"))
+    )
     late = prior.where(F.col("_max_prior") > F.col("ts"))
     # Wall-clock difference of two zone-less timestamps, independent of the session time zone.
     seconds = F.floor(F.timestamp_diff("MICROSECOND", F.col("ts"), F.col("_max_prior")) / 1_000_000)

@@ -75,3 +75,12 @@ def test_activation_precedes_expiration_after_disable(spark, data_root, scratch)
     disabled = res.outcomes.where(F.col("decision") == "Disable").collect()
     assert disabled
     assert all(r["new_dtActivation"].date() < r["new_dtExpiration"].date() for r in disabled)
+
+
+def test_late_requests_do_not_depend_on_arrival_ranges(spark, data_root):
+    from accessflow.operators import requests as Rq
+
+    t = Tables(spark, os.path.join(data_root, "odd"))
+    whole = sorted(tuple(r) for r in Rq.out_of_order_requests(t.requests).collect())
+    split = sorted(tuple(r) for r in Rq.out_of_order_requests(t.requests, bucket=5).collect())
+    assert whole and whole == split
