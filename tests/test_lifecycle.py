@@ -150,3 +150,26 @@ def test_request_success_from_audit_entries(spark):
                                   "request_id long, message string, is_error boolean")
     got = {r["request_id"]: r["succeeded"] for r in L.request_success(reqs, audit).collect()}
     assert got == {1: True, 2: False, 3: True}
+
+
+def test_backfill_takes_target_activation_and_no_expiry(spark):
+    persons = persons_df(spark, [person("P1"), person("P2"), person("P3")])
+    users = spark.createDataFrame(
+        [user(1, "x", act="2020-01-01 00:00:00", exp="2021-01-01 00:00:00"), user(2, "y", act=None),
+         user(3, "z"), user(4, "z2")],
+        "id_user long, name string, Title string, FirstName string, LastName string, Dummy2 string, "
+        "dtActivation timestamp_ntz, dtExpiration timestamp_ntz, MobileAppType int")
+    users_ext = spark.createDataFrame([(1, "T1"), (2, "T2"), (3, "T3"), (4, "t3")], "id_user long, ExtID string")
+    staging = staging_df(spark, [staging_row("OTHER")])
+    reqs = requests_df(spark, [request("update", "t1", person_id="P1", seq=1, request_id=1),
+                               request("update", "T1", person_id="P2", seq=2, request_id=2),
+                               request("update", "T2", person_id="P2", seq=3, request_id=3),
+                               request("update", "T3", person_id="P3", seq=4, request_id=4),
+                               request("update", "NEW", person_id="P3", seq=5, request_id=5)])
+    rows = {r["ExtID"]: r for r in L.backfill_staging(reqs, persons, staging, C.target_accounts(users, users_ext)).collect()}
+    assert set(rows) == {"T1", "T2", "T3", "NEW"}
+    assert (rows["T1"]["dtActivation"], rows["T1"]["dtExpiration"], rows["T1"]["source"]) == (
+        dt.datetime(2020, 1, 1), None, "target")
+    assert (rows["T2"]["dtActivation"], rows["T2"]["source"]) == (dt.datetime(2099, 12, 1), "default")
+    assert (rows["T3"]["dtActivation"], rows["T3"]["source"]) == (None, "MultipleFound")
+    assert (rows["NEW"]["dtActivation"], rows["NEW"]["source"]) == (dt.datetime(2099, 12, 1), "default")
