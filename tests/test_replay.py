@@ -172,3 +172,20 @@ def test_hot_account_streams_through_the_fold(spark, scratch):
     rows = {r["ExtID"]: r for r in res.staging.collect()}
     assert rows["HOT"]["ExtAccessLevelIDList"] == "G0" and rows["HOT"]["pending"] == 1
     assert rows["COLD"]["pending"] == 0
+
+
+def test_lifecycle_history_lists_written_interval_changes(spark, data_root, scratch):
+    from accessflow.plans.replay import lifecycle_history
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    res = replay(spark, t.requests, t.persons, C.target_accounts(t.users, t.users_ext), t.staging, scratch)
+    history = lifecycle_history(res.outcomes).collect()
+    written = res.outcomes.where("wrote AND decision IN ('Enable', 'Disable')").count()
+    assert history and len(history) == written
+    for r in history:
+        if r["op"] == "enable":
+            assert r["dtExpiration"] is None and r["dtActivation"].hour == 0
+        else:
+            assert r["dtActivation"].date() < r["dtExpiration"].date()
+    final = {r["ExtID"].lower(): r for r in res.staging.collect()}
+    assert all(r["account"] in final for r in history)
