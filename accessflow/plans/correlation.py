@@ -73,19 +73,29 @@ def accounts_by_last_name(spark: SparkSession, root: str) -> DataFrame:
 
 
 def correlation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the inputs and the default reports.
+
+    The three person reports are filters on one match table, so their counts
+    come from a single aggregation over it instead of three report plans.
+    """
     t = Tables(spark, root)
     accounts = _accounts(t)
     grants = C.evaluation_grants(t.evaluation)
-    stages = {
+    m = C.person_matches(t.persons, accounts, ("PrimaryContract",))
+    n, contract = F.col("match_count"), F.col("PrimaryContract").isNotNull()
+    people = m.agg(
+        F.count(F.lit(1)).alias("persons"),
+        F.count(F.when((n == 1) & contract, 1)).alias("correlated"),
+        F.count(F.when((n == 0) & contract, 1)).alias("uncorrelated_persons"),
+        F.count(F.when(n >= 2, 1)).alias("ambiguous"),
+    ).select(F.expr("stack(4, 'persons', persons, 'correlated', correlated, 'uncorrelated_persons', "
+                    "uncorrelated_persons, 'ambiguous', ambiguous) AS (stage, row_count)"))
+    others = C.correlation_counts({
         "evaluation_grants": grants,
-        "persons": C.distinct_persons(t.persons, ()),
         "accounts": accounts,
-        "correlated": C.correlated_persons(t.persons, accounts, grants),
-        "uncorrelated_persons": C.uncorrelated_persons(t.persons, accounts, grants),
         "uncorrelated_accounts": C.uncorrelated_accounts(accounts, t.persons),
-        "ambiguous": C.ambiguous_matches(t.persons, accounts),
-    }
-    return C.correlation_counts(stages)
+    })
+    return others.unionByName(people)
 
 
 def report_rows(persons: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
