@@ -164,5 +164,5 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack ``docs``; the folder of tokenizers defaults to TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return pack_pieces(token_pieces(docs, path).drop("ids"))

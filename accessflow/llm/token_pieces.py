@@ -1,28 +1,29 @@
 """Texts as token ids, cut into pieces that fit a training sequence.
 
-Most words of a corpus repeat, so each task encodes a spelling once and looks it
-up afterwards. Texts may be cut before a single space that a plain character
-follows: byte-level tokenizers start a new token there in any case, so the ids
-are those of the whole text.
+Most words of a corpus repeat, so a task encodes every spelling of a slice of
+texts once and copies its ids to all places. Texts may be cut before a single
+space that a plain character follows: byte-level tokenizers start a new token
+there in any case, so the ids are those of the whole text.
 """
 
 from __future__ import annotations
 
+import base64
 import functools
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from accessflow.llm import arrays
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
-# Known spellings are forgotten beyond this many, which bounds a task's memory.
-MAX_KNOWN = 400_000
+# How byte-level BPE vocabularies of this kind split a text before merging.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Bytes that may follow a cut: printable ASCII but the space, and the first bytes of
 # two-byte letters, none of which is white space.
@@ -32,53 +33,51 @@ _PLAIN[0xC3:0xE0] = True
 
 
 class _Encoder:
-    """Token ids of spellings, remembered between slices."""
+    """A byte-level BPE vocabulary from a file of ranks."""
 
     def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1, np.int64)
-
-    def numbers(self, spellings: list[bytes]) -> np.ndarray:
-        """Where each spelling is in ``ends``; new ones are encoded first."""
-        if len(self.known) > MAX_KNOWN:
-            self.forget()
-        new = [s for s in spellings if s not in self.known]
-        if new:
-            found = [e.ids for e in self.tokenizer.encode_batch_fast(
-                [s.decode("utf-8") for s in new], add_special_tokens=False)]
-            ends = self.ends[-1] + np.cumsum([len(x) for x in found])
-            if ends[-1] > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros(max(len(self.ids), int(ends[-1])), np.uint32)))
-            self.ids[self.ends[-1]:ends[-1]] = np.concatenate([np.array(x, np.uint32) for x in found])
-            self.known.update(zip(new, range(len(self.ends) - 1, len(self.ends) - 1 + len(new))))
-            self.ends = np.concatenate((self.ends, ends))
-        return np.fromiter((self.known[s] for s in spellings), np.int64, len(spellings))
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(token) for token in ranks]
+
+    def spellings(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all values, and where in them each value's ids begin and how many there are."""
+        data, starts = arrays.text_bytes(values)
+        padded = np.append(data, [0, 0])
+        joined = (padded[starts[:-1]] == 0x20) & _PLAIN[padded[starts[:-1] + 1]]
+        # Values that start at a cut keep their ids when they stand behind one another.
+        ids = self.encoding.encode_to_numpy(
+            data[np.repeat(joined, np.diff(starts))].tobytes().decode("utf-8"), disallowed_special=())
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(np.diff(starts)[joined])) + 1
+        single = [self.encoding.encode_ordinary(v.decode("utf-8")) for v in values.filter(pa.array(~joined)).to_pylist()]
+        begin, size = np.zeros(len(values), np.int64), np.zeros(len(values), np.int64)
+        size[joined] = np.diff(ends, prepend=0)
+        begin[joined] = ends - size[joined]
+        size[~joined] = [len(x) for x in single]
+        begin[~joined] = len(ids) + np.cumsum(size[~joined]) - size[~joined]
+        return np.concatenate([ids, *(np.array(x, np.uint32) for x in single)]), np.stack((begin, size))
 
     def encode(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by a 0, and where each text's ids start."""
+        if not len(data):
+            return np.zeros(len(starts) - 1, np.uint32), np.arange(len(starts))
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = (data[:-1] == 0x20) & _PLAIN[data[1:]]
         cut[starts] = True
-        cut[-1] = True
         edges = np.flatnonzero(cut)
-        if len(edges) < 2:
-            return np.zeros(len(starts) - 1, np.uint32), np.arange(len(starts))
-        number, spellings = arrays.codes(arrays.binary_array(data, edges))
-        number = self.numbers(spellings.to_pylist())[number]
-        sizes = self.ends[number + 1] - self.ends[number]
+        number, values = arrays.codes(arrays.binary_array(data, edges))
+        known, (begin, size) = self.spellings(values)
+        sizes = size[number]
         before = np.concatenate(([0], np.cumsum(sizes)))
         # A text's closing 0 shifts everything behind it by one.
         text_starts = before[np.searchsorted(edges, starts)] + np.arange(len(starts))
-        source = np.repeat(self.ends[number] - before[:-1], sizes) + np.arange(before[-1])
+        source = np.repeat(begin[number] - before[:-1], sizes) + np.arange(before[-1])
         out = np.zeros(int(before[-1]) + len(starts) - 1, np.uint32)
         filled = np.ones(len(out), bool)
         filled[text_starts[1:] - 1] = False
-        out[filled] = self.ids[source]
+        out[filled] = known[source]
         return out, text_starts
 
 
@@ -87,10 +86,10 @@ def _encoder(path: str) -> _Encoder:
     return _Encoder(path)
 
 
-def _cutter(tokenizer_path: str, limit: int, with_ids: bool) -> Callable:
+def _cutter(ranks_path: str, limit: int, with_ids: bool) -> Callable:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_path)
-        for part in arrays.slices(batches, "text"):
+        encoder = _encoder(ranks_path)
+        for part in arrays.slices(batches, "text", 2 * arrays.SLICE_BYTES):
             ids, starts = encoder.encode(*arrays.text_bytes(part["text"]))
             total = np.diff(starts)
             pieces = -(-total // limit)
@@ -109,13 +108,13 @@ def _cutter(tokenizer_path: str, limit: int, with_ids: bool) -> Callable:
     return cut
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, limit: int = 2048, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_path: str, limit: int = 2048, with_ids: bool = False) -> DataFrame:
     """One row per piece of at most ``limit`` tokens; the ids of a text end with a 0.
 
     Only longer texts are cut, so that all pieces but the first are full. A
     NULL or empty text is a piece of one token. ``ids`` holds the piece's ids
-    (little-endian, 32 bits each) when asked for, else NULL. The tokenizer's
-    file must be at the same path on every machine.
+    (little-endian, 32 bits each) when asked for, else NULL. ``ranks_path``
+    is a tiktoken file of ranks, at the same path on every machine.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(_cutter(tokenizer_path, limit, with_ids), PIECES)
+    return texts.mapInArrow(_cutter(ranks_path, limit, with_ids), PIECES)
