@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from accessflow.llm.tables import read_corpus, stored
 
-# A line of this many characters is a passage of its own.
+# A line of this many bytes is a passage of its own.
 LONG_LINE = 200
 
 
@@ -30,13 +30,13 @@ def _chunks(text: Column, one_in: int) -> Column:
         def ends(i: Column) -> Column:
             # Not behind a neighbouring hit, which would leave a chunk of one short line.
             return ((i == last) | (hit(i) & ~hit(i - 1))
-                    | (F.length(F.get(lines, i)) >= LONG_LINE) | (F.length(F.get(lines, i + 1)) >= LONG_LINE))
+                    | (F.octet_length(F.get(lines, i)) >= LONG_LINE) | (F.octet_length(F.get(lines, i + 1)) >= LONG_LINE))
 
         at = F.filter(F.sequence(F.lit(0), last), ends)
         before = F.concat(F.array(F.lit(-1)), F.slice(at, 1, F.size(at) - 1))
         return F.zip_with(before, at, lambda a, b: F.struct(
             F.array_join(F.slice(lines, a + 2, b - a), "\n").alias("text"),
-            ((b - a > 1) | (F.length(F.get(lines, b)) >= LONG_LINE)).alias("passage")))
+            ((b - a > 1) | (F.octet_length(F.get(lines, b)) >= LONG_LINE)).alias("passage")))
 
     # A lambda's argument is computed once, however often the chunks' formula names it.
     return F.transform(F.array(F.split(text, "\n", -1)), cut)[0]
