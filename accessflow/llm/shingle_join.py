@@ -9,9 +9,9 @@ found exactly, by the pigeonhole principle over a partition of the universe:
 2. The rest are split by size bands. Each band cuts the universe into segments,
    so few that sets within the similarity must agree in one segment up to one
    shingle. Every segment's subset is indexed with its one-deletion
-   neighbourhood. The number of segments is the cheapest that satisfies the
-   bound for every set of the band.
-3. Sets that share an index entry are compared exactly, in blocks.
+   neighbourhood. A set asks only for as many segments as the bound needs, those
+   with the largest subsets first, because few other sets share those.
+3. Sets that meet in an entry that one of them asks for are compared exactly, in blocks.
 """
 
 from __future__ import annotations
@@ -115,50 +115,66 @@ def _count(band: int, share: int) -> int:
 
 def _indexer(segments: dict[int, int]) -> Callable:
     """Index entries of every set, in its own band and as the larger set of the band below."""
-    def entries(values: np.ndarray, band: int) -> np.ndarray:
+    def entries(values: np.ndarray, band: int, asking: bool) -> tuple[np.ndarray, np.ndarray]:
         segment = _segments(values, segments[band])
         order = np.argsort(segment, kind="stable")
         segment, mixed = segment[order], arrays.mix(values[order] + np.uint64(band))
         first = np.flatnonzero(np.append(True, segment[1:] != segment[:-1]))
         sizes = np.diff(np.append(first, len(segment)))
+        asked = np.zeros(len(first), bool)
+        if asking:
+            # Two differences need a segment of two or more, a segment of one covers one.
+            costly_last = np.argsort(-sizes, kind="stable")
+            covered = np.cumsum(np.minimum(2, sizes[costly_last]))
+            most = (len(values) + 4 * len(values) // 3) // 7
+            asked[costly_last[:np.searchsorted(covered, most + 1) + 1]] = True
         whole = np.add.reduceat(mixed, first)
         tag = arrays.mix(segment.astype(np.uint64) * np.uint64(1 << 20) + np.uint64(band))
         # A subset without one of its shingles; nothing is left of subsets of one.
-        without = (np.repeat(whole, sizes) - mixed)[np.repeat(sizes, sizes) > 1]
-        return np.concatenate((whole ^ tag[first], without ^ tag[np.repeat(sizes, sizes) > 1]))
+        more = np.repeat(sizes, sizes) > 1
+        without = (np.repeat(whole, sizes) - mixed)[more]
+        return (np.concatenate((whole ^ tag[first], without ^ tag[more])),
+                np.concatenate((asked, np.repeat(asked, sizes)[more])))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, docs, held = [], [], 0
+            found, docs, held = [], [], 0
             for doc, band, shingles in zip(batch["doc_id"].to_pylist(), batch["band"].to_pylist(), batch["shingles"]):
                 values = shingles.values.to_numpy().view(np.uint64)
-                own = [entries(values, b) for b in (band, band - 1) if b in segments]
-                keys += own
-                docs.append((doc, sum(map(len, own))))
+                own = [entries(values, b, b == band) for b in (band, band - 1) if b in segments]
+                found += own
+                docs.append((doc, sum(len(keys) for keys, _ in own)))
                 held += docs[-1][1]
                 if held > 500_000:
-                    yield _entry_batch(keys, docs)
-                    keys, docs, held = [], [], 0
-            if keys:
-                yield _entry_batch(keys, docs)
+                    yield _entry_batch(found, docs)
+                    found, docs, held = [], [], 0
+            if found:
+                yield _entry_batch(found, docs)
 
     return index
 
 
-def _entry_batch(keys: list[np.ndarray], docs: list[tuple[int, int]]) -> pa.RecordBatch:
+def _entry_batch(found: list[tuple[np.ndarray, np.ndarray]], docs: list[tuple[int, int]]) -> pa.RecordBatch:
     ids, sizes = np.array(docs, np.int64).T
+    keys, asked = (np.concatenate(x) for x in zip(*found))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.repeat(ids, sizes))], ["entry", "doc_id"])
+        [pa.array(keys.view(np.int64)), pa.array(np.repeat(ids, sizes)), pa.array(~asked)], ["entry", "doc_id", "silent"])
 
 
-def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by entry: each pair of neighbours with the same entry, once for each batch."""
-    last = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by entry, asking ones first: the first that asks, with all others of the entry."""
+    entry, asker, asks, begun = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, bool), False
     for batch in batches:
-        entry, doc = (np.concatenate((old, batch[c].to_numpy())) for old, c in zip(last, ("entry", "doc_id")))
-        same = (entry[1:] == entry[:-1]) & (doc[1:] != doc[:-1])
-        pairs = np.unique(np.stack((doc[1:][same], doc[:-1][same])), axis=1)
-        last = entry[-1:], doc[-1:]
+        if not batch.num_rows:
+            continue
+        key, doc, silent = (batch[c].to_numpy(zero_copy_only=False) for c in ("entry", "doc_id", "silent"))
+        fresh = np.append(not begun or key[0] != entry[0], key[1:] != key[:-1])
+        group = np.cumsum(fresh)
+        # Group 0 goes on from the batch before.
+        heads, heads_ask = np.append(asker, doc[fresh]), np.append(asks, ~silent[fresh])
+        pair = heads_ask[group] & (heads[group] != doc)
+        pairs = np.unique(np.stack((doc[pair], heads[group][pair])), axis=1)
+        entry, asker, asks, begun = key[-1:], heads[group[-1:]], heads_ask[group[-1:]], True
         yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
 
@@ -210,9 +226,9 @@ def _links(sets: DataFrame) -> DataFrame:
     needed = banded.select("band", "shingles").mapInArrow(_fitting, "band int, share int").groupBy("band").agg(
         F.max("share").alias("share")).collect()  # one row for each band: some dozens
     segments = {r.band: _count(r.band, r.share) for r in needed}
-    entries = banded.mapInArrow(_indexer(segments), "entry long, doc_id long")
-    candidates = entries.repartition("entry").sortWithinPartitions("entry", "doc_id").mapInArrow(
-        _neighbours, "a long, b long")
+    entries = banded.mapInArrow(_indexer(segments), "entry long, doc_id long, silent boolean")
+    candidates = entries.repartition("entry").sortWithinPartitions("entry", "silent").mapInArrow(
+        _meetings, "a long, b long")
     clusters = stored(connected_components(candidates).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")),
                       "shingle-clusters")
     clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("doc_id"), "cluster").distinct())
