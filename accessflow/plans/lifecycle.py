@@ -135,14 +135,18 @@ def request_staging_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def backfill_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> JobResult:
     """Insert the missing staging rows of accounts that updates name but staging
-    lacks, with update-mapped columns and the table's defaults."""
+    lacks, with update-mapped columns and the table's defaults.
+
+    The plan lists dry-run requests' accounts too; only live requests write.
+    """
     t = Tables(spark, root)
     accounts = C.target_accounts(t.users, t.users_ext)
     rows = L.backfill_staging(t.requests, t.persons, t.staging, accounts)
     run_dir = new_run_dir(spark, "backfill")
     rows.write.parquet(f"{run_dir}/rows")
     rows = spark.read.parquet(f"{run_dir}/rows")
-    values = rows.select(
+    live = L.backfill_staging(t.requests.where(~F.col("dry_run")), t.persons, t.staging, accounts)
+    values = live.select(
         "ExtID", "dtActivation", "dtExpiration",
         *[F.col(f"_u_{c}").alias(c) for c in M.UPDATE_COLUMNS],
     ).withColumn("Action", F.col("Action").cast("int")).withColumn("AntipassbackEnabled", F.col("AntipassbackEnabled") == "1")

@@ -29,9 +29,10 @@ def read_person_snapshot(spark: SparkSession, path: str, layout: str = "document
     """People of a snapshot, one row per record, with the declared nested schema.
 
     ``layout`` is ``document`` for ``{"Persons": [...]}`` files or ``lines`` for
-    JSON Lines. Fields a record lacks are NULL; no schema is inferred.
+    JSON Lines. Fields a record lacks are NULL; no schema is inferred. A damaged
+    file raises an error, so that it is not taken for an empty company.
     """
-    reader = spark.read.option("encoding", "UTF-8").option("mode", "PERMISSIVE")
+    reader = spark.read.option("encoding", "UTF-8").option("mode", "FAILFAST")
     if layout == "document":
         doc = reader.schema(SNAPSHOT_DOCUMENT).option("multiLine", True).json(path)
         return doc.select(F.inline("Persons")).select(*schemas.PERSONS.fieldNames())
@@ -53,6 +54,7 @@ def write_report(df: DataFrame, path: str) -> str:
     ';'-separated quoted text, and return the version's folder."""
     version = f"{path.rstrip('/')}/version={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     (df.write.mode("errorifexists").option("header", True).option("sep", ";").option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("escape", '"').option("encoding", "UTF-8").csv(version))
     return version
 
