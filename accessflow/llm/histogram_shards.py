@@ -40,7 +40,9 @@ def find_splitters(sized: DataFrame, shards: int, tolerance: float) -> list[str]
     A splitter is accepted when the bytes below it differ from its target by at
     most ``tolerance`` of a shard, or when no key lies nearer to the target.
     """
-    total = sized.agg(F.sum("size")).first()[0] or 0
+    total = sized.agg(F.sum("size")).first()[0]
+    if not total:
+        return []
     splitters = [_Splitter(total * i / shards) for i in range(1, shards)]
     while open_ranges := {s.prefix for s in splitters if s.boundary is None}:
         cell = F.coalesce(*(
