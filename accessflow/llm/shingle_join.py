@@ -32,6 +32,8 @@ ZONE = 0.34
 # Segments per shingle of a band's smallest set, cheapest first.
 SHARES = (0.26, 0.3, 0.34, 0.4, 0.5, 0.7, 1.0, 2.0, 5.0, 20.0, 1000.0)
 BLOCK = 1024
+# Words of 64 bits in the table that screens texts before a join; it bounds what is broadcast.
+MARKS = 1 << 18
 
 
 def _distinct_shingles(part: pa.RecordBatch, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -241,7 +243,21 @@ def _links(sets: DataFrame) -> DataFrame:
         "doc_id", "cluster",
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles))).otherwise(-F.col("cluster") - 1).alias("bundle"),
         F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    return sets.join(placed, "doc_id").groupBy("bundle", "i", "j").applyInArrow(_compare, "a long, b long")
+    return _likely(sets, placed).join(placed, "doc_id").groupBy("bundle", "i", "j").applyInArrow(_compare, "a long, b long")
+
+
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``texts`` without most of those that ``ids`` lacks, so that a join need not move them.
+
+    Every id sets one bit of a table of fixed size. Texts that share a bit with
+    an id stay, so an exact join must follow; beyond some ten million ids the
+    table fills up and that join moves more texts.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(64 * MARKS))
+    marks = ids.select(bit.alias("bit")).groupBy(F.expr("bit div 64").alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))").alias("marks"))
+    return texts.withColumn("bit", bit).withColumn("word", F.expr("bit div 64")).join(F.broadcast(marks), "word").filter(
+        "shiftrightunsigned(marks, cast(bit % 64 as int)) % 2 != 0").select(*texts.columns)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -261,11 +277,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .groupBy("key").agg(F.count(F.lit(1)).alias("alone"))
     )
     open_sets = stored(
-        classes.join(unshared, "key", "left").filter("4 * coalesce(alone, 0) <= n").select(F.col("first").alias("doc_id")),
+        classes.join(unshared, "key", "left").filter("4 * coalesce(alone, 0) <= n").select(F.col("first").alias("doc_id")).distinct(),
         "shingle-candidates")
     sets = stored(
-        texts.join(open_sets, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>")
-        .filter("size(shingles) > 0").dropDuplicates(["doc_id"]), "shingle-open-sets")
+        # A semi-join would be pushed below the screen and move all texts.
+        _likely(texts, open_sets).join(open_sets, "doc_id").dropDuplicates(["doc_id", "text"])
+        .mapInArrow(_sets, "doc_id long, shingles array<long>").filter("size(shingles) > 0"), "shingle-open-sets")
     groups = connected_components(_links(sets))
     named = stored(classes.join(groups, F.col("first") == F.col("id"), "left").select(
         "key", "key2", F.coalesce("component", "first").alias("component_id")), "shingle-groups")
