@@ -261,11 +261,16 @@ def plan_create(persons: DataFrame, accounts: DataFrame, staging: DataFrame) ->
 
 def audit_entries(plan: DataFrame, op: Column | str) -> DataFrame:
     """One audit entry per planned request: a message naming the JSON-quoted
-    reference, the decision and its reason, and the error flag."""
+    reference, the decision and its reason, and the error flag. Outcomes of a
+    replay also tell the changed columns, and whether these were written."""
     op = F.lit(op) if isinstance(op, str) else op
     ref = F.to_json(F.struct(F.col("account_ref").alias("ref")))
     reason = F.coalesce(F.concat(F.lit(" ("), F.col("reason"), F.lit(")")), F.lit(""))
     message = F.format_string("%s %s: %s%s", op, ref, F.col("decision"), reason)
+    if {"changed_columns", "wrote"} <= set(plan.columns):
+        changed = F.when(F.size("changed_columns") > 0, F.concat(F.lit(" ["), F.array_join("changed_columns", ", "), F.lit("]")))
+        idle = F.when(~F.col("wrote") & ~F.col("is_error"), F.lit("; nothing written"))
+        message = F.concat(message, F.coalesce(changed, F.lit("")), F.coalesce(idle, F.lit("")))
     return plan.select("request_id", message.alias("message"), F.col("is_error"))
 
 

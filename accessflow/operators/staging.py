@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from accessflow import schemas
 from accessflow.functions import dates as D
 from accessflow.functions.keys import match_key
-from accessflow.functions.text import flatten_to_text
+from accessflow.functions.text import flatten_to_text, normalize_nulls
 
 # Decoded values of the Action column.
 ACTION_NAMES: dict[int, str] = {
@@ -157,9 +157,26 @@ def never_enabled_accounts(staging: DataFrame, users_ext: DataFrame) -> DataFram
     )
 
 
-def changed_rows(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """Rows of ``current`` that ``previous`` does not hold exactly: new keys and
-    rows with any changed column (NULLs compare equal). These are what a
-    delivery to the database needs to send."""
-    cols = list(schemas.STAGING_NAMES)
-    return current.select(*cols).exceptAll(previous.select(*cols))
+def staging_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """What a delivery must send to turn ``previous`` into ``current``.
+
+    One row per new key (``change`` is insert) or key with other values (update,
+    with the names of the columns that differ). The texts '' and 'NULL' count as
+    NULL. The pending flag and the consumer's feedback are not compared; pending
+    is always 1. ``violations`` names the texts too long for the table.
+    """
+    compared = [c for c in schemas.STAGING_COLUMNS if c.name not in ("pending", *schemas.FEEDBACK_COLUMNS)]
+    values = [(normalize_nulls(F.col(c.name), "update") if c.max_length else F.col(c.name)).alias(c.name) for c in compared]
+    others = [c.name for c in compared if c.name != "ExtID"]
+    before = previous.select(*values).distinct().select("ExtID", F.struct(*others).alias("_old"))
+    joined = current.select(*values).distinct().join(before, "ExtID", "left")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col(n).eqNullSafe(F.col("_old")[n]), F.lit(n)) for n in sorted(others)]))
+    too_long = F.array_compact(F.array(*[
+        F.when(F.length(c.name) > c.max_length, F.lit(f"{c.name}:length")) for c in compared if c.max_length]))
+    new = F.col("_old").isNull()
+    return joined.select(
+        F.when(new, "insert").otherwise("update").alias("change"),
+        F.when(new, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
+        F.lit(1).alias("pending"), *[c.name for c in compared], too_long.alias("violations"),
+    ).where((F.col("change") == "insert") | (F.size("changed_columns") > 0))

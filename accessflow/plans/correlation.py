@@ -132,10 +132,11 @@ def run_correlation_report(
     system: str = "DoorAccess",
     all_contracts: bool = False,
     evaluation_only: bool = False,
+    layout: str = "document",
 ) -> DataFrame:
     """The whole correlation job.
 
-    Reads the person snapshot document and the evaluation extract, correlates
+    Reads the person snapshot (in the given ``layout``) and the evaluation extract, correlates
     people with the target's accounts, writes the three reports as
     ';'-separated files below ``out_dir`` (each run a newer version that
     replaces the earlier one for readers), logs the row count of every input
@@ -144,7 +145,7 @@ def run_correlation_report(
     from accessflow.session import new_run_dir
     from accessflow.sources.files import read_evaluation, read_person_snapshot, write_report
 
-    persons = read_person_snapshot(spark, snapshot_path).persist()
+    persons = read_person_snapshot(spark, snapshot_path, layout).persist()
     evaluation = read_evaluation(spark, evaluation_path)
     grants = C.evaluation_grants(evaluation, system)
     people = C.evaluated_persons(persons, grants) if evaluation_only else persons

@@ -38,9 +38,13 @@ def publish_staging(changed: DataFrame, url: str, load_table: str, options: dict
     """Deliver changed staging rows to ``load_table`` in parallel batches.
 
     Columns are written in staging order with staging types; each task uses
-    its own connection and batched inserts.
+    its own connection and batched inserts. Names of changed columns go along
+    as text between commas, for the merge.
     """
-    rows = changed.select(*[F.col(c.name).cast(c.dtype) for c in schemas.STAGING_COLUMNS])
+    columns = [F.col(c.name).cast(c.dtype) for c in schemas.STAGING_COLUMNS if c.name in changed.columns]
+    if "changed_columns" in changed.columns:
+        columns.append(F.concat(F.lit(","), F.array_join("changed_columns", ","), F.lit(",")).alias("changed_columns"))
+    rows = changed.select(*columns)
     writer = (rows.write.format("jdbc").option("url", url).option("dbtable", load_table)
               .option("batchsize", batch_size).mode(mode))
     for key, value in (options or {}).items():
@@ -48,15 +52,21 @@ def publish_staging(changed: DataFrame, url: str, load_table: str, options: dict
     writer.save()
 
 
-# The statement a database runs after ``publish_staging`` to apply the load
-# table: insert new keys, update existing ones, and keep ProcessedDateTime,
-# ErrorCode and ErrorMessage (written back by the consumer) on existing rows.
-def merge_statement(staging_table: str, load_table: str) -> str:
-    names = [c.name for c in schemas.STAGING_COLUMNS]
-    keep = {"ProcessedDateTime", "ErrorCode", "ErrorMessage", "ExtID"}
-    sets = ", ".join(f"t.{n} = s.{n}" for n in names if n not in keep)
-    cols = ", ".join(names)
-    vals = ", ".join(f"s.{n}" for n in names)
-    return (f"MERGE INTO {staging_table} t USING {load_table} s ON t.ExtID = s.ExtID "
-            f"WHEN MATCHED THEN UPDATE SET {sets} "
-            f"WHEN NOT MATCHED THEN INSERT ({cols}) VALUES ({vals})")
+def merge_statement(staging_table: str, load_table: str, names: dict[str, str] | None = None) -> str:
+    """The statement that applies a load table of ``staging_changes`` to the staging table.
+
+    ``names`` maps column names to those of the database's own table. Existing
+    rows get only their changed columns and the pending flag. The columns that
+    the consumer writes back are never set; new rows take the table's defaults.
+    """
+    def quoted(name: str) -> str:
+        return '"' + name.replace('"', '""') + '"'
+
+    columns = [c.name for c in schemas.STAGING_COLUMNS if c.name not in schemas.FEEDBACK_COLUMNS]
+    own = {c: quoted((names or {}).get(c, c)) for c in columns}
+    sets = [f"t.{own['pending']} = 1"] + [
+        f"t.{own[c]} = CASE WHEN s.{quoted('changed_columns')} LIKE '%,{c},%' THEN s.{quoted(c)} ELSE t.{own[c]} END"
+        for c in columns if c not in ("pending", "ExtID")]
+    return (f"MERGE INTO {staging_table} t USING {load_table} s ON t.{own['ExtID']} = s.{quoted('ExtID')} "
+            f"WHEN MATCHED THEN UPDATE SET {', '.join(sets)} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(own.values())}) VALUES ({', '.join('s.' + quoted(c) for c in columns)});")

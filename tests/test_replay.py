@@ -180,12 +180,15 @@ def test_lifecycle_history_lists_written_interval_changes(spark, data_root, scra
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     res = replay(spark, t.requests, t.persons, C.target_accounts(t.users, t.users_ext), t.staging, scratch)
     history = lifecycle_history(res.outcomes).collect()
-    written = res.outcomes.where("wrote AND decision IN ('Enable', 'Disable')").count()
+    written = res.outcomes.where(
+        "wrote AND decision IN ('Enable', 'Disable', 'Create', 'Create-Update', 'Backfill')").count()
     assert history and len(history) == written
     for r in history:
         if r["op"] == "enable":
             assert r["dtExpiration"] is None and r["dtActivation"].hour == 0
-        else:
+        elif r["op"] == "disable":
             assert r["dtActivation"].date() < r["dtExpiration"].date()
+        else:
+            assert r["dtActivation"] is not None
     final = {r["ExtID"].lower(): r for r in res.staging.collect()}
     assert all(r["account"] in final for r in history)

@@ -63,14 +63,33 @@ def test_staging_round_trip_through_embedded_database(spark):
     assert back.columns == list(schemas.STAGING_NAMES)
     assert sorted((r["ExtID"], r["FirstName"], r["ExtZoneIDList"]) for r in back.collect()) == [
         ("A1", "Ann", "Z1"), ("A2", None, None)]
-    sql = merge_statement("STAGING", "STAGING_LOAD")
-    assert "t.ProcessedDateTime" not in sql and "t.ErrorCode" not in sql and sql.startswith("MERGE INTO STAGING")
+    sql = merge_statement("STAGING", "STAGING_LOAD", {"pending": "Is.Pending"})
+    assert "ProcessedDateTime" not in sql and "ErrorCode" not in sql and sql.startswith("MERGE INTO STAGING")
+    assert 'SET t."Is.Pending" = 1, ' in sql and 's."pending"' in sql and sql.endswith(";")
+
+
+def test_merge_applies_only_changed_columns():
+    import duckdb
+
+    # DuckDB takes no alias in front of a column that an update sets.
+    sql = merge_statement("staging", "staging_load", {"LastName": "Name.Last"}).replace("SET t.", "SET ").replace(", t.", ", ")
+    names = [c for c in schemas.STAGING_NAMES if c not in schemas.FEEDBACK_COLUMNS]
+    db = duckdb.connect()
+    db.execute("CREATE TABLE staging (" + ", ".join(f'"{n}" TEXT' for n in names).replace("LastName", "Name.Last") + ")")
+    db.execute("CREATE TABLE staging_load (" + ", ".join(f'"{n}" TEXT' for n in [*names, "changed_columns"]) + ")")
+    db.execute("""INSERT INTO staging (pending, "ExtID", "FirstName", "Name.Last") VALUES (0, 'A1', 'Ann', 'Old')""")
+    db.execute("""INSERT INTO staging_load (pending, "ExtID", "FirstName", "LastName", changed_columns) VALUES
+               (1, 'A1', 'Stale', 'New', ',LastName,'), (1, 'A2', 'Bo', 'Berg', ',,')""")
+    db.execute(sql)
+    assert db.execute("""SELECT pending, "ExtID", "FirstName", "Name.Last" FROM staging ORDER BY 2""").fetchall() == [
+        ("1", "A1", "Ann", "New"), ("1", "A2", "Bo", "Berg")]
 
 
 def test_only_new_and_changed_rows_are_delivered(spark):
-    from accessflow.operators.staging import changed_rows
+    from accessflow.operators.staging import staging_changes
 
-    before = staging_df(spark, [staging_row("A1", FirstName="Ann"), staging_row("A2", LastName=None)])
-    after = staging_df(spark, [staging_row("A1", FirstName="Ann"), staging_row("A2", LastName="Berg"),
-                               staging_row("A3")])
-    assert sorted(r["ExtID"] for r in changed_rows(before, after).collect()) == ["A2", "A3"]
+    before = staging_df(spark, [staging_row("A1", FirstName="Ann"), staging_row("A2", LastName="NULL"), staging_row("A4", Title="")])
+    after = staging_df(spark, [staging_row("A1", FirstName="Ann", ErrorCode=5), staging_row("A2", LastName="Berg", Action=4),
+                               staging_row("A3", Title="x" * 11), staging_row("A4", Title=None, pending=1)])
+    found = {r["ExtID"]: (r["change"], r["changed_columns"], r["violations"]) for r in staging_changes(before, after).collect()}
+    assert found == {"A2": ("update", ["Action", "LastName"], []), "A3": ("insert", [], ["Title:length"])}
