@@ -126,6 +126,20 @@ def plan_delete(requests: DataFrame, staging: DataFrame) -> DataFrame:
     return r.select("request_id", "account_ref", *_outcome(decision, reason, decision == "Error"))
 
 
+def validity_patches(written: DataFrame) -> DataFrame:
+    """One staging patch per account from enable or disable rows that write.
+
+    All requests of a job have one "now", so those of an account agree.
+    """
+    return written.groupBy(match_key("account_ref").alias("_key")).agg(
+        F.lit(3).alias("Action"), F.max("new_dtActivation").alias("dtActivation"), F.max("new_dtExpiration").alias("dtExpiration"))
+
+
+def deletion_patches(written: DataFrame) -> DataFrame:
+    """One staging patch per account from delete rows that write."""
+    return written.select(match_key("account_ref").alias("_key"), F.lit(4).alias("Action")).distinct()
+
+
 def with_person(requests: DataFrame, persons: DataFrame) -> DataFrame:
     """Attach the mapped fields of the person whose ExternalId equals
     ``person_id`` exactly, as struct ``_person`` (NULL when unknown)."""
@@ -261,16 +275,17 @@ def plan_create(persons: DataFrame, accounts: DataFrame, staging: DataFrame) ->
 
 def audit_entries(plan: DataFrame, op: Column | str) -> DataFrame:
     """One audit entry per planned request: a message naming the JSON-quoted
-    reference, the decision and its reason, and the error flag. Outcomes of a
-    replay also tell the changed columns, and whether these were written."""
+    reference, the decision and its reason, and the error flag. It also names the
+    changed columns and says when nothing was written, if ``plan`` tells."""
     op = F.lit(op) if isinstance(op, str) else op
     ref = F.to_json(F.struct(F.col("account_ref").alias("ref")))
     reason = F.coalesce(F.concat(F.lit(" ("), F.col("reason"), F.lit(")")), F.lit(""))
     message = F.format_string("%s %s: %s%s", op, ref, F.col("decision"), reason)
-    if {"changed_columns", "wrote"} <= set(plan.columns):
-        changed = F.when(F.size("changed_columns") > 0, F.concat(F.lit(" ["), F.array_join("changed_columns", ", "), F.lit("]")))
-        idle = F.when(~F.col("wrote") & ~F.col("is_error"), F.lit("; nothing written"))
-        message = F.concat(message, F.coalesce(changed, F.lit("")), F.coalesce(idle, F.lit("")))
+    if "changed_columns" in plan.columns:
+        names = F.concat(F.lit(" ["), F.array_join("changed_columns", ", "), F.lit("]"))
+        message = F.concat(message, F.when(F.size("changed_columns") > 0, names).otherwise(""))
+    if "wrote" in plan.columns:
+        message = F.concat(message, F.when(~F.col("wrote") & ~F.col("is_error"), "; nothing written").otherwise(""))
     return plan.select("request_id", message.alias("message"), F.col("is_error"))
 
 

@@ -5,10 +5,11 @@ Groups and zones share one implementation; only the list column differs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessflow.functions import lists as Lst
+from accessflow.functions.keys import match_key
 from accessflow.operators.lifecycle import requests_of
 from accessflow.operators.requests import distinct_requests, op_name
 from accessflow.operators.staging import lookup_staging
@@ -67,6 +68,29 @@ def plan_revoke(requests: DataFrame, staging: DataFrame, kind: str) -> DataFrame
     )
 
 
+def list_patches(written: DataFrame, op: str, kind: str) -> DataFrame:
+    """One staging patch per account from grant or revoke rows that write.
+
+    Each row's ``new_list`` has its own change only. Grants are added in order
+    of ``seq`` as far as the cell holds them; revokes leave what all rows leave.
+    An account has one entry for each permission, however often it was asked for.
+    """
+    asked = written.groupBy(match_key("account_ref").alias("_key"), F.lower("permission_id").alias("_id")).agg(
+        F.min(F.struct("seq", "permission_id", "new_list")).alias("_ask"))
+    asks = asked.groupBy("_key").agg(F.sort_array(F.collect_list("_ask")).alias("_asks"))
+    first, rest = F.col("_asks")[0]["new_list"], F.slice("_asks", F.lit(2), F.size("_asks"))
+    if op == "grant":
+        def add(held: Column, ask: Column) -> Column:
+            longer = F.concat(held, F.lit(","), ask["permission_id"])
+            return F.when(F.length(longer) <= Lst.LIST_LIMIT, longer).otherwise(held)
+
+        value = F.aggregate(rest, first, add)
+    else:
+        value = Lst.to_text(F.aggregate(rest, Lst.raw_items(first), lambda left, ask: F.array_intersect(
+            left, Lst.raw_items(ask["new_list"]))))
+    return asks.select("_key", value.alias(LIST_COLUMN[kind]))
+
+
 def has_permission(requests: DataFrame, staging: DataFrame) -> DataFrame:
     """Per grant or revoke request with exactly one staging row: whether the
     account's list already holds the id."""

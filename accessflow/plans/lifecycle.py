@@ -8,12 +8,13 @@ run folder in the shared working area:
 * ``staging`` the next staging snapshot, never over the one read; each written
   row has its pending flag set, and dry-run requests write nothing.
 
-The next snapshot applies the job's requests per account in ``seq`` order
-(``plans.replay``), so several grants on one account all reach its list.
+Several requests on one account all take effect, so the snapshot is the one that
+applying them in ``seq`` order leaves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,49 +42,66 @@ class JobResult:
     run_dir: str
 
 
-def _run(spark: SparkSession, name: str, plan: DataFrame, op: str, requests: DataFrame,
-         staging: DataFrame, persons: DataFrame | None = None, accounts: DataFrame | None = None,
-         as_of: str | None = None, kind: str | None = None) -> JobResult:
+# Decisions that write when the request is no dry run.
+WRITES = ("Enable", "Disable", "Delete", "Grant", "Revoke", "Update", "Backfill")
+
+
+def _planned(spark: SparkSession, name: str, plan: DataFrame, op: str, requests: DataFrame) -> tuple[str, DataFrame, DataFrame]:
+    """Write plan and audit; return the run folder, the plan and its rows that write, with their ``seq``."""
     run_dir = new_run_dir(spark, name)
     plan.write.parquet(f"{run_dir}/plan")
     written = spark.read.parquet(f"{run_dir}/plan")
-    L.audit_entries(written, op).write.parquet(f"{run_dir}/audit")
-    mine = requests.where(op_name() == op)
-    if kind is not None:
-        mine = mine.where(F.col("permission_kind") == kind)
-    applied = replay(spark, mine, persons, accounts, staging, f"{run_dir}/apply", as_of, write_audit=False,
-                     ops=(op,))
-    return JobResult(written, spark.read.parquet(f"{run_dir}/audit"), applied.staging, run_dir)
+    sent = requests.where(op_name() == op).select("request_id", "seq", "dry_run").distinct()
+    marked = written.join(sent, "request_id").withColumn("wrote", ~F.col("dry_run") & F.col("decision").isin(*WRITES))
+    L.audit_entries(marked, op).write.parquet(f"{run_dir}/audit")
+    return run_dir, written, marked.where("wrote")
+
+
+def _run(spark: SparkSession, name: str, plan: DataFrame, op: str, requests: DataFrame, staging: DataFrame,
+         patches: Callable[[DataFrame], DataFrame]) -> JobResult:
+    """Plan, audit and next staging snapshot of a job whose requests on one
+    account combine without regard to the row they leave in between."""
+    run_dir, written, live = _planned(spark, name, plan, op, requests)
+    patch = patches(live)
+    columns = [c for c in patch.columns if c != "_key"]
+    patch_rows(staging, patch.withColumn("_set", F.array(*map(F.lit, columns))), columns).write.parquet(f"{run_dir}/staging")
+    return JobResult(written, spark.read.parquet(f"{run_dir}/audit"),
+                     spark.read.schema(schemas.STAGING).parquet(f"{run_dir}/staging"), run_dir)
 
 
 def enable_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> JobResult:
     t = Tables(spark, root)
-    return _run(spark, "enable", L.plan_enable(t.requests, t.staging, as_of), "enable", t.requests, t.staging, as_of=as_of)
+    return _run(spark, "enable", L.plan_enable(t.requests, t.staging, as_of), "enable", t.requests, t.staging,
+                L.validity_patches)
 
 
 def disable_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> JobResult:
     t = Tables(spark, root)
     return _run(spark, "disable", L.plan_disable(t.requests, t.staging, as_of), "disable", t.requests, t.staging,
-                as_of=as_of)
+                L.validity_patches)
 
 
-def delete_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> JobResult:
+def delete_job(spark: SparkSession, root: str) -> JobResult:
     t = Tables(spark, root)
-    return _run(spark, "delete", L.plan_delete(t.requests, t.staging), "delete", t.requests, t.staging, as_of=as_of)
+    return _run(spark, "delete", L.plan_delete(t.requests, t.staging), "delete", t.requests, t.staging, L.deletion_patches)
 
 
 def update_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> JobResult:
+    """Updates of one account are compared with what the one before left, so
+    they are applied in order (``plans.replay``)."""
     t = Tables(spark, root)
     accounts = C.target_accounts(t.users, t.users_ext)
-    plan = L.plan_update(t.requests, t.persons, t.staging)
-    return _run(spark, "update", plan, "update", t.requests, t.staging, t.persons, accounts, as_of=as_of)
+    run_dir, written, _ = _planned(spark, "update", L.plan_update(t.requests, t.persons, t.staging), "update", t.requests)
+    applied = replay(spark, t.requests.where(op_name() == "update"), t.persons, accounts, t.staging, f"{run_dir}/apply",
+                     as_of, write_audit=False, ops=("update",))
+    return JobResult(written, spark.read.parquet(f"{run_dir}/audit"), applied.staging, run_dir)
 
 
-def permission_job(spark: SparkSession, root: str, op: str, kind: str, as_of: str = D.DEFAULT_AS_OF) -> JobResult:
+def permission_job(spark: SparkSession, root: str, op: str, kind: str) -> JobResult:
     t = Tables(spark, root)
     planner = P.plan_grant if op == "grant" else P.plan_revoke
     return _run(spark, f"{op}-{kind}", planner(t.requests, t.staging, kind), op, t.requests, t.staging,
-                as_of=as_of, kind=kind)
+                lambda live: P.list_patches(live, op, kind))
 
 
 def enable_accounts(spark: SparkSession, root: str) -> DataFrame:

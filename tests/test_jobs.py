@@ -2,10 +2,15 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from accessflow import schemas
+from accessflow.functions.dates import DEFAULT_AS_OF
 from accessflow.plans import lifecycle as PL
+from accessflow.plans.replay import replay
+from accessflow.sources.tables import Tables
+from builders import staging_df, staging_row, ts
 
 
 def _keyed(df):
@@ -75,6 +80,32 @@ def test_delete_marks_rows_and_keeps_lists(spark, data_root):
         assert row["dtActivation"] == old["dtActivation"]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("op, kind", [("enable", None), ("disable", None), ("delete", None), ("grant", "group"),
+                                      ("grant", "zone"), ("revoke", "group"), ("revoke", "zone")])
+def test_jobs_write_what_ordered_requests_leave(spark, data_root, scratch, op, kind, folder):
+    root = os.path.join(data_root, folder)
+    job = PL.permission_job(spark, root, op, kind) if kind else getattr(PL, f"{op}_job")(spark, root)
+    t = Tables(spark, root)
+    mine = t.requests.where(F.lower("op") == op)
+    if kind:
+        mine = mine.where(F.col("permission_kind") == kind)
+    expected = replay(spark, mine, None, None, t.staging, scratch, DEFAULT_AS_OF, ops=(op,)).staging
+    assert sorted(map(str, job.staging.collect())) == sorted(map(str, expected.collect()))
+
+
+def test_many_grants_on_one_account_fill_the_list(spark, scratch):
+    """Made-up requests: repeats, another spelling, a dry run, and more ids than the cell holds."""
+    staging_df(spark, [staging_row("A1", ExtZoneIDList="Z1, Z2,")]).write.parquet(f"{scratch}/staging.parquet")
+    ids = ["Z3", "z3", "Z1", "x" * 600, "y" * 600, "Z4", "Z5"]
+    rows = [(i, i, ts("2024-01-01"), "grant", "P", "a1", "zone", z, None, z == "Z5") for i, z in enumerate(ids)]
+    spark.createDataFrame(rows, schemas.REQUESTS).write.parquet(f"{scratch}/requests.parquet")
+    job = PL.permission_job(spark, scratch, "grant", "zone")
+    assert job.staging.collect()[0]["ExtZoneIDList"] == f"Z1,Z2,Z3,{'x' * 600},Z4"
+    audit = {r["request_id"]: r["message"] for r in job.audit.collect()}
+    assert audit[6].endswith("Grant; nothing written") and audit[0].endswith("Grant")
+
+
 def test_backfill_inserts_missing_rows_with_defaults(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     res = PL.backfill_job(spark, root, as_of="2024-01-15 12:00:00")
