@@ -120,6 +120,21 @@ def test_passages_of_later_documents_go(spark):
     assert found == {1: rows[0][1], 2: f"{prose(3, 20)}\n{prose(4, 9)}", 3: None, 4: ""}
 
 
+@pytest.mark.parametrize("words", [1, 5, 13, 26])
+def test_passages_of_short_lines_go_between_other_lines(spark, words):
+    passages = ["\n".join(prose(1000 * words + 100 * p + i, words) for i in range(50 // words + 1)) for p in range(12)]
+    rows = [(100 * c + p, f"{prose(c + 2 * p, 6)}\n{x}\n{prose(50 + c + 2 * p, 7)}") for c in range(2) for p, x in enumerate(passages)]
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {d: t if d < 100 else t.replace(f"\n{passages[d - 100]}", "") for d, t in rows}
+
+
+def test_a_line_repeated_in_one_text_keeps_its_first_passage(spark):
+    rows = [(1, "\n".join(["again and again"] * 90))]
+    found = line_chunks.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    assert (found.text, found.n_removed) == ("\n".join(["again and again"] * 7), 1)
+
+
 def test_reworded_benchmark_passages_are_found(spark, docs):
     item = prose(500, 40)
     reworded = item.split()
