@@ -25,7 +25,9 @@ RANK = 128
 # Windows are made of steps of 8 words; a window has 2, 4 or 6 of them, as the item's length asks.
 STEP = 8
 WINDOWS = (2, 4, 6)
-ITEMS_PER_PASS = 250
+PASSAGES_PER_PASS = 250
+# An item of more words than a window's surroundings hold is searched for in passages of up to 48 words.
+WHOLE, PASSAGE = 64, 48
 # Words in more than about a third of the documents carry no weight.
 COMMON = 1.0
 LEAKS = "doc_id long, item_id long, cosine double, common_share double, answer_share double"
@@ -91,8 +93,8 @@ def _gram(weights: np.ndarray, basis: np.ndarray) -> Callable:
             words, bounds = hashed_words(*arrays.text_bytes(part["text"]))
             feature = _feature(words)
             for low, high in zip(bounds[:-1], bounds[1:]):
-                for at in range(low, high, 48):
-                    f, n = np.unique(feature[at:min(at + 48, high)], return_counts=True)
+                for at in range(low, high, PASSAGE):
+                    f, n = np.unique(feature[at:min(at + PASSAGE, high)], return_counts=True)
                     a = weights[f] * n
                     a /= np.linalg.norm(a) + 1e-9
                     total[f] += np.outer(a, a @ basis[f])
@@ -101,13 +103,13 @@ def _gram(weights: np.ndarray, basis: np.ndarray) -> Callable:
     return multiply
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, iterations: int = 2) -> np.ndarray:
-    """An orthonormal basis (features x RANK) of the leading singular vectors.
+def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, iterations: int = 2) -> np.ndarray:
+    """An orthonormal basis (features x ``rank``) of the leading singular vectors.
 
     ``passages`` is dealt over four tasks, each of which returns one matrix.
     """
     dealt = passages.select(F.col("text").cast("string")).repartition(4)
-    basis = np.random.default_rng(3).standard_normal((FEATURES, RANK)).astype(np.float32)
+    basis = np.random.default_rng(3).standard_normal((FEATURES, rank)).astype(np.float32)
     for _ in range(iterations):
         parts = dealt.mapInArrow(_gram(weights, basis), "part binary").toLocalIterator()
         total = sum((np.frombuffer(r.part, np.float32).reshape(basis.shape) for r in parts), np.zeros_like(basis))
@@ -128,16 +130,25 @@ def common_subsequence(one: list[int], other: list[int]) -> int:
     return len(one) - row.bit_count()
 
 
+def item_passages(words: list[int]) -> list[list[int]]:
+    """The words of an item in passages of nearly equal length; a short item is one."""
+    n = 1 if len(words) <= WHOLE else -(-len(words) // PASSAGE)
+    return [words[len(words) * k // n:len(words) * (k + 1) // n] for k in range(n)]
+
+
 def _searcher(items: list[tuple[int, list[int]]], weights: np.ndarray, basis: np.ndarray,
               min_cosine: float, min_common: float) -> Callable:
     spread = basis * weights[:, None]
-    vectors = np.stack([spread[_feature(np.array(w, np.uint32))].sum(axis=0) for _, w in items])
+    passages = [(i, p) for i, (_, w) in enumerate(items) for p in item_passages(w)]
+    n_passages = np.bincount([i for i, _ in passages])
+    vectors = np.stack([spread[_feature(np.array(w, np.uint32))].sum(axis=0) for _, w in passages])
     asked = np.zeros(FEATURES, bool)
     asked[_feature(np.array([x for _, w in items for x in w], np.uint32))] = True
     asked &= weights > 0
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
-    kind = np.array([min(range(len(WINDOWS)), key=lambda k: abs(WINDOWS[k] * STEP - len(w))) for _, w in items])
-    telling = [set(sorted(set(w), key=lambda x: (-weights[_feature(np.array([x], np.uint32))[0]], x))[:5]) for _, w in items]
+    kind = np.array([min(range(len(WINDOWS)), key=lambda k: abs(WINDOWS[k] * STEP - len(w))) for _, w in passages])
+    telling = [set(sorted(set(w), key=lambda x: (-weights[_feature(np.array([x], np.uint32))[0]], x))[:5]) for _, w in passages]
+    n_telling = np.bincount([i for i, _ in passages], [len(t) for t in telling])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches, "text"):
@@ -149,7 +160,7 @@ def _searcher(items: list[tuple[int, list[int]]], weights: np.ndarray, basis: np
             n_steps = -(-np.diff(bounds) // STEP)
             row = np.repeat(np.arange(part.num_rows), n_steps)
             begin = bounds[row] + STEP * (np.arange(len(row)) - np.repeat(np.cumsum(n_steps) - n_steps, n_steps))
-            found: dict[tuple[int, int], tuple] = {}
+            best: dict[tuple[int, int], tuple] = {}
             for low in range(0, len(row), 4000):
                 high = min(low + 4000 + max(WINDOWS), len(row))
                 end = begin[high] if high < len(row) else len(words)
@@ -157,10 +168,10 @@ def _searcher(items: list[tuple[int, list[int]]], weights: np.ndarray, basis: np
                 known = np.flatnonzero(asked[feature[begin[low]:end]])
                 step = np.searchsorted(begin[low:high], known + begin[low], side="right") - 1
                 first = np.flatnonzero(np.diff(step, prepend=-1))
-                steps = np.zeros((high - low, RANK), np.float32)
+                steps = np.zeros((high - low, basis.shape[1]), np.float32)
                 if len(first):
                     steps[step[first]] = np.add.reduceat(spread[feature[known + begin[low]]], first, axis=0)
-                total = np.concatenate((np.zeros((1, RANK), np.float32), np.cumsum(steps, axis=0)))
+                total = np.concatenate((np.zeros((1, basis.shape[1]), np.float32), np.cumsum(steps, axis=0)))
                 energy = np.add.reduceat(weights[feature[begin[low]:end]] ** 2, begin[low:high] - begin[low])
                 energy = np.concatenate(([0], np.cumsum(energy, dtype=np.float64)))
                 for k, size in enumerate(WINDOWS):
@@ -171,15 +182,24 @@ def _searcher(items: list[tuple[int, list[int]]], weights: np.ndarray, basis: np
                     length = np.sqrt(energy[last] - energy[at] + 1e-9).astype(np.float32)
                     cosine = (window @ vectors[of_kind].T) / length[:, None]
                     for w, i in zip(*np.nonzero(cosine >= min_cosine)):
-                        item, text = int(of_kind[i]), int(row[low + at[w]])
+                        passage, text = int(of_kind[i]), int(row[low + at[w]])
                         start = begin[low + at[w]]
                         near = words[max(bounds[text], start - 2 * STEP):min(bounds[text + 1], start + (size + 3) * STEP)].tolist()
-                        answer = len(telling[item].intersection(near)) / len(telling[item])
-                        if answer < 0.6:
+                        told = len(telling[passage].intersection(near))
+                        # A passage of a longer item may lack them when the others make up for it.
+                        if n_passages[passages[passage][0]] == 1 and told / len(telling[passage]) < 0.6:
                             continue
-                        share = common_subsequence(items[item][1], near) / len(items[item][1])
-                        if share >= min_common and share > found.get((text, item), (0, 0))[1]:
-                            found[text, item] = (float(cosine[w, i]), share, answer)
+                        common = common_subsequence(passages[passage][1], near)
+                        if common > best.get((text, passage), (0,))[0]:
+                            best[text, passage] = (common, told, float(cosine[w, i]))
+            shares: dict[tuple[int, int], tuple] = {}
+            for (text, passage), (common, told, close) in best.items():
+                key = text, passages[passage][0]
+                before = shares.get(key, (0, 0, 0.0))
+                shares[key] = (before[0] + common, before[1] + told, max(before[2], close))
+            found = {(t, i): (close, common / len(items[i][1]), float(told / n_telling[i]))
+                     for (t, i), (common, told, close) in shares.items()
+                     if common / len(items[i][1]) >= min_common and told / n_telling[i] >= 0.6}
             if found:
                 ids = part["doc_id"].to_pylist()
                 rows = [(ids[t], items[i][0], *f) for (t, i), f in found.items()]
@@ -193,13 +213,16 @@ def _searcher(items: list[tuple[int, list[int]]], weights: np.ndarray, basis: np
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.35, min_common: float = 0.6) -> DataFrame:
     """One row per document and benchmark item that it contains, exactly or reworded.
 
-    The benchmark is searched for in passes of about ``ITEMS_PER_PASS`` items,
-    each with a latent space of its own. Items and texts without words match
+    A long item is searched for passage by passage, and counts by the share of
+    all its words that was found. The benchmark is searched for in passes of about
+    ``PASSAGES_PER_PASS`` passages, each with a latent space of its own. Items and texts without words match
     nothing; an empty benchmark gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     questions = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter("length(text) > 0")
-    passes = -(-questions.count() // ITEMS_PER_PASS)
+    n_words = F.size(F.split("text", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    n_passages = questions.agg(F.sum(F.when(n_words <= WHOLE, 1).otherwise(F.ceil(n_words / PASSAGE)))).first()[0] or 0
+    passes = -(-n_passages // PASSAGES_PER_PASS)
     leaks = texts.sparkSession.createDataFrame([], LEAKS)
     weights = inverse_frequencies(texts) if passes else None
     for k in range(passes):
@@ -208,7 +231,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.35,
         words, bounds = hashed_words(*arrays.text_bytes(pa.array([r.text for r in rows], pa.string())))
         listed = [(r.item_id, words[a:b].tolist()) for r, a, b in zip(rows, bounds[:-1], bounds[1:]) if b > a]
         if listed:
-            basis = latent_space(asked, weights)
+            # An item stays in one pass, so a very long one needs more dimensions.
+            basis = latent_space(asked, weights, max(RANK, sum(len(item_passages(w)) for _, w in listed) // 3))
             leaks = leaks.unionByName(texts.mapInArrow(_searcher(listed, weights, basis, min_cosine, min_common), LEAKS))
     return leaks
 

@@ -145,6 +145,15 @@ def test_reworded_benchmark_passages_are_found(spark, docs):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(900, 1)]
 
 
+def test_long_benchmark_items_are_found(spark, docs):
+    item = prose(510, 300)
+    holding = spark.createDataFrame(
+        [(900, f"{prose(7, 90)} {item} {prose(8, 50)}"), (901, item), (902, " ".join(item.split()[:120]))], "doc_id long, text string")
+    items = spark.createDataFrame([(1, item), (2, prose(511, 170))], "item_id long, text string")
+    found = benchmark_leaks.find_leaks(docs.select("doc_id", "text").union(holding), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.common_share > 0.95) for r in found) == [(900, 1, True), (901, 1, True)]
+
+
 def test_line_rules_reject_symbols_and_count_repeats(spark):
     good = "\n".join(prose(i, 30) for i in range(4))
     rows = [(1, good), (2, " ".join(f"{w}$$$" for w in good.split())), (3, None), (4, f"{good}\n{good}"), (5, "a b c " * 40)]
