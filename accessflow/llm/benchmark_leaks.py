@@ -28,7 +28,7 @@ WINDOWS = (2, 4, 6)
 PASSAGES_PER_PASS = 250
 # An item of more words than a window's surroundings hold is searched for in passages of up to 48 words.
 WHOLE, PASSAGE = 64, 48
-# Words in more than about a third of the documents carry no weight.
+# Words in more than about a third of the documents carry no weight, unless a passage needs them.
 COMMON = 1.0
 LEAKS = "doc_id long, item_id long, cosine double, common_share double, answer_share double"
 
@@ -58,40 +58,77 @@ def hashed_words(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.n
     return np.add.reduceat(values, begin, dtype=np.uint32), np.searchsorted(begin, starts)
 
 
-def _feature(words: np.ndarray) -> np.ndarray:
-    return ((words * np.uint32(2654435761)) >> np.uint32(18)).astype(np.int64)
+def _features(words: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The place of each word in ``known`` (sorted); any other word shares one of FEATURES numbers after those."""
+    spread = words * np.uint32(2654435761)
+    feature = (spread >> np.uint32(18)).astype(np.int64) + len(known)
+    # Most other words are told apart by a small table.
+    listed = np.zeros(1 << 20, bool)
+    listed[(known * np.uint32(2654435761)) >> np.uint32(12)] = True
+    maybe = np.flatnonzero(listed[spread >> np.uint32(12)])
+    if len(maybe):
+        at = np.minimum(np.searchsorted(known, words[maybe]), len(known) - 1)
+        same = known[at] == words[maybe]
+        feature[maybe[same]] = at[same]
+    return feature
 
 
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, rows = np.zeros(FEATURES, np.int64), 0
+def _distinct_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in arrays.slices(batches, "text"):
-        words, bounds = hashed_words(*arrays.text_bytes(part["text"]))
-        row = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-        seen = np.sort(row * FEATURES + _feature(words))
-        total += np.bincount(seen[np.diff(seen, prepend=-1) > 0] % FEATURES, minlength=FEATURES)
-        rows += part.num_rows
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(-1, FEATURES)), pa.array(np.concatenate(([rows], total)))], ["feature", "n"])
-
-
-def inverse_frequencies(docs: DataFrame) -> np.ndarray:
-    """Weight of every feature from the number of documents that have it, over all documents."""
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(_count_documents, "feature long, n long").groupBy(
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.unique(hashed_words(*arrays.text_bytes(part["text"]))[0]).astype(np.int64))], ["word"])
+
+
+def _counter(known: np.ndarray) -> Callable:
+    size = len(known) + FEATURES
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rows = np.zeros(size, np.int64), 0
+        for part in arrays.slices(batches, "text"):
+            words, bounds = hashed_words(*arrays.text_bytes(part["text"]))
+            row = np.repeat(np.arange(part.num_rows), np.diff(bounds))
+            seen = np.sort(row * size + _features(words, known))
+            total += np.bincount(seen[np.diff(seen, prepend=-1) > 0] % size, minlength=size)
+            rows += part.num_rows
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.arange(-1, size)), pa.array(np.concatenate(([rows], total)))], ["feature", "n"])
+
+    return count
+
+
+def inverse_frequencies(docs: DataFrame, known: np.ndarray) -> np.ndarray:
+    """Weight of every feature from the number of documents that have it, over all documents; last, that of a word in none."""
+    counted = docs.select(F.col("text").cast("string")).mapInArrow(_counter(known), "feature long, n long").groupBy(
         "feature").agg(F.sum("n").alias("n")).collect()  # one row for each feature
-    n = np.zeros(FEATURES + 1)
+    n = np.zeros(len(known) + FEATURES + 1)
     for r in counted:
         n[r.feature + 1] = r.n
-    weights = np.log((1 + n[0]) / (1 + n[1:])).astype(np.float32)
-    return np.where(weights < COMMON, np.float32(0), weights)
+    return np.log((1 + n[0]) / (1 + np.append(n[1:], 0))).astype(np.float32)
+
+
+def search_weights(rarity: np.ndarray, passages: list[np.ndarray]) -> np.ndarray:
+    """``rarity`` without common words, but at least half of the different words of every passage weigh something.
+
+    Where a passage has too few rare words, its rarest ones weigh half as much as
+    a word that no document has, so the text around a copy cannot outweigh them.
+    """
+    weights = np.where(rarity[:-1] < COMMON, np.float32(0), rarity[:-1])
+    for features in passages:
+        own = np.unique(features)
+        own = own[np.argsort(-rarity[own], kind="stable")][:-(-len(own) // 2)]
+        if rarity[own[-1]] < COMMON:
+            weights[own] = np.maximum(rarity[own], rarity[-1] / 2)
+    return weights
 
 
-def _gram(weights: np.ndarray, basis: np.ndarray) -> Callable:
+def _gram(known: np.ndarray, weights: np.ndarray, basis: np.ndarray) -> Callable:
     """Per task: its share of A'A times ``basis``, where A has a row for each passage."""
     def multiply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(basis)
         for part in arrays.slices(batches, "text"):
             words, bounds = hashed_words(*arrays.text_bytes(part["text"]))
-            feature = _feature(words)
+            # All words of the passages are known.
+            feature = _features(words, known)
             for low, high in zip(bounds[:-1], bounds[1:]):
                 for at in range(low, high, PASSAGE):
                     f, n = np.unique(feature[at:min(at + PASSAGE, high)], return_counts=True)
@@ -103,15 +140,15 @@ def _gram(weights: np.ndarray, basis: np.ndarray) -> Callable:
     return multiply
 
 
-def latent_space(passages: DataFrame, weights: np.ndarray, rank: int = RANK, iterations: int = 2) -> np.ndarray:
-    """An orthonormal basis (features x ``rank``) of the leading singular vectors.
+def latent_space(passages: DataFrame, known: np.ndarray, weights: np.ndarray, rank: int = RANK, iterations: int = 2) -> np.ndarray:
+    """An orthonormal basis (known words x ``rank``) of the leading singular vectors.
 
     ``passages`` is dealt over four tasks, each of which returns one matrix.
     """
     dealt = passages.select(F.col("text").cast("string")).repartition(4)
-    basis = np.random.default_rng(3).standard_normal((FEATURES, rank)).astype(np.float32)
+    basis = np.random.default_rng(3).standard_normal((max(len(known), rank), rank)).astype(np.float32)
     for _ in range(iterations):
-        parts = dealt.mapInArrow(_gram(weights, basis), "part binary").toLocalIterator()
+        parts = dealt.mapInArrow(_gram(known, weights, basis), "part binary").toLocalIterator()
         total = sum((np.frombuffer(r.part, np.float32).reshape(basis.shape) for r in parts), np.zeros_like(basis))
         basis = np.linalg.qr(total + 1e-6 * basis)[0].astype(np.float32)
     return basis
@@ -136,18 +173,17 @@ def item_passages(words: list[int]) -> list[list[int]]:
     return [words[len(words) * k // n:len(words) * (k + 1) // n] for k in range(n)]
 
 
-def _searcher(items: list[tuple[int, list[int]]], weights: np.ndarray, basis: np.ndarray,
-              min_cosine: float, min_common: float) -> Callable:
-    spread = basis * weights[:, None]
+def _searcher(items: list[tuple[int, list[int]]], known: np.ndarray, rarity: np.ndarray, weights: np.ndarray,
+              basis: np.ndarray, min_cosine: float, min_common: float) -> Callable:
+    spread = basis[:len(known)] * weights[:len(known), None]
     passages = [(i, p) for i, (_, w) in enumerate(items) for p in item_passages(w)]
     n_passages = np.bincount([i for i, _ in passages])
-    vectors = np.stack([spread[_feature(np.array(w, np.uint32))].sum(axis=0) for _, w in passages])
-    asked = np.zeros(FEATURES, bool)
-    asked[_feature(np.array([x for _, w in items for x in w], np.uint32))] = True
-    asked &= weights > 0
+    vectors = np.stack([spread[np.searchsorted(known, w)].sum(axis=0) for _, w in passages])
+    asked = weights > 0
+    asked[len(known):] = False
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
     kind = np.array([min(range(len(WINDOWS)), key=lambda k: abs(WINDOWS[k] * STEP - len(w))) for _, w in passages])
-    telling = [set(sorted(set(w), key=lambda x: (-weights[_feature(np.array([x], np.uint32))[0]], x))[:5]) for _, w in passages]
+    telling = [set(sorted(set(w), key=lambda x: (-rarity[np.searchsorted(known, x)], x))[:5]) for _, w in passages]
     n_telling = np.bincount([i for i, _ in passages], [len(t) for t in telling])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +191,7 @@ def _searcher(items: list[tuple[int, list[int]]], weights: np.ndarray, basis: np
             words, bounds = hashed_words(*arrays.text_bytes(part["text"]))
             if not len(words):
                 continue
-            feature = _feature(words)
+            feature = _features(words, known)
             # Steps start anew in every text, so none crosses into the next one.
             n_steps = -(-np.diff(bounds) // STEP)
             row = np.repeat(np.arange(part.num_rows), n_steps)
@@ -165,12 +201,12 @@ def _searcher(items: list[tuple[int, list[int]]], weights: np.ndarray, basis: np
                 high = min(low + 4000 + max(WINDOWS), len(row))
                 end = begin[high] if high < len(row) else len(words)
                 # Only words that the benchmark has reach into its latent space.
-                known = np.flatnonzero(asked[feature[begin[low]:end]])
-                step = np.searchsorted(begin[low:high], known + begin[low], side="right") - 1
+                held = np.flatnonzero(asked[feature[begin[low]:end]])
+                step = np.searchsorted(begin[low:high], held + begin[low], side="right") - 1
                 first = np.flatnonzero(np.diff(step, prepend=-1))
                 steps = np.zeros((high - low, basis.shape[1]), np.float32)
                 if len(first):
-                    steps[step[first]] = np.add.reduceat(spread[feature[known + begin[low]]], first, axis=0)
+                    steps[step[first]] = np.add.reduceat(spread[feature[held + begin[low]]], first, axis=0)
                 total = np.concatenate((np.zeros((1, basis.shape[1]), np.float32), np.cumsum(steps, axis=0)))
                 energy = np.add.reduceat(weights[feature[begin[low]:end]] ** 2, begin[low:high] - begin[low])
                 energy = np.concatenate(([0], np.cumsum(energy, dtype=np.float64)))
@@ -224,16 +260,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.35,
     n_passages = questions.agg(F.sum(F.when(n_words <= WHOLE, 1).otherwise(F.ceil(n_words / PASSAGE)))).first()[0] or 0
     passes = -(-n_passages // PASSAGES_PER_PASS)
     leaks = texts.sparkSession.createDataFrame([], LEAKS)
-    weights = inverse_frequencies(texts) if passes else None
+    if passes:
+        every = np.sort(np.array([r.word for r in questions.select("text").mapInArrow(
+            _distinct_words, "word long").distinct().collect()], np.uint32))
+        rarity = inverse_frequencies(texts, every)
     for k in range(passes):
         asked = questions.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k)
         rows = asked.collect()
         words, bounds = hashed_words(*arrays.text_bytes(pa.array([r.text for r in rows], pa.string())))
         listed = [(r.item_id, words[a:b].tolist()) for r, a, b in zip(rows, bounds[:-1], bounds[1:]) if b > a]
         if listed:
+            known = np.unique(words)
+            own = np.concatenate((rarity[np.searchsorted(every, known)], rarity[len(every):]))
+            parts = [np.searchsorted(known, p) for _, w in listed for p in item_passages(w)]
+            weights = search_weights(own, parts)
             # An item stays in one pass, so a very long one needs more dimensions.
-            basis = latent_space(asked, weights, max(RANK, sum(len(item_passages(w)) for _, w in listed) // 3))
-            leaks = leaks.unionByName(texts.mapInArrow(_searcher(listed, weights, basis, min_cosine, min_common), LEAKS))
+            basis = latent_space(asked, known, weights, max(RANK, len(parts) // 3))
+            leaks = leaks.unionByName(texts.mapInArrow(
+                _searcher(listed, known, own, weights, basis, min_cosine, min_common), LEAKS))
     return leaks
 
 

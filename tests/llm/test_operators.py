@@ -154,6 +154,16 @@ def test_long_benchmark_items_are_found(spark, docs):
     assert sorted((r.doc_id, r.item_id, r.common_share > 0.95) for r in found) == [(900, 1, True), (901, 1, True)]
 
 
+@pytest.mark.parametrize("n_docs", [1, 4, 60])
+def test_benchmark_items_in_half_of_all_documents_are_found(spark, n_docs):
+    item = prose(520, 25)
+    rows = [(i, f"{prose(600 + i, 61 + i)} {item if i % 2 == 0 else ''} {prose(700 + i, 50)}") for i in range(n_docs)]
+    found = benchmark_leaks.find_leaks(
+        spark.createDataFrame(rows, "doc_id long, text string"),
+        spark.createDataFrame([(1, item), (2, prose(521, 30))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in range(0, n_docs, 2)]
+
+
 def test_line_rules_reject_symbols_and_count_repeats(spark):
     good = "\n".join(prose(i, 30) for i in range(4))
     rows = [(1, good), (2, " ".join(f"{w}$$$" for w in good.split())), (3, None), (4, f"{good}\n{good}"), (5, "a b c " * 40)]
