@@ -181,7 +181,10 @@ def _searcher(items: list[tuple[int, list[int]]], known: np.ndarray, rarity: np.
     vectors = np.stack([spread[np.searchsorted(known, w)].sum(axis=0) for _, w in passages])
     asked = weights > 0
     asked[len(known):] = False
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9
+    # An exact copy has a cosine of 1, also where the latent space holds little of the passage.
+    whole = np.array([np.linalg.norm(weights[f] * n) for f, n in (
+        np.unique(np.searchsorted(known, p), return_counts=True) for _, p in passages)], np.float32)
+    vectors *= (whole / (np.square(vectors).sum(axis=1) + 1e-9))[:, None]
     kind = np.array([min(range(len(WINDOWS)), key=lambda k: abs(WINDOWS[k] * STEP - len(w))) for _, w in passages])
     telling = [set(sorted(set(w), key=lambda x: (-rarity[np.searchsorted(known, x)], x))[:5]) for _, w in passages]
     n_telling = np.bincount([i for i, _ in passages], [len(t) for t in telling])
@@ -254,8 +257,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.35,
     ``PASSAGES_PER_PASS`` passages, each with a latent space of its own. Items and texts without words match
     nothing; an empty benchmark gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    questions = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).filter("length(text) > 0")
+    # Letters beyond ASCII have a lower case too.
+    texts = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text"))
+    questions = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text")).filter("length(text) > 0")
     n_words = F.size(F.split("text", r"[^0-9A-Za-z\x{80}-\x{10FFFF}]+"))
     n_passages = questions.agg(F.sum(F.when(n_words <= WHOLE, 1).otherwise(F.ceil(n_words / PASSAGE)))).first()[0] or 0
     passes = -(-n_passages // PASSAGES_PER_PASS)

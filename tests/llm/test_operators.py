@@ -164,6 +164,14 @@ def test_benchmark_items_in_half_of_all_documents_are_found(spark, n_docs):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, 1) for i in range(0, n_docs, 2)]
 
 
+def test_benchmark_items_in_capitals_are_found(spark, docs):
+    item = " ".join(f"ñ{w}é" for w in prose(530, 30)[:-1].split())
+    shouted = spark.createDataFrame([(900, f"{prose(7, 90)} {item.upper()} {prose(8, 50)}")], "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(
+        docs.select("doc_id", "text").union(shouted), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(900, 1)]
+
+
 def test_line_rules_reject_symbols_and_count_repeats(spark):
     good = "\n".join(prose(i, 30) for i in range(4))
     rows = [(1, good), (2, " ".join(f"{w}$$$" for w in good.split())), (3, None), (4, f"{good}\n{good}"), (5, "a b c " * 40)]
