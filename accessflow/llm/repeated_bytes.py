@@ -10,6 +10,8 @@ anchors. Neighbouring windows with one anchor make a segment.
 * Different segments with one anchor are dealt to shards by anchor. Each shard
   builds its suffix array by induced sorting, and the common prefixes of
   neighbouring suffixes tell which windows are repeated.
+* Where one anchor has too many different segments for a shard, their windows are
+  filed again under anchors of twice the length, up to the window itself.
 """
 
 from __future__ import annotations
@@ -28,28 +30,31 @@ from accessflow.llm.tables import read_corpus, stored
 
 ANCHOR = 128
 SHARD_BYTES = 4 << 20
+# An anchor with more bytes than this part of a shard is filed again.
+ANCHORS_PER_SHARD = 4
 
 _BYTE = np.random.default_rng(11).integers(0, 2**63, 256, dtype=np.uint64)
 
 
-def _anchor_hashes(data: np.ndarray) -> np.ndarray:
-    """Hash of the ANCHOR bytes from every place on, built from halves."""
+def _anchor_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` bytes from every place on, built from halves, which may overlap in the end."""
     value, size = _BYTE[data], 1
-    while size < ANCHOR:
-        value = value[:-size] * np.uint64(0x9E3779B97F4A7C15 + 2 * size) + (value[size:] ^ (value[size:] >> np.uint64(29)))
-        size *= 2
+    while size < length:
+        step = min(size, length - size)
+        value = value[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + (value[step:] ^ (value[step:] >> np.uint64(29)))
+        size += step
     return arrays.mix(value)
 
 
-def _segmenter(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    places = length - ANCHOR + 1
+def _segmenter(length: int, anchor_length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    places = length - anchor_length + 1
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in arrays.slices(batches, "text", 1 << 20):
             data, starts = arrays.text_bytes(part["text"])
             if len(data) < length:
                 continue
-            hashes = _anchor_hashes(data)
+            hashes = _anchor_hashes(data, anchor_length)
             # The smallest hash of every window, with its place in the lower half.
             low = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
             size = 1
@@ -66,11 +71,12 @@ def _segmenter(length: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.
             stop = np.flatnonzero(np.append(change[1:], True) & inside | inside & ~np.append(inside[1:], False)) + length
             raw = memoryview(data)
             text = row[begin]
+            shift = part["base"].to_numpy()[text] - starts[text]
             yield pa.RecordBatch.from_arrays([
                 pa.array(hashes[anchor[begin]].view(np.int64)),
                 pa.array(np.fromiter((xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(begin.tolist(), stop.tolist())),
                                      np.uint64, len(begin)).view(np.int64)),
-                part["key"].take(pa.array(text)), pa.array(begin - starts[text]), pa.array(stop - starts[text]),
+                part["key"].take(pa.array(text)), pa.array(begin + shift), pa.array(stop + shift),
             ], ["anchor", "segment", "key", "low", "high"])
 
     return cut
@@ -123,6 +129,12 @@ def _remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "kept", "n_removed", "n_spans"])
 
 
+def _segment_bytes(texts: DataFrame, listed: DataFrame) -> DataFrame:
+    found = listed.groupBy("key").agg(F.collect_list(F.struct("anchor", "n", "low", "high")).alias("found"))
+    return texts.select("key", "text").join(found, "key").mapInArrow(
+        _pieces, "anchor long, n long, key long, low long, bytes binary")
+
+
 def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """doc_id, kept (the bytes left), n_removed and n_spans (removed stretches) of every row.
 
@@ -132,25 +144,32 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    segments = stored(
-        texts.filter(F.octet_length("text") >= length).select("key", "text").mapInArrow(
-            _segmenter(length), "anchor long, segment long, key long, low long, high long"), "segments")
-    kinds = stored(
-        segments.groupBy("anchor", "segment").agg(
-            F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "low", "high")).alias("at")), "segment-kinds")
-    whole = segments.join(kinds.filter("n > 1").select("anchor", "segment"), ["anchor", "segment"]).select("key", "low", "high")
-    # Anchors with different segments, one of which at least is not repeated as a whole.
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least")).filter(
-        "kinds > 1 and least = 1").select("anchor")
-    listed = stored(kinds.join(mixed, "anchor", "left_semi").select("anchor", "n", "at.*"), "mixed-segments")
-    shards = max(1, (listed.agg(F.sum(F.col("high") - F.col("low"))).first()[0] or 0) // SHARD_BYTES)
-    found = listed.groupBy("key").agg(F.collect_list(F.struct("anchor", "n", "low", "high")).alias("found"))
-    partly = (
-        texts.select("key", "text").join(found, "key")
-        .mapInArrow(_pieces, "anchor long, n long, key long, low long, bytes binary")
-        .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(_sorter(length), "key long, low long, high long")
-    )
-    spans = stored(whole.unionByName(partly), "repeated-stretches").groupBy("key").agg(
+    source = texts.filter(F.octet_length("text") >= length).select("key", F.lit(0).cast("long").alias("base"), "text")
+    stretches, anchor_length = None, ANCHOR
+    while source is not None:
+        segments = stored(
+            source.mapInArrow(_segmenter(length, anchor_length), "anchor long, segment long, key long, low long, high long"),
+            "segments")
+        kinds = stored(
+            segments.groupBy("anchor", "segment").agg(
+                F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "low", "high")).alias("at")), "segment-kinds")
+        whole = segments.join(kinds.filter("n > 1").select("anchor", "segment"), ["anchor", "segment"]).select("key", "low", "high")
+        # Anchors with different segments, one of which at least is not repeated as a whole.
+        size = F.sum(F.col("at.high") - F.col("at.low"))
+        mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("least"), size.alias("size")).filter(
+            "kinds > 1 and least = 1").select(
+            "anchor", ((F.col("size") > SHARD_BYTES // ANCHORS_PER_SHARD) & F.lit(anchor_length < length)).alias("heavy"))
+        listed = stored(kinds.join(mixed, "anchor").select("anchor", "n", "heavy", "at.*"), "mixed-segments")
+        sizes = {r.heavy: r.size for r in listed.groupBy("heavy").agg(F.sum(F.col("high") - F.col("low")).alias("size")).collect()}
+        shards = max(1, sizes.get(False, 0) // SHARD_BYTES)
+        partly = _segment_bytes(texts, listed.filter("not heavy")).groupBy(
+            F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(_sorter(length), "key long, low long, high long")
+        found = whole.unionByName(partly)
+        stretches = found if stretches is None else stretches.unionByName(found)
+        source = _segment_bytes(texts, listed.filter("heavy")).select(
+            "key", F.col("low").alias("base"), F.col("bytes").alias("text")) if True in sizes else None
+        anchor_length = min(2 * anchor_length, length)
+    spans = stored(stretches, "repeated-stretches").groupBy("key").agg(
         F.collect_list(F.struct("low", "high")).alias("spans"))
     return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(
         _remove, "doc_id long, kept binary, n_removed long, n_spans long")

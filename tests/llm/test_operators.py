@@ -64,6 +64,32 @@ def test_repeated_bytes_match_all_windows(docs):
         assert r.n_spans == (np.diff(gone.astype(int), prepend=0) == 1).sum()
 
 
+@pytest.mark.parametrize("common", [150, 300, 399])
+def test_a_common_string_does_not_fill_one_shard(spark, monkeypatch, common):
+    made = repeated_bytes._sorter
+
+    def bounded(length):
+        sort = made(length)
+
+        def checked(table):
+            assert sum(len(b) for b in table["bytes"].to_pylist()) < 40_000
+            return sort(table)
+
+        return checked
+
+    monkeypatch.setattr(repeated_bytes, "_sorter", bounded)
+    monkeypatch.setattr(repeated_bytes, "SHARD_BYTES", 16_000)
+    middle = prose(800, 200)[:common]
+    rows = [(i, f"{prose(900 + i, 120)}{middle}{prose(1100 + i, 120)}") for i in range(120)]
+    # Two texts share more than the common string.
+    rows.append((120, f"x{rows[5][1][300:-300]}y"))
+    seen = Counter(t[i:i + 400] for _, t in rows for i in range(len(t) - 399))
+    for r in repeated_bytes.remove_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        text = rows[r.doc_id][1]
+        gone = {k for i in range(len(text) - 399) if seen[text[i:i + 400]] > 1 for k in range(i, i + 400)}
+        assert bytes(r.kept).decode() == "".join(c for k, c in enumerate(text) if k not in gone)
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_suffix_array_is_sorted(seed):
     dice = random.Random(seed)
