@@ -161,7 +161,8 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
             "anchor", ((F.col("size") > SHARD_BYTES // ANCHORS_PER_SHARD) & F.lit(anchor_length < length)).alias("heavy"))
         listed = stored(kinds.join(mixed, "anchor").select("anchor", "n", "heavy", "at.*"), "mixed-segments")
         sizes = {r.heavy: r.size for r in listed.groupBy("heavy").agg(F.sum(F.col("high") - F.col("low")).alias("size")).collect()}
-        shards = max(1, sizes.get(False, 0) // SHARD_BYTES)
+        # Half full on average, so that the fullest shard has room.
+        shards = max(1, 2 * sizes.get(False, 0) // SHARD_BYTES)
         partly = _segment_bytes(texts, listed.filter("not heavy")).groupBy(
             F.pmod(F.xxhash64("anchor"), F.lit(shards))).applyInArrow(_sorter(length), "key long, low long, high long")
         found = whole.unionByName(partly)
