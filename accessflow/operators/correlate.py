@@ -85,10 +85,13 @@ REPORT_PERSON_COLUMNS = ("DisplayName", "Source", "PrimaryContract")
 def person_matches(persons: DataFrame, accounts: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Every distinct person (with ``columns``) with ``match_count`` and, for
     one match, the account as struct ``_account``."""
-    people = distinct_persons(persons, columns).withColumn("_key", match_key(PERSON_KEY_FIELD))
-    groups = account_groups(accounts)
+    return match_accounts(distinct_persons(persons, columns), accounts)
+
+
+def match_accounts(people: DataFrame, accounts: DataFrame) -> DataFrame:
+    """``person_matches`` of people who are distinct already."""
     return (
-        people.join(groups, "_key", "left")
+        people.withColumn("_key", match_key(PERSON_KEY_FIELD)).join(account_groups(accounts), "_key", "left")
         .withColumn("match_count", F.coalesce("match_count", F.lit(0)).cast("long"))
         .withColumn("_account", F.when(F.col("match_count") == 1, F.col("_account")))
     )
@@ -225,19 +228,22 @@ def ambiguous_matches(persons: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def create_reference() -> Column:
+    """The staging key of a create, from the columns of ``match_accounts``: the
+    single account's ExtID, else the employee id; NULL for several accounts."""
+    one_ext = F.nullif(F.col("_account")["ExtID"], F.lit(""))
+    return (F.when(F.col("match_count") == 1, F.coalesce(one_ext, F.col("ExternalId")))
+            .when(F.col("match_count") == 0, F.col("ExternalId")))
+
+
 def person_account_matches(persons: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per person: match count, the staging key a create would use, and the
     single matched account."""
     m = person_matches(persons, accounts, ())
-    one_ext = F.nullif(F.col("_account")["ExtID"], F.lit(""))
-    staging_key = (
-        F.when(F.col("match_count") == 1, F.coalesce(one_ext, F.col("ExternalId")))
-        .when(F.col("match_count") == 0, F.col("ExternalId"))
-    )
     return m.select(
         "ExternalId",
         "match_count",
-        staging_key.alias("staging_key"),
+        create_reference().alias("staging_key"),
         F.col("_account")["id_user"].alias("matched_id_user"),
     )
 

@@ -8,21 +8,19 @@ decision, its reason and whether it is an error; bad data never stops the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accessflow.functions import dates as D
 from accessflow.functions.keys import match_key
-from accessflow.functions.names import compose_surname
-from accessflow.functions.text import as_text, comparable
+from accessflow.functions.text import as_text, comparable, normalize_nulls
 from accessflow.operators import correlate as C
 from accessflow.operators import mapping as M
 from accessflow.operators.requests import distinct_requests, with_validation
-from accessflow.operators.staging import lookup_staging
+from accessflow.operators.staging import insert_rows, lookup_staging, patch_rows
 from accessflow import schemas
 
-
-
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -140,83 +138,114 @@ def deletion_patches(written: DataFrame) -> DataFrame:
     return written.select(match_key("account_ref").alias("_key"), F.lit(4).alias("Action")).distinct()
 
 
-def with_person(requests: DataFrame, persons: DataFrame) -> DataFrame:
-    """Attach the mapped fields of the person whose ExternalId equals
+def with_person(requests: DataFrame, persons: DataFrame, spec: M.MappingSpec = M.MappingSpec()) -> DataFrame:
+    """Attach the update-mapped values of the person whose ExternalId equals
     ``person_id`` exactly, as struct ``_person`` (NULL when unknown)."""
-    p = C.distinct_persons(persons, ("Name", "Contact")).select(
-        F.col("ExternalId").alias("_pid"),
-        F.struct(
-            F.col("ExternalId"),
-            F.col("Name.NickName").alias("NickName"),
-            compose_surname("Name").alias("LastName"),
-            F.col("Contact.Business.Phone.Fixed").alias("Phone"),
-        ).alias("_person"),
-    )
+    p = M.mapped_persons(persons, _person=M.update_columns(spec)).withColumnRenamed("ExternalId", "_pid")
     return requests.join(p, requests["person_id"] == p["_pid"], "left").drop("_pid")
 
 
-def desired_update_text(person: Column, spec: M.MappingSpec = M.MappingSpec()) -> dict[str, Column]:
-    """Update-mapped values as text, from a ``with_person`` struct column."""
-    return {
-        "Action": F.lit("3"),
-        "AntipassbackEnabled": F.lit("0"),
-        "Dummy1": F.lit(spec.owner_tag),
-        "Dummy2": person["ExternalId"],
-        "FirstName": person["NickName"],
-        "LastName": person["LastName"],
-        "PhoneNumber": person["Phone"],
-        "Title": person["ExternalId"],
-    }
-
-
-def _update_frame(requests: DataFrame, persons: DataFrame, staging: DataFrame,
-                  spec: M.MappingSpec) -> DataFrame:
-    r = lookup_staging(with_person(requests_of(requests, "update"), persons), staging)
-    desired = desired_update_text(F.col("_person"), spec)
-    pairs = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            as_text(F.col("_row")[name], schemas.STAGING_BY_NAME[name].dtype).alias("previous"),
-            value.alias("desired"),
-        )
-        for name, value in desired.items()
-    ]
-    diffs = F.filter(F.array(*pairs), lambda p: comparable(p["previous"]) != comparable(p["desired"]))
-    n = F.col("staging_matches")
-    invalid = F.col("invalid")
-    decision = (F.when(invalid.isNotNull(), "Error").when(F.col("_person").isNull(), "Error")
-                .when(n == 0, "Backfill").when(n > 1, "Error")
-                .when(F.size(diffs) == 0, "Skip").otherwise("Update"))
-    reason = (F.when(invalid.isNotNull(), invalid).when(F.col("_person").isNull(), "PersonNotFound")
-              .when(n == 0, None).when(n > 1, "MultipleFound"))
-    return r.withColumn("_diffs", diffs).withColumn("decision", decision).withColumn("reason", reason.cast("string"))
-
+def compare_updates(requests: DataFrame, staging: DataFrame, accounts: DataFrame,
+                    spec: M.MappingSpec = M.MappingSpec(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Decide update requests (from ``with_person``), each alone against ``staging``.
 
-def plan_update(requests: DataFrame, persons: DataFrame, staging: DataFrame,
-                spec: M.MappingSpec = M.MappingSpec()) -> DataFrame:
-    """Update: compare the person's desired columns with staging as text,
-    ignoring case, NULL, '' and 'NULL' equal; patch only what differs.
+    Adds decision, reason, ``_before`` (mapped columns of the staging row, and ``keep``),
+    ``_diffs`` (columns whose text differs, with both texts) and the target
+    accounts under the reference, which a missing row is filled from.
 
-    Invalid: Error. Unknown person: Error PersonNotFound. No staging row:
-    Backfill. No difference: Skip. Otherwise Update.
+    Texts compare ignoring case, NULL, '' and 'NULL' equal. Errors, the first
+    that applies: the request's own, an unknown person, several staging rows, or
+    for a missing row several target accounts, a value too long for its column.
     """
-    f = _update_frame(requests, persons, staging, spec)
+    mapped = M.update_columns(spec)
+    found = lookup_staging(requests, staging).join(target_by_ext_id(accounts), "_key", "left").withColumn(
+        "_before", F.struct(*[F.col("_row")[n].alias(n) for n in dict.fromkeys((*mapped, *keep))])).drop("_row")
+
+    def text(source: str, name: str) -> Column:
+        return as_text(F.col(source)[name], schemas.STAGING_BY_NAME[name].dtype)
+
+    pairs = F.array(*[
+        F.struct(F.lit(n).alias("column_name"), text("_before", n).alias("previous"), text("_person", n).alias("desired"),
+                 M.too_long(n, F.col("_person")[n]).alias("too_long"))
+        for n in mapped])
+    diffs = F.filter("_pairs", lambda p: comparable(p["previous"]) != comparable(p["desired"]))
+    n = F.col("staging_matches")
+    ambiguous = (n > 1) | ((n == 0) & (F.coalesce("_target_n", F.lit(0)) > 1))
+    written = F.when(n == 0, F.exists("_pairs", lambda p: p["too_long"]) | M.too_long("ExtID", F.col("account_ref"))) \
+        .otherwise(F.exists("_diffs", lambda p: p["too_long"]))
+    reason = (F.when(F.col("invalid").isNotNull(), F.col("invalid")).when(F.col("_person").isNull(), "PersonNotFound")
+              .when(ambiguous, "MultipleFound").when(written, "ValueTooLong"))
+    decision = (F.when(F.col("reason").isNotNull(), "Error").when(n == 0, "Backfill")
+                .when(F.size("_diffs") == 0, "Skip").otherwise("Update"))
+    return (found.withColumn("_pairs", pairs).withColumn("_diffs", diffs).withColumn("reason", reason)
+            .withColumn("decision", decision).drop("_pairs"))
+
+
+def update_plan(compared: DataFrame, *more: Column | str) -> DataFrame:
+    """The plan rows of ``compare_updates``, with further columns of theirs."""
     names = F.array_sort(F.transform("_diffs", lambda p: p["column_name"]))
-    return f.select(
+    return compared.select(
         "request_id", "account_ref", "decision", "reason", (F.col("decision") == "Error").alias("is_error"),
-        F.when(F.col("decision") == "Update", names).otherwise(_empty()).alias("changed_columns"),
+        F.when(F.col("decision") == "Update", names).otherwise(_empty()).alias("changed_columns"), *more,
     )
 
 
-def attribute_changes(requests: DataFrame, persons: DataFrame, staging: DataFrame,
+def plan_update(requests: DataFrame, persons: DataFrame, staging: DataFrame, accounts: DataFrame,
+                spec: M.MappingSpec = M.MappingSpec()) -> DataFrame:
+    """Update: patch only the columns in which staging differs from the person.
+
+    Error with a reason, Backfill without a staging row, Skip without a
+    difference, otherwise Update.
+    """
+    return update_plan(compare_updates(with_person(requests_of(requests, "update"), persons, spec), staging, accounts, spec))
+
+
+def attribute_changes(requests: DataFrame, persons: DataFrame, staging: DataFrame, accounts: DataFrame,
                       spec: M.MappingSpec = M.MappingSpec()) -> DataFrame:
     """One row per column an Update would change, with previous and desired text."""
-    f = _update_frame(requests, persons, staging, spec).where(F.col("decision") == "Update")
-    return f.select("request_id", "account_ref", F.inline("_diffs")).select(
+    f = compare_updates(with_person(requests_of(requests, "update"), persons, spec), staging, accounts, spec)
+    return f.where(F.col("decision") == "Update").select("request_id", "account_ref", F.inline("_diffs")).select(
         "request_id", "account_ref", "column_name", "previous", "desired"
     )
 
 
+def apply_updates(compared: DataFrame, staging: DataFrame, as_of: str, spec: M.MappingSpec = M.MappingSpec()) -> DataFrame:
+    """The staging that the valid, live requests of ``compare_updates`` leave in ``seq`` order.
+
+    A request writes a column only if its text differs from what the one before
+    left. So of each column the last such value stays, found by comparing
+    neighbours and one aggregation, without replaying the requests.
+    """
+    mapped = list(M.update_columns(spec))
+    live = compared.where(~F.col("dry_run") & (F.col("decision") != "Error"))
+    in_order = Window.partitionBy("_key").orderBy("seq", "request_id")
+    position = F.struct("seq", "request_id")
+    first = live.withColumn("_inserts", (F.col("staging_matches") == 0) & (F.row_number().over(in_order) == 1))
+
+    def written(name: str) -> Column:
+        dtype = schemas.STAGING_BY_NAME[name].dtype
+        value = F.col("_person")[name]
+        text = comparable(as_text(value, dtype))
+        before = F.coalesce(F.lag(text).over(in_order), comparable(as_text(F.col("_before")[name], dtype)))
+        if isinstance(dtype, T.StringType):
+            value = F.when(F.col("_inserts"), normalize_nulls(value, "insert")).otherwise(normalize_nulls(value, "update"))
+        return F.when(F.col("_inserts") | (text != before), F.struct(position.alias("at"), value.alias("value")))
+
+    steps = first.select("_key", "_inserts", "account_ref", "_target_n", "_target_act", position.alias("_at"),
+                         *[written(n).alias(n) for n in mapped])
+    last = steps.groupBy("_key").agg(
+        F.bool_or("_inserts").alias("_inserts"), F.min_by("account_ref", "_at").alias("ExtID"),
+        F.max("_target_n").alias("_target_n"), F.max("_target_act").alias("_target_act"), *[F.max(n).alias(n) for n in mapped])
+    changes = last.select("_key", "_inserts", "ExtID", "_target_n", "_target_act",
+                          F.array_compact(F.array(*[F.when(F.col(n).isNotNull(), F.lit(n)) for n in mapped])).alias("_set"),
+                          *[F.col(n)["value"].alias(n) for n in mapped])
+    activation, _ = backfill_activation(F.coalesce("_target_n", F.lit(0)), F.col("_target_act"))
+    inserts = changes.where("_inserts").select(
+        "ExtID", *mapped, *[v.alias(n) for n, v in (("dtActivation", activation), ("dtExpiration", D.null_ts())) if n not in mapped])
+    return patch_rows(staging, changes.where(~F.col("_inserts") & (F.size("_set") > 0)), mapped).unionByName(
+        insert_rows(inserts, as_of))
+
+
 def target_by_ext_id(accounts: DataFrame) -> DataFrame:
     """Target accounts per lower-cased ExtID: count and the activation of a single one."""
     return (
@@ -236,41 +265,54 @@ def backfill_activation(target_n: Column, target_act: Column) -> tuple[Column, C
     return act, source
 
 
-def backfill_staging(requests: DataFrame, persons: DataFrame, staging: DataFrame, accounts: DataFrame,
-                     spec: M.MappingSpec = M.MappingSpec()) -> DataFrame:
-    """The rows an update inserts for accounts staging lacks: one per account,
-    with the target's activation (or the not-yet-active date), no expiry, and
-    the update-mapped columns of the latest request's person."""
-    f = _update_frame(requests, persons, staging, spec).where(F.col("decision") == "Backfill")
-    latest = f.groupBy("_key").agg(F.max_by(F.struct("account_ref", "_person"), "seq").alias("_last"))
-    t = target_by_ext_id(accounts)
-    joined = latest.join(t, "_key", "left")
-    act, source = backfill_activation(F.coalesce("_target_n", F.lit(0)), F.col("_target_act"))
-    desired = desired_update_text(F.col("_last._person"), spec)
-    return joined.select(
-        F.col("_last.account_ref").alias("ExtID"),
-        act.alias("dtActivation"),
-        D.null_ts().alias("dtExpiration"),
-        source.alias("source"),
-        *[v.alias(f"_u_{k}") for k, v in desired.items()],
-    )
+def backfill_rows(compared: DataFrame, spec: M.MappingSpec = M.MappingSpec()) -> DataFrame:
+    """The rows that updates (from ``compare_updates``) need for accounts staging lacks.
+
+    One per account, with the target's activation (or the not-yet-active date),
+    no expiry, and the update-mapped columns of the latest request's person.
+    """
+    missing = compared.where(F.col("invalid").isNull() & F.col("_person").isNotNull() & (F.col("staging_matches") == 0))
+    latest = missing.groupBy("_key").agg(
+        F.max_by(F.struct("account_ref", "_person", "_target_n", "_target_act"), "seq").alias("_last"))
+    act, source = backfill_activation(F.coalesce("_last._target_n", F.lit(0)), F.col("_last._target_act"))
+    own = {"ExtID": F.col("_last.account_ref"), "dtActivation": act, "dtExpiration": D.null_ts()}
+    return latest.select(
+        *[value.alias(name) for name, value in own.items()], source.alias("source"),
+        *[F.col("_last._person")[n].alias(n) for n in M.update_columns(spec) if n not in own])
 
 
-def plan_create(persons: DataFrame, accounts: DataFrame, staging: DataFrame) -> DataFrame:
+def plan_create(persons: DataFrame, accounts: DataFrame, staging: DataFrame,
+                spec: M.MappingSpec = M.MappingSpec()) -> DataFrame:
     """Create for every person: look in the target, then in staging.
 
     Two or more target matches: MultipleFound (an error). One match and a
     staging row under its reference: Correlate. No match and a staging row
-    under the employee id: Create-Update. Otherwise Create.
+    under the employee id: Create-Update. Otherwise Create. ``_values`` holds
+    what the last two write; ``with_write_errors`` checks it.
     """
-    m = C.person_account_matches(persons, accounts).withColumnRenamed("staging_key", "account_ref")
+    values = {n: c for n, c in M.create_columns(spec).items() if n != "ExtID"}
+    mapped = M.mapped_persons(persons, _values=values)
+    m = C.match_accounts(mapped, accounts).select("ExternalId", "match_count", C.create_reference().alias("account_ref"), "_values")
     r = lookup_staging(m, staging)
     n = F.col("match_count")
     found = F.col("staging_matches") >= 1
     decision = (F.when(n >= 2, "MultipleFound").when((n == 1) & found, "Correlate")
                 .when((n == 0) & found, "Create-Update").otherwise("Create"))
-    return r.select("ExternalId", "account_ref", "match_count", decision.alias("decision"),
-                    (decision == "MultipleFound").alias("is_error"))
+    return r.select("ExternalId", "account_ref", "match_count", decision.alias("decision"), "_values")
+
+
+def with_write_errors(plan: DataFrame) -> DataFrame:
+    """Add violations and is_error to ``plan_create`` rows.
+
+    A row to write that breaks a staging rule is an error like an ambiguous
+    person; the rule for keys is checked over all rows written together.
+    """
+    writes = F.col("decision").isin("Create", "Create-Update")
+    checked = M.conform(plan.where(writes).select(
+        "*", "_values.*", F.col("account_ref").alias("ExtID"))).select(*plan.columns, "violations")
+    others = plan.where(~writes).withColumn("violations", _empty())
+    return checked.unionByName(others).withColumn(
+        "is_error", (F.col("decision") == "MultipleFound") | (F.size("violations") > 0))
 
 
 def audit_entries(plan: DataFrame, op: Column | str) -> DataFrame:

@@ -3,7 +3,8 @@ and the staging table's rules that a desired account must satisfy."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +20,32 @@ DEFAULT_OWNER_TAG = "IAM-SYNC"
 
 @dataclass(frozen=True)
 class MappingSpec:
-    """Settings of the shipped mapping that vary by installation."""
+    """An installation's field mapping.
+
+    ``create`` and ``update`` change the shipped mapping for one action: each
+    names a staging column with a SQL expression over the person record, or with
+    None when the action must leave the column alone. Whatever compares, checks
+    or writes mapped values takes them from here, so a customised value stays
+    as it is until a mapping for updates says otherwise.
+    """
 
     owner_tag: str = DEFAULT_OWNER_TAG
+    create: Mapping[str, str | None] = field(default_factory=dict)
+    update: Mapping[str, str | None] = field(default_factory=dict)
 
 
-def _phone() -> Column:
-    return F.col("Contact.Business.Phone.Fixed")
+def _changed(shipped: dict[str, Column], changes: Mapping[str, str | None]) -> dict[str, Column]:
+    unknown = set(changes) - set(schemas.MAPPABLE_NAMES)
+    if unknown:
+        raise ValueError(f"no staging columns to map: {sorted(unknown)}")
+    merged = shipped | {
+        name: F.expr(value).cast(schemas.STAGING_BY_NAME[name].dtype) for name, value in changes.items() if value is not None}
+    return {name: value for name, value in merged.items() if changes.get(name, "") is not None}
 
 
 def create_columns(spec: MappingSpec = MappingSpec()) -> dict[str, Column]:
     """Create-mapped staging columns, typed, from a person row."""
-    return {
+    return _changed({
         "Action": F.lit(3).cast("int"),
         "AntipassbackEnabled": F.lit(False),
         "AuditOpenings": F.lit(True),
@@ -43,32 +58,42 @@ def create_columns(spec: MappingSpec = MappingSpec()) -> dict[str, Column]:
         "FirstName": F.col("Name.NickName"),
         "LastName": compose_surname("Name"),
         "MobileAppType": F.lit(2).cast("int"),
-        "PhoneNumber": _phone(),
+        "PhoneNumber": F.col("Contact.Business.Phone.Fixed"),
         "Title": F.col("ExternalId"),
         "dtActivation": D.ts_ntz(D.NOT_YET_ACTIVE),
         "dtExpiration": D.null_ts(),
         "office": F.lit(False),
-    }
-
-
-# Columns an update compares and writes, as text (booleans '1'/'0').
-UPDATE_COLUMNS: tuple[str, ...] = (
-    "Action", "AntipassbackEnabled", "Dummy1", "Dummy2", "FirstName", "LastName", "PhoneNumber", "Title",
-)
+    }, spec.create)
 
 
 def update_columns(spec: MappingSpec = MappingSpec()) -> dict[str, Column]:
-    """Update-mapped staging columns as text, from a person row."""
-    return {
-        "Action": F.lit("3"),
-        "AntipassbackEnabled": F.lit("0"),
+    """Staging columns that an update compares and writes, typed, from a person row."""
+    return _changed({
+        "Action": F.lit(3).cast("int"),
+        "AntipassbackEnabled": F.lit(False),
         "Dummy1": F.lit(spec.owner_tag),
         "Dummy2": F.col("ExternalId"),
         "FirstName": F.col("Name.NickName"),
         "LastName": compose_surname("Name"),
-        "PhoneNumber": _phone(),
+        "PhoneNumber": F.col("Contact.Business.Phone.Fixed"),
         "Title": F.col("ExternalId"),
-    }
+    }, spec.update)
+
+
+def mapped_persons(persons: DataFrame, **mappings: dict[str, Column]) -> DataFrame:
+    """One row per ExternalId with a struct of mapped values for each of ``mappings``.
+
+    Repeated records are identical, so their mapped values are too.
+    """
+    return persons.select("ExternalId", *[
+        F.struct(*[value.alias(name) for name, value in columns.items()]).alias(struct)
+        for struct, columns in mappings.items()]).distinct()
+
+
+def too_long(name: str, value: Column) -> Column:
+    """Whether a text exceeds the length of the staging column ``name``."""
+    limit = schemas.STAGING_BY_NAME[name].max_length
+    return F.lit(False) if limit is None else F.coalesce(F.length(value) > limit, F.lit(False))
 
 
 def compose_surnames(persons: DataFrame) -> DataFrame:
@@ -84,8 +109,7 @@ def map_create_accounts(persons: DataFrame, spec: MappingSpec = MappingSpec(),
     UDF); the person's own columns are all available to it.
     """
     cols = {**create_columns(spec), **(overrides or {})}
-    people = distinct_persons(persons) if overrides else distinct_persons(persons, ("Name", "Contact"))
-    return people.select("ExternalId", *[c.alias(n) for n, c in cols.items()])
+    return persons.select("ExternalId", *[c.alias(n) for n, c in cols.items()]).distinct()
 
 
 def select_fields(df: DataFrame, names: list[str]) -> DataFrame:

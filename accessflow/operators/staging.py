@@ -48,9 +48,11 @@ def lookup_staging(requests: DataFrame, staging: DataFrame, ref: str = "account_
 
     ``staging_matches`` is 0, 1 or more; ``_row`` holds the row when it is 1.
     Rows are joined only to requests whose key has exactly one row, so the join
-    never multiplies requests.
+    never multiplies requests. Requests without a reference get keys of their
+    own that match nothing, so that they don't meet in one task.
     """
-    keyed = requests.withColumn("_key", match_key(ref)).join(staging_key_counts(staging), "_key", "left") \
+    alone = F.concat(F.lit("\0"), F.xxhash64(*requests.columns).cast("string"))
+    keyed = requests.withColumn("_key", F.coalesce(match_key(ref), alone)).join(staging_key_counts(staging), "_key", "left") \
         .withColumn("staging_matches", F.coalesce("staging_matches", F.lit(0)).cast("long"))
     rows = staging.select(match_key("ExtID").alias("_rkey"), staging_row().alias("_row")).where(F.col("_rkey").isNotNull())
     cond = (keyed["_key"] == rows["_rkey"]) & (keyed["staging_matches"] == 1)

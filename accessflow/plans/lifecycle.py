@@ -29,7 +29,7 @@ from accessflow.operators import mapping as M
 from accessflow.operators import permissions as P
 from accessflow.operators.requests import op_name
 from accessflow.operators.staging import insert_rows, patch_rows, request_staging_lookup as _lookup
-from accessflow.plans.replay import enrich, fold_requests, replay
+from accessflow.plans.replay import enrich, fold_requests
 from accessflow.session import new_run_dir
 from accessflow.sources.tables import Tables
 
@@ -86,15 +86,23 @@ def delete_job(spark: SparkSession, root: str) -> JobResult:
     return _run(spark, "delete", L.plan_delete(t.requests, t.staging), "delete", t.requests, t.staging, L.deletion_patches)
 
 
-def update_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -> JobResult:
-    """Updates of one account are compared with what the one before left, so
-    they are applied in order (``plans.replay``)."""
+def apply_planned_updates(spark: SparkSession, compared: DataFrame, staging: DataFrame, as_of: str, run_dir: str,
+                          spec: M.MappingSpec = M.MappingSpec()) -> tuple[DataFrame, DataFrame]:
+    """Write ``compare_updates`` rows and the staging they leave; return both as read back."""
+    compared.write.parquet(f"{run_dir}/compared")
+    compared = spark.read.parquet(f"{run_dir}/compared")
+    L.apply_updates(compared, staging, as_of, spec).write.parquet(f"{run_dir}/staging")
+    return compared, spark.read.schema(schemas.STAGING).parquet(f"{run_dir}/staging")
+
+
+def update_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF,
+               spec: M.MappingSpec = M.MappingSpec()) -> JobResult:
     t = Tables(spark, root)
-    accounts = C.target_accounts(t.users, t.users_ext)
-    run_dir, written, _ = _planned(spark, "update", L.plan_update(t.requests, t.persons, t.staging), "update", t.requests)
-    applied = replay(spark, t.requests.where(op_name() == "update"), t.persons, accounts, t.staging, f"{run_dir}/apply",
-                     as_of, write_audit=False, ops=("update",))
-    return JobResult(written, spark.read.parquet(f"{run_dir}/audit"), applied.staging, run_dir)
+    requests = L.with_person(L.requests_of(t.requests, "update"), t.persons, spec)
+    compared = L.compare_updates(requests, t.staging, C.target_accounts(t.users, t.users_ext), spec)
+    compared, staging = apply_planned_updates(spark, compared, t.staging, as_of, new_run_dir(spark, "updates"), spec)
+    run_dir, written, _ = _planned(spark, "update", L.update_plan(compared), "update", t.requests)
+    return JobResult(written, spark.read.parquet(f"{run_dir}/audit"), staging, run_dir)
 
 
 def permission_job(spark: SparkSession, root: str, op: str, kind: str) -> JobResult:
@@ -138,7 +146,7 @@ def revoke_zone_permissions(spark: SparkSession, root: str) -> DataFrame:
 
 def attribute_changes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return L.attribute_changes(t.requests, t.persons, t.staging)
+    return L.attribute_changes(t.requests, t.persons, t.staging, C.target_accounts(t.users, t.users_ext))
 
 
 def has_permission(spark: SparkSession, root: str) -> DataFrame:
@@ -158,21 +166,16 @@ def backfill_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF) -
     The plan lists dry-run requests' accounts too; only live requests write.
     """
     t = Tables(spark, root)
-    accounts = C.target_accounts(t.users, t.users_ext)
-    rows = L.backfill_staging(t.requests, t.persons, t.staging, accounts)
+    requests = L.with_person(L.requests_of(t.requests, "update"), t.persons)
     run_dir = new_run_dir(spark, "backfill")
-    rows.write.parquet(f"{run_dir}/rows")
-    rows = spark.read.parquet(f"{run_dir}/rows")
-    live = L.backfill_staging(t.requests.where(~F.col("dry_run")), t.persons, t.staging, accounts)
-    values = live.select(
-        "ExtID", "dtActivation", "dtExpiration",
-        *[F.col(f"_u_{c}").alias(c) for c in M.UPDATE_COLUMNS],
-    ).withColumn("Action", F.col("Action").cast("int")).withColumn("AntipassbackEnabled", F.col("AntipassbackEnabled") == "1")
-    checked = M.conform(values)
+    L.compare_updates(requests, t.staging, C.target_accounts(t.users, t.users_ext)).where(
+        F.col("staging_matches") == 0).write.parquet(f"{run_dir}/compared")
+    compared = spark.read.parquet(f"{run_dir}/compared")
+    checked = M.conform(L.backfill_rows(compared.where(~F.col("dry_run"))).drop("source"))
     inserts = insert_rows(checked.where(F.col("valid")).drop("valid", "violations"), as_of)
     checked.where(~F.col("valid")).write.parquet(f"{run_dir}/quarantine")
     t.staging.select(*schemas.STAGING_NAMES).unionByName(inserts).write.parquet(f"{run_dir}/staging")
-    plan = rows.select("ExtID", "dtActivation", "dtExpiration", "source")
+    plan = L.backfill_rows(compared).select("ExtID", "dtActivation", "dtExpiration", "source")
     return JobResult(plan, spark.createDataFrame([], "request_id long, message string, is_error boolean"),
                      spark.read.schema(schemas.STAGING).parquet(f"{run_dir}/staging"), run_dir)
 
@@ -185,29 +188,26 @@ def provision_job(spark: SparkSession, root: str, as_of: str = D.DEFAULT_AS_OF,
                   spec: M.MappingSpec = M.MappingSpec()) -> JobResult:
     """Create for every person: insert new rows, overwrite create-mapped columns
     of rows staged under the employee id, and leave correlated accounts alone.
-    Rows breaking the staging rules are set aside with their violations."""
+    Rows breaking the staging rules are errors, set aside with their violations."""
     t = Tables(spark, root)
-    accounts = C.target_accounts(t.users, t.users_ext)
     run_dir = new_run_dir(spark, "provision")
-    L.plan_create(t.persons, accounts, t.staging).write.parquet(f"{run_dir}/plan")
-    plan = spark.read.parquet(f"{run_dir}/plan")
-    message = F.format_string("create %s: %s", F.to_json(F.struct(F.col("account_ref").alias("ref"))), F.col("decision"))
-    plan.select("ExternalId", message.alias("message"), "is_error").write.parquet(f"{run_dir}/audit")
-
-    mapped = M.map_create_accounts(t.persons, spec).drop("ExtID")
-    writes = (plan.where(F.col("decision").isin("Create", "Create-Update"))
-              .select("ExternalId", "account_ref", "decision").join(mapped, "ExternalId")
-              .withColumn("ExtID", F.col("account_ref")))
-    checked = M.conform(writes)
-    checked.where(~F.col("valid")).write.parquet(f"{run_dir}/quarantine")
-    good = checked.where(F.col("valid"))
-    create_cols = [c for c in M.create_columns(spec) if c != "ExtID"]
-    inserts = insert_rows(good.where(F.col("decision") == "Create").select("ExtID", *create_cols), as_of)
-    patches = good.where(F.col("decision") == "Create-Update").select(
-        match_key("ExtID").alias("_key"), F.array(*[F.lit(c) for c in create_cols]).alias("_set"), *create_cols)
-    nxt = patch_rows(t.staging, patches, create_cols).unionByName(inserts)
-    nxt.write.parquet(f"{run_dir}/staging")
-    return JobResult(plan, spark.read.parquet(f"{run_dir}/audit"),
+    L.plan_create(t.persons, C.target_accounts(t.users, t.users_ext), t.staging, spec).write.parquet(f"{run_dir}/decided")
+    L.with_write_errors(spark.read.parquet(f"{run_dir}/decided")).write.parquet(f"{run_dir}/plan")
+    planned = spark.read.parquet(f"{run_dir}/plan")
+    message = F.format_string("create %s: %s%s", F.to_json(F.struct(F.col("account_ref").alias("ref"))), F.col("decision"),
+                              F.when(F.size("violations") > 0, F.concat(F.lit("; not written: "), F.array_join("violations", ", ")))
+                              .otherwise(""))
+    planned.select("ExternalId", message.alias("message"), "is_error").write.parquet(f"{run_dir}/audit")
+    planned.where(F.size("violations") > 0).write.parquet(f"{run_dir}/quarantine")
+
+    columns = planned.schema["_values"].dataType.names
+    rows = planned.where(~F.col("is_error")).select("decision", F.col("account_ref").alias("ExtID"), "_values.*")
+    inserts = insert_rows(rows.where(F.col("decision") == "Create").drop("decision"), as_of)
+    patches = rows.where(F.col("decision") == "Create-Update").select(
+        match_key("ExtID").alias("_key"), F.array(*map(F.lit, columns)).alias("_set"), *columns)
+    patch_rows(t.staging, patches, columns).unionByName(inserts).write.parquet(f"{run_dir}/staging")
+    return JobResult(planned.select("ExternalId", "account_ref", "match_count", "decision", "is_error"),
+                     spark.read.parquet(f"{run_dir}/audit"),
                      spark.read.schema(schemas.STAGING).parquet(f"{run_dir}/staging"), run_dir)
 
 

@@ -150,6 +150,9 @@ STAGING = T.StructType([T.StructField(c.name, c.dtype, True) for c in STAGING_CO
 # consumer's feedback on an existing row.
 FEEDBACK_COLUMNS: tuple[str, ...] = ("ProcessedDateTime", "ErrorCode", "ErrorMessage")
 
+# Columns a field mapping may set; the key and the bookkeeping are the jobs' own.
+MAPPABLE_NAMES: tuple[str, ...] = tuple(n for n in STAGING_NAMES if n not in ("ExtID", "pending", *FEEDBACK_COLUMNS))
+
 TABLES: dict[str, T.StructType] = {
     "persons": PERSONS,
     "users": USERS,

@@ -65,3 +65,16 @@ def persons_df(spark, rows: list[tuple]):
 def user(id_user: int, dummy2: str | None, last: str | None = "Example", act: str | None = "2020-01-01 00:00:00",
          exp: str | None = "2000-01-01 00:00:00") -> tuple:
     return (id_user, f"T Ann {last}", "T", "Ann", last, dummy2, ts(act), ts(exp), 1)
+
+
+def no_target(spark):
+    """Target accounts among which nobody of the tests is."""
+    return accounts_df(spark, [(user(1, "nobody"), "X1")])
+
+
+def accounts_df(spark, rows: list[tuple]):
+    """Target accounts from pairs of a ``user`` and its external id."""
+    from accessflow.operators.correlate import target_accounts
+
+    return target_accounts(spark.createDataFrame([u for u, _ in rows], schemas.USERS),
+                           spark.createDataFrame([(u[0], ext) for u, ext in rows], schemas.USERS_EXT))

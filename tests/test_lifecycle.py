@@ -2,11 +2,10 @@
 
 import datetime as dt
 
-from accessflow.operators import correlate as C
 from accessflow.operators import lifecycle as L
 from accessflow.operators import permissions as P
 from accessflow.operators import requests as Rq
-from builders import person, persons_df, request, requests_df, staging_df, staging_row, ts, user
+from builders import accounts_df, no_target, person, persons_df, request, requests_df, staging_df, staging_row, ts, user
 
 AS_OF = "2024-01-15 12:00:00"
 
@@ -86,13 +85,13 @@ def test_update_compares_text_ignoring_case_and_null_tokens(spark):
                                request("update", "A3", person_id="P3", request_id=3),
                                request("update", "A4", person_id="P1", request_id=4),
                                request("update", "A1", person_id="P9", request_id=5)])
-    got = _by_id(L.plan_update(reqs, persons, staging))
+    got = _by_id(L.plan_update(reqs, persons, staging, no_target(spark)))
     assert got[1]["decision"] == "Skip"
     assert got[2]["decision"] == "Skip"
     assert got[3]["decision"] == "Update" and got[3]["changed_columns"] == ["FirstName"]
     assert got[4]["decision"] == "Backfill" and not got[4]["is_error"]
     assert (got[5]["decision"], got[5]["reason"]) == ("Error", "PersonNotFound")
-    changes = L.attribute_changes(reqs, persons, staging).collect()
+    changes = L.attribute_changes(reqs, persons, staging, no_target(spark)).collect()
     assert [(c["column_name"], c["previous"], c["desired"]) for c in changes] == [("FirstName", "Jan", None)]
 
 
@@ -131,16 +130,16 @@ def test_zone_grant_is_idempotent(spark):
 
 
 def test_create_decisions(spark):
-    persons = persons_df(spark, [person("E1"), person("E2"), person("E3"), person("E4")])
-    users = spark.createDataFrame([user(1, "e1"), user(2, "E3"), user(3, "E3"), user(4, "E4")],
-                                  "id_user long, name string, Title string, FirstName string, LastName string, "
-                                  "Dummy2 string, dtActivation timestamp_ntz, dtExpiration timestamp_ntz, MobileAppType int")
-    users_ext = spark.createDataFrame([(1, "X1"), (2, "X2"), (3, "X3"), (4, "X4")], "id_user long, ExtID string")
+    persons = persons_df(spark, [person("E1"), person("E2"), person("E3"), person("E4"), person("E5", nick="x" * 41),
+                                 person("E6-LONGER-ID"), person("E7"), person("e7")])
+    accounts = accounts_df(spark, [(user(1, "e1"), "X1"), (user(2, "E3"), "X2"), (user(3, "E3"), "X3"), (user(4, "E4"), "X4")])
     staging = staging_df(spark, [staging_row("x1"), staging_row("E2")])
     got = {r["ExternalId"]: (r["account_ref"], r["decision"], r["is_error"])
-           for r in L.plan_create(persons, C.target_accounts(users, users_ext), staging).collect()}
+           for r in L.with_write_errors(L.plan_create(persons, accounts, staging)).collect()}
     assert got == {"E1": ("X1", "Correlate", False), "E2": ("E2", "Create-Update", False),
-                   "E3": (None, "MultipleFound", True), "E4": ("X4", "Create", False)}
+                   "E3": (None, "MultipleFound", True), "E4": ("X4", "Create", False),
+                   "E5": ("E5", "Create", True), "E6-LONGER-ID": ("E6-LONGER-ID", "Create", True),
+                   "E7": ("E7", "Create", True), "e7": ("e7", "Create", True)}
 
 
 def test_request_success_from_audit_entries(spark):
@@ -154,22 +153,50 @@ def test_request_success_from_audit_entries(spark):
 
 def test_backfill_takes_target_activation_and_no_expiry(spark):
     persons = persons_df(spark, [person("P1"), person("P2"), person("P3")])
-    users = spark.createDataFrame(
-        [user(1, "x", act="2020-01-01 00:00:00", exp="2021-01-01 00:00:00"), user(2, "y", act=None),
-         user(3, "z"), user(4, "z2")],
-        "id_user long, name string, Title string, FirstName string, LastName string, Dummy2 string, "
-        "dtActivation timestamp_ntz, dtExpiration timestamp_ntz, MobileAppType int")
-    users_ext = spark.createDataFrame([(1, "T1"), (2, "T2"), (3, "T3"), (4, "t3")], "id_user long, ExtID string")
+    accounts = accounts_df(spark, [
+        (user(1, "x", act="2020-01-01 00:00:00", exp="2021-01-01 00:00:00"), "T1"), (user(2, "y", act=None), "T2"),
+        (user(3, "z"), "T3"), (user(4, "z2"), "t3")])
     staging = staging_df(spark, [staging_row("OTHER")])
     reqs = requests_df(spark, [request("update", "t1", person_id="P1", seq=1, request_id=1),
                                request("update", "T1", person_id="P2", seq=2, request_id=2),
                                request("update", "T2", person_id="P2", seq=3, request_id=3),
                                request("update", "T3", person_id="P3", seq=4, request_id=4),
                                request("update", "NEW", person_id="P3", seq=5, request_id=5)])
-    rows = {r["ExtID"]: r for r in L.backfill_staging(reqs, persons, staging, C.target_accounts(users, users_ext)).collect()}
+    compared = L.compare_updates(L.with_person(L.requests_of(reqs, "update"), persons), staging, accounts)
+    rows = {r["ExtID"]: r for r in L.backfill_rows(compared).collect()}
     assert set(rows) == {"T1", "T2", "T3", "NEW"}
     assert (rows["T1"]["dtActivation"], rows["T1"]["dtExpiration"], rows["T1"]["source"]) == (
         dt.datetime(2020, 1, 1), None, "target")
     assert (rows["T2"]["dtActivation"], rows["T2"]["source"]) == (dt.datetime(2099, 12, 1), "default")
     assert (rows["T3"]["dtActivation"], rows["T3"]["source"]) == (None, "MultipleFound")
     assert (rows["NEW"]["dtActivation"], rows["NEW"]["source"]) == (dt.datetime(2099, 12, 1), "default")
+
+
+def test_update_errors_in_order(spark):
+    persons = persons_df(spark, [person("P1", family="Dam"), person("P2", nick="x" * 41), person("P3-LONGER-ID")])
+    staging = staging_df(spark, [staging_row("A1"), staging_row("A2", FirstName="X" * 41), staging_row("B"), staging_row("b")])
+    accounts = accounts_df(spark, [(user(1, "x"), "T1"), (user(2, "y"), "t1"), (user(3, "z"), "T3")])
+    cases = [("A1", "P9", "PersonNotFound"), ("B", "P2", "MultipleFound"), ("T1", "P2", "MultipleFound"), ("T3", "P2", "ValueTooLong"),
+             ("T3", "P1", None), ("A1", "P2", "ValueTooLong"), ("A1", "P3-LONGER-ID", "ValueTooLong"), ("A1", "P1", None),
+             ("N" * 33, "P1", "ValueTooLong"), ("N" * 32, "P1", None), ("A2", "P2", None)]
+    reqs = requests_df(spark, [request("update", ref, person_id=pid, request_id=i) for i, (ref, pid, _) in enumerate(cases)])
+    got = _by_id(L.plan_update(reqs, persons, staging, accounts))
+    assert [(got[i]["reason"], got[i]["is_error"]) for i in range(len(cases))] == [(r, r is not None) for _, _, r in cases]
+    assert all(got[i]["changed_columns"] == [] for i, (_, _, r) in enumerate(cases) if r)
+
+
+def test_updates_of_one_account_leave_what_the_replay_leaves(spark, data_root, scratch):
+    from accessflow.operators.correlate import target_accounts
+    from accessflow.plans.replay import replay
+    from accessflow.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/odd")
+    accounts = target_accounts(t.users, t.users_ext)
+    # Few accounts and mixed people, so that updates of one account follow one another with other values.
+    reqs = t.requests.where("lower(op) = 'update'").selectExpr(
+        "*", "concat('E', hash(account_ref) % 40) ref").drop("account_ref").withColumnRenamed("ref", "account_ref").unionByName(t.requests)
+    reqs = reqs.where("lower(op) = 'update'").dropDuplicates(["request_id"])
+    compared = L.compare_updates(L.with_person(L.requests_of(reqs, "update"), t.persons), t.staging, accounts)
+    left = L.apply_updates(compared, t.staging, AS_OF)
+    replayed = replay(spark, reqs, t.persons, accounts, t.staging, scratch, AS_OF).staging
+    assert sorted(map(str, left.collect())) == sorted(map(str, replayed.collect()))

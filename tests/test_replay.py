@@ -14,18 +14,12 @@ from accessflow.plans import lifecycle as PL
 from accessflow.plans.replay import OUTCOME_COLUMNS, replay
 from accessflow.sources.tables import Tables
 from accessflow.streaming.provisioning import current_staging, run_request_stream, stream_outcomes
-from builders import person, persons_df, request, requests_df, staging_df, staging_row, ts, user
+from builders import no_target, person, persons_df, request, requests_df, staging_df, staging_row, ts, user
 
 USERS_SCHEMA = ("id_user long, name string, Title string, FirstName string, LastName string, Dummy2 string, "
                 "dtActivation timestamp_ntz, dtExpiration timestamp_ntz, MobileAppType int")
 
 
-def _no_target(spark):
-    users = spark.createDataFrame([user(1, "nobody")], USERS_SCHEMA)
-    users_ext = spark.createDataFrame([(1, "X1")], "id_user long, ExtID string")
-    return C.target_accounts(users, users_ext)
-
-
 def test_requests_of_one_account_apply_in_seq_order(spark, scratch):
     staging = staging_df(spark, [staging_row("A1", ExtAccessLevelIDList="G5", dtActivation=ts("2024-03-01 00:00:00"))])
     reqs = requests_df(spark, [
@@ -56,7 +50,7 @@ def test_update_after_delete_revives_row_and_keeps_lists(spark, scratch):
                                              PhoneNumber="+00 00 000 0000")])
     reqs = requests_df(spark, [request("delete", "E1", person_id="E1", seq=1, request_id=1),
                                request("update", "E1", person_id="E1", seq=2, request_id=2)])
-    res = replay(spark, reqs, persons, _no_target(spark), staging, scratch)
+    res = replay(spark, reqs, persons, no_target(spark), staging, scratch)
     got = {r["request_id"]: (r["decision"], r["is_error"]) for r in res.outcomes.collect()}
     assert got == {1: ("Delete", False), 2: ("Update", False)}
     row = res.staging.collect()[0]
@@ -69,7 +63,7 @@ def test_create_then_enable_inserts_then_opens(spark, scratch):
     reqs = requests_df(spark, [request("create", None, person_id="E7", seq=1, request_id=1),
                                request("create", None, person_id="E7", seq=2, request_id=2),
                                request("enable", "e7", person_id="E7", seq=3, request_id=3, when="2024-05-05 08:00:00")])
-    res = replay(spark, reqs, persons, _no_target(spark), staging, scratch)
+    res = replay(spark, reqs, persons, no_target(spark), staging, scratch)
     got = {r["request_id"]: (r["account_ref"], r["decision"]) for r in res.outcomes.collect()}
     assert got == {1: ("E7", "Create"), 2: ("E7", "Create-Update"), 3: ("e7", "Enable")}
     rows = {r["ExtID"]: r for r in res.staging.collect()}
@@ -93,7 +87,7 @@ def test_replay_agrees_with_each_planner_when_accounts_see_one_request(spark, da
     res = replay(spark, reqs, t.persons, accounts, t.staging, scratch, as_of=D.DEFAULT_AS_OF)
     folded = {r["request_id"]: (r["decision"], r["reason"], r["is_error"]) for r in res.outcomes.collect()}
     planned = {}
-    plans = [L.plan_update(reqs, t.persons, t.staging), L.plan_enable(reqs, t.staging), L.plan_disable(reqs, t.staging),
+    plans = [L.plan_update(reqs, t.persons, t.staging, accounts), L.plan_enable(reqs, t.staging), L.plan_disable(reqs, t.staging),
              L.plan_delete(reqs, t.staging)]
     for kind in ("group", "zone"):
         plans += [P.plan_grant(reqs, t.staging, kind), P.plan_revoke(reqs, t.staging, kind)]
@@ -139,13 +133,13 @@ def test_preview_plans_each_dry_run_as_its_job(spark, data_root):
            for r in PL.preview(t.requests, t.persons, accounts, t.staging).collect()}
     dry = t.requests.where("dry_run")
     expected = {}
-    plans = [("update", L.plan_update(dry, t.persons, t.staging)), ("enable", L.plan_enable(dry, t.staging)),
+    plans = [("update", L.plan_update(dry, t.persons, t.staging, accounts)), ("enable", L.plan_enable(dry, t.staging)),
              ("disable", L.plan_disable(dry, t.staging)), ("delete", L.plan_delete(dry, t.staging))]
     for kind in ("group", "zone"):
         plans += [("grant", P.plan_grant(dry, t.staging, kind)), ("revoke", P.plan_revoke(dry, t.staging, kind))]
     for op, p in plans:
         expected.update({r["request_id"]: (op, r["decision"], r["is_error"]) for r in p.collect()})
-    creates = {r["ExternalId"]: r for r in L.plan_create(t.persons, accounts, t.staging).collect()}
+    creates = {r["ExternalId"]: r for r in L.with_write_errors(L.plan_create(t.persons, accounts, t.staging)).collect()}
     for r in dry.distinct().where("lower(op) = 'create'").collect():
         c = creates.get(r["person_id"])
         expected[r["request_id"]] = ("create", c["decision"], c["is_error"]) if c else ("create", "Error", True)
