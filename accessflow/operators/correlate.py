@@ -64,13 +64,13 @@ def project_prefixed(source: Column, prefix: str, fields) -> list[Column]:
     return out
 
 
-def account_groups(accounts: DataFrame) -> DataFrame:
-    """Accounts per correlation key: how many, and the account when it is one.
+def account_groups(accounts: DataFrame, fields: tuple[str, ...] = ACCOUNT_FIELDS) -> DataFrame:
+    """Accounts per correlation key: how many, and ``fields`` of the account when it is one.
 
     The single account is picked by ``min`` of its fields, which for a group of
     one is that account; groups of two or more keep only their count.
     """
-    acct = F.struct("id_user", *ACCOUNT_FIELDS)
+    acct = F.struct("id_user", *fields)
     return (
         accounts.select(match_key(ACCOUNT_KEY_FIELD).alias("_key"), acct.alias("_account"))
         .where(F.col("_key").isNotNull())
@@ -88,10 +88,10 @@ def person_matches(persons: DataFrame, accounts: DataFrame, columns: tuple[str,
     return match_accounts(distinct_persons(persons, columns), accounts)
 
 
-def match_accounts(people: DataFrame, accounts: DataFrame) -> DataFrame:
+def match_accounts(people: DataFrame, accounts: DataFrame, fields: tuple[str, ...] = ACCOUNT_FIELDS) -> DataFrame:
     """``person_matches`` of people who are distinct already."""
     return (
-        people.withColumn("_key", match_key(PERSON_KEY_FIELD)).join(account_groups(accounts), "_key", "left")
+        people.withColumn("_key", match_key(PERSON_KEY_FIELD)).join(account_groups(accounts, fields), "_key", "left")
         .withColumn("match_count", F.coalesce("match_count", F.lit(0)).cast("long"))
         .withColumn("_account", F.when(F.col("match_count") == 1, F.col("_account")))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessflow.operators import correlate as C
+from accessflow.operators.correlation_settings import compare_settings
 from accessflow.operators.ordering import with_position
 from accessflow.sources.tables import Tables
 
@@ -167,3 +168,9 @@ def run_correlation_report(
     persons.unpersist()
     accounts.unpersist()
     return spark.read.parquet(rows_dir)
+
+
+def correlation_settings_trial(spark: SparkSession, root: str) -> DataFrame:
+    """The usual correlation settings side by side, for the choice of one before go-live."""
+    t = Tables(spark, root)
+    return compare_settings(t.persons, C.target_accounts(t.users, t.users_ext), t.staging)
