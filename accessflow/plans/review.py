@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessflow.operators import access as A
 from accessflow.operators import correlate as C
 from accessflow.operators import mapping as M
 from accessflow.operators import requests as Rq
@@ -119,3 +120,24 @@ def lifecycle_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_order_requests(spark: SparkSession, root: str) -> DataFrame:
     return Rq.out_of_order_requests(Tables(spark, root).requests)
+
+
+def evaluation_access_impact(spark: SparkSession, root: str, system: str = "DoorAccess") -> DataFrame:
+    t = Tables(spark, root)
+    return A.evaluation_access_impact(t.evaluation, t.persons, C.target_accounts(t.users, t.users_ext), t.users_groups,
+                                      t.groups_ext, system)
+
+
+def department_access_profile(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.department_access_profile(t.persons, t.users, t.users_groups)
+
+
+def contract_access_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.contract_access_mismatch(t.persons, C.target_accounts(t.users, t.users_ext), t.users_groups, t.users_zones)
+
+
+def verify_target_import(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return A.verify_target_import(t.staging, C.target_accounts(t.users, t.users_ext))
