@@ -159,19 +159,20 @@ def never_enabled_accounts(staging: DataFrame, users_ext: DataFrame) -> DataFram
     )
 
 
-def staging_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """What a delivery must send to turn ``previous`` into ``current``.
+def staging_changes(previous: DataFrame, written: DataFrame) -> DataFrame:
+    """What a delivery must send for the rows ``written`` since ``previous``.
 
     One row per new key (``change`` is insert) or key with other values (update,
     with the names of the columns that differ). The texts '' and 'NULL' count as
-    NULL. The pending flag and the consumer's feedback are not compared; pending
-    is always 1. ``violations`` names the texts too long for the table.
+    NULL. A row that waits for the import again counts as changed, so a delete
+    repeated after processing is sent again; the import's feedback is not
+    compared. ``violations`` names the texts too long for the table.
     """
-    compared = [c for c in schemas.STAGING_COLUMNS if c.name not in ("pending", *schemas.FEEDBACK_COLUMNS)]
+    compared = [c for c in schemas.STAGING_COLUMNS if c.name not in schemas.FEEDBACK_COLUMNS]
     values = [(normalize_nulls(F.col(c.name), "update") if c.max_length else F.col(c.name)).alias(c.name) for c in compared]
     others = [c.name for c in compared if c.name != "ExtID"]
     before = previous.select(*values).distinct().select("ExtID", F.struct(*others).alias("_old"))
-    joined = current.select(*values).distinct().join(before, "ExtID", "left")
+    joined = written.select(*values).distinct().join(before, "ExtID", "left")
     differing = F.array_compact(F.array(*[
         F.when(~F.col(n).eqNullSafe(F.col("_old")[n]), F.lit(n)) for n in sorted(others)]))
     too_long = F.array_compact(F.array(*[
@@ -180,5 +181,5 @@ def staging_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     return joined.select(
         F.when(new, "insert").otherwise("update").alias("change"),
         F.when(new, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
-        F.lit(1).alias("pending"), *[c.name for c in compared], too_long.alias("violations"),
+        F.lit(1).alias("pending"), *[c.name for c in compared if c.name != "pending"], too_long.alias("violations"),
     ).where((F.col("change") == "insert") | (F.size("changed_columns") > 0))

@@ -59,6 +59,11 @@ def write_report(df: DataFrame, path: str) -> str:
     return version
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def latest_report_version(spark: SparkSession, path: str) -> str | None:
     """Folder of the newest complete version of the report at ``path``."""
     jvm = spark.sparkContext._jvm

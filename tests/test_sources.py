@@ -92,4 +92,22 @@ def test_only_new_and_changed_rows_are_delivered(spark):
     after = staging_df(spark, [staging_row("A1", FirstName="Ann", ErrorCode=5), staging_row("A2", LastName="Berg", Action=4),
                                staging_row("A3", Title="x" * 11), staging_row("A4", Title=None, pending=1)])
     found = {r["ExtID"]: (r["change"], r["changed_columns"], r["violations"]) for r in staging_changes(before, after).collect()}
-    assert found == {"A2": ("update", ["Action", "LastName"], []), "A3": ("insert", [], ["Title:length"])}
+    assert found == {"A2": ("update", ["Action", "LastName"], []), "A3": ("insert", [], ["Title:length"]),
+                     "A4": ("update", ["pending"], [])}
+
+
+def test_a_delivery_is_sent_once(spark, scratch):
+    from accessflow.plans.delivery import prepare_delivery, send_delivery
+
+    url = "jdbc:derby:memory:accessflow_delivery;create=true"
+    opts = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    before = staging_df(spark, [staging_row("A1", FirstName="Ann"), staging_row("A2")])
+    written = staging_df(spark, [staging_row("A1", FirstName="Bo", pending=1), staging_row("A3", Title="x" * 11, pending=1)])
+    delivery = prepare_delivery(before, written, scratch, "STAGING", "LOAD", {"ExtID": 'Ext"ID'})
+    assert delivery.merge == spark.read.text(f"{scratch}/merge", wholetext=True).first()[0].rstrip("\n")
+    assert 't."Ext""ID" = s."ExtID"' in delivery.merge
+    assert [r["ExtID"] for r in delivery.quarantine.collect()] == ["A3"]
+    assert send_delivery(delivery, url, opts)
+    assert not send_delivery(delivery, url, opts)
+    sent = scan_sql(spark, url, "LOAD", opts).collect()
+    assert [(r["ExtID"], r["FirstName"], r["changed_columns"]) for r in sent] == [("A1", "Bo", ",FirstName,pending,")]
