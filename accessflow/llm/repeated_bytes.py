@@ -177,7 +177,11 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def documents_without_repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
-    """What is left of every document without its repeated 400-byte strings."""
+    """What is left of every document without its repeated 400-byte strings.
+
+    ``text`` is the remaining text, in which a character that was cut apart is
+    replaced; the digest is over the remaining bytes.
+    """
     return remove_repeated_bytes(read_corpus(spark, root, "documents")).select(
         "doc_id", (F.octet_length("kept") + F.col("n_removed")).cast("long").alias("n_bytes"), "n_removed", "n_spans",
-        F.sha2("kept", 256).alias("kept_sha256"))
+        F.sha2("kept", 256).alias("kept_sha256"), F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

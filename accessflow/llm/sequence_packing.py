@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from accessflow.llm.tables import read_corpus, stored
-from accessflow.llm.token_pieces import token_pieces
+from accessflow.llm.token_pieces import added_tokens, token_pieces
 
 Bins = list[list[int]]
 
@@ -164,5 +164,5 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack ``docs``; the folder of tokenizers defaults to TOKENIZER_DIR."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return pack_pieces(token_pieces(docs, path).drop("ids"))
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
+    return pack_pieces(token_pieces(docs, f"{path}.tiktoken", added=added_tokens(f"{path}.json")).drop("ids"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
@@ -32,15 +33,23 @@ _PLAIN[0x21:0x7F] = True
 _PLAIN[0xC3:0xE0] = True
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Strings that a tokenizer's JSON file gives ids of their own wherever a text has them."""
+    with open(path, encoding="utf-8") as source:
+        return {token["content"]: token["id"] for token in json.load(source)["added_tokens"]}
+
+
 class _Encoder:
-    """A byte-level BPE vocabulary from a file of ranks."""
+    """A byte-level BPE vocabulary from a file of ranks, with added tokens (without spaces)."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, added: tuple[tuple[str, int], ...]):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.encoding = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=dict(added))
+        self.sizes = np.zeros(max([*ranks.values(), *(number for _, number in added)]) + 1, np.int64)
         self.sizes[list(ranks.values())] = [len(token) for token in ranks]
+        for token, number in added:
+            self.sizes[number] = len(token.encode())
 
     def spellings(self, values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all values, and where in them each value's ids begin and how many there are."""
@@ -49,9 +58,9 @@ class _Encoder:
         joined = (padded[starts[:-1]] == 0x20) & _PLAIN[padded[starts[:-1] + 1]]
         # Values that start at a cut keep their ids when they stand behind one another.
         ids = self.encoding.encode_to_numpy(
-            data[np.repeat(joined, np.diff(starts))].tobytes().decode("utf-8"), disallowed_special=())
+            data[np.repeat(joined, np.diff(starts))].tobytes().decode("utf-8"), allowed_special="all")
         ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(np.diff(starts)[joined])) + 1
-        single = [self.encoding.encode_ordinary(v.decode("utf-8")) for v in values.filter(pa.array(~joined)).to_pylist()]
+        single = [self.encoding.encode(v.decode("utf-8"), allowed_special="all") for v in values.filter(pa.array(~joined)).to_pylist()]
         begin, size = np.zeros(len(values), np.int64), np.zeros(len(values), np.int64)
         size[joined] = np.diff(ends, prepend=0)
         begin[joined] = ends - size[joined]
@@ -82,13 +91,13 @@ class _Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(path: str) -> _Encoder:
-    return _Encoder(path)
+def _encoder(path: str, added: tuple[tuple[str, int], ...]) -> _Encoder:
+    return _Encoder(path, added)
 
 
-def _cutter(ranks_path: str, limit: int, with_ids: bool) -> Callable:
+def _cutter(ranks_path: str, added: dict[str, int], limit: int, with_ids: bool) -> Callable:
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks_path)
+        encoder = _encoder(ranks_path, tuple(added.items()))
         for part in arrays.slices(batches, "text", 2 * arrays.SLICE_BYTES):
             ids, starts = encoder.encode(*arrays.text_bytes(part["text"]))
             total = np.diff(starts)
@@ -108,13 +117,15 @@ def _cutter(ranks_path: str, limit: int, with_ids: bool) -> Callable:
     return cut
 
 
-def token_pieces(docs: DataFrame, ranks_path: str, limit: int = 2048, with_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks_path: str, limit: int = 2048, with_ids: bool = False,
+                 added: dict[str, int] | None = None) -> DataFrame:
     """One row per piece of at most ``limit`` tokens; the ids of a text end with a 0.
 
     Only longer texts are cut, so that all pieces but the first are full. A
     NULL or empty text is a piece of one token. ``ids`` holds the piece's ids
     (little-endian, 32 bits each) when asked for, else NULL. ``ranks_path``
-    is a tiktoken file of ranks, at the same path on every machine.
+    is a tiktoken file of ranks, at the same path on every machine. ``added``
+    has the vocabulary's ``added_tokens``; without it their strings are ordinary text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(_cutter(ranks_path, limit, with_ids), PIECES)
+    return texts.mapInArrow(_cutter(ranks_path, added or {}, limit, with_ids), PIECES)
