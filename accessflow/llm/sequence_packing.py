@@ -162,7 +162,11 @@ def packed_documents(spark: SparkSession, root: str, tokenizer_dir: str | None =
     return pack_documents(read_corpus(spark, root, "documents"), tokenizer_dir)
 
 
-def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Tokenize and pack ``docs``; the folder of tokenizers defaults to TOKENIZER_DIR."""
+def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Tokenize and pack ``docs``; the folder of tokenizers defaults to TOKENIZER_DIR.
+
+    ``with_ids`` keeps each piece's token ids, from which the sequences are put together.
+    """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
-    return pack_pieces(token_pieces(docs, f"{path}.tiktoken", added=added_tokens(f"{path}.json")).drop("ids"))
+    pieces = token_pieces(docs, f"{path}.tiktoken", with_ids=with_ids, added=added_tokens(f"{path}.json"))
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"))
