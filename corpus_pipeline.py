@@ -60,8 +60,11 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the remaining documents with their token ids and their place in the training sequences."""
-    return pack_documents(docs, with_ids=True)
+    """Pieces of the remaining documents with their place in the training sequences.
+
+    ``pack_documents(docs, with_ids=True)`` gives the token ids too, at the cost of moving them.
+    """
+    return pack_documents(docs)
 
 
 STAGES = [

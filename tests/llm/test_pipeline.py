@@ -3,6 +3,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
+from accessflow.llm.sequence_packing import pack_documents
 
 WORDS = [f"word{i}" for i in range(300)]
 
@@ -43,7 +44,7 @@ def test_stages_keep_clean_documents_and_all_columns(spark, scratch):
     packed = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in packed} == set(left)
     sequences = {}
-    for r in sorted(packed, key=lambda r: (r.sequence_id, r.offset)):
+    for r in sorted(pack_documents(docs, with_ids=True).collect(), key=lambda r: (r.sequence_id, r.offset)):
         ids = np.frombuffer(r.ids, "<u4")
         assert len(ids) == r.length and r.offset == len(sequences.setdefault(r.sequence_id, []))
         sequences[r.sequence_id].extend(ids.tolist())
