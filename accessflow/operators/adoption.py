@@ -14,15 +14,15 @@ from accessflow.operators import mapping as M
 ACCOUNT_STATE = ("ExtID", "dtActivation", "dtExpiration", "MobileAppType")
 
 
-def managed_id_lists(memberships: DataFrame, names: DataFrame, accounts: DataFrame, column: str) -> DataFrame:
-    """Per account of ``accounts``: the external ids of its managed memberships as a staging list.
+def id_lists(memberships: DataFrame, names: DataFrame, owners: DataFrame, owner: str, column: str) -> DataFrame:
+    """Per ``owner``: the external ids that the memberships of its accounts give, as a staging list.
 
-    ``memberships`` has id_user, id and ManagedByDBSync, ``names`` id and name.
-    Ids come once, in code point order. Accounts without any are left out.
+    ``memberships`` has id_user and id, ``names`` id and name, ``owners`` the
+    owner and id_user. Ids come once, in code point order. Owners without any are left out.
     """
-    named = names.where(F.col("name") != "")
-    held = memberships.where("ManagedByDBSync").join(accounts.select("id_user"), "id_user", "left_semi").join(named, "id")
-    return held.groupBy("id_user").agg(to_text(F.array_sort(F.collect_set("name"))).alias(column))
+    held = memberships.join(owners.select("id_user", F.col(owner).alias("_owner")).distinct(), "id_user")
+    named = held.join(names.where(F.col("name") != ""), "id")
+    return named.groupBy(F.col("_owner").alias(owner)).agg(to_text(F.array_sort(F.collect_set("name"))).alias(column))
 
 
 def adoptable_accounts(persons: DataFrame, accounts: DataFrame, staging: DataFrame,
