@@ -14,10 +14,7 @@ from accessflow.plans import lifecycle as PL
 from accessflow.plans.replay import OUTCOME_COLUMNS, replay
 from accessflow.sources.tables import Tables
 from accessflow.streaming.provisioning import current_staging, run_request_stream, stream_outcomes
-from builders import no_target, person, persons_df, request, requests_df, staging_df, staging_row, ts, user
-
-USERS_SCHEMA = ("id_user long, name string, Title string, FirstName string, LastName string, Dummy2 string, "
-                "dtActivation timestamp_ntz, dtExpiration timestamp_ntz, MobileAppType int")
+from builders import no_target, person, persons_df, request, requests_df, staging_df, staging_row, ts
 
 
 def test_requests_of_one_account_apply_in_seq_order(spark, scratch):
