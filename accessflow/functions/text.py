@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,3 +67,19 @@ def normalize_nulls(c: Column, mode: str) -> Column:
     if mode == "compare":
         return F.coalesce(F.when(c == F.lit("NULL"), F.lit("")).otherwise(c), F.lit(""))
     raise ValueError(f"unknown mode {mode!r}")
+
+
+def plain_text(*values: Column) -> Column:
+    """The joined ``values`` lower-cased, without accents and spaces, for matching names as people write them.
+
+    NULL values count as empty; a result without text is NULL. Spark has no
+    canonical decomposition, so this runs on Arrow batches.
+    """
+
+    # A local function reaches Python workers by value, where this package may be missing.
+    def plain(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: "".join(
+            c for c in unicodedata.normalize("NFD", text.lower()) if c != " " and unicodedata.category(c) != "Mn"))
+
+    joined = F.concat(*[F.coalesce(v, F.lit("")) for v in values])
+    return F.nullif(F.pandas_udf(plain, "string")(joined), F.lit(""))

@@ -145,6 +145,26 @@ def with_person(requests: DataFrame, persons: DataFrame, spec: M.MappingSpec = M
     return requests.join(p, requests["person_id"] == p["_pid"], "left").drop("_pid")
 
 
+def with_differences(found: DataFrame, spec: M.MappingSpec = M.MappingSpec(), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Compare the staging row that ``lookup_staging`` found with the mapped values in ``_person``.
+
+    Replaces ``_row`` by ``_before`` (its mapped columns and ``keep``) and adds ``_pairs``, both
+    texts of each mapped column, and ``_diffs``, those of them that differ.
+    """
+    mapped = M.update_columns(spec)
+
+    def text(source: str, name: str) -> Column:
+        return as_text(F.col(source)[name], schemas.STAGING_BY_NAME[name].dtype)
+
+    pairs = F.array(*[
+        F.struct(F.lit(n).alias("column_name"), text("_before", n).alias("previous"), text("_person", n).alias("desired"),
+                 M.too_long(n, F.col("_person")[n]).alias("too_long"))
+        for n in mapped])
+    before = F.struct(*[F.col("_row")[n].alias(n) for n in dict.fromkeys((*mapped, *keep))])
+    return found.withColumn("_before", before).drop("_row").withColumn("_pairs", pairs).withColumn(
+        "_diffs", F.filter("_pairs", lambda p: comparable(p["previous"]) != comparable(p["desired"])))
+
+
 def compare_updates(requests: DataFrame, staging: DataFrame, accounts: DataFrame,
                     spec: M.MappingSpec = M.MappingSpec(), keep: tuple[str, ...] = ()) -> DataFrame:
     """Decide update requests (from ``with_person``), each alone against ``staging``.
@@ -157,18 +177,7 @@ def compare_updates(requests: DataFrame, staging: DataFrame, accounts: DataFrame
     that applies: the request's own, an unknown person, several staging rows, or
     for a missing row several target accounts, a value too long for its column.
     """
-    mapped = M.update_columns(spec)
-    found = lookup_staging(requests, staging).join(target_by_ext_id(accounts), "_key", "left").withColumn(
-        "_before", F.struct(*[F.col("_row")[n].alias(n) for n in dict.fromkeys((*mapped, *keep))])).drop("_row")
-
-    def text(source: str, name: str) -> Column:
-        return as_text(F.col(source)[name], schemas.STAGING_BY_NAME[name].dtype)
-
-    pairs = F.array(*[
-        F.struct(F.lit(n).alias("column_name"), text("_before", n).alias("previous"), text("_person", n).alias("desired"),
-                 M.too_long(n, F.col("_person")[n]).alias("too_long"))
-        for n in mapped])
-    diffs = F.filter("_pairs", lambda p: comparable(p["previous"]) != comparable(p["desired"]))
+    found = with_differences(lookup_staging(requests, staging).join(target_by_ext_id(accounts), "_key", "left"), spec, keep)
     n = F.col("staging_matches")
     ambiguous = (n > 1) | ((n == 0) & (F.coalesce("_target_n", F.lit(0)) > 1))
     written = F.when(n == 0, F.exists("_pairs", lambda p: p["too_long"]) | M.too_long("ExtID", F.col("account_ref"))) \
@@ -177,7 +186,7 @@ def compare_updates(requests: DataFrame, staging: DataFrame, accounts: DataFrame
               .when(ambiguous, "MultipleFound").when(written, "ValueTooLong"))
     decision = (F.when(F.col("reason").isNotNull(), "Error").when(n == 0, "Backfill")
                 .when(F.size("_diffs") == 0, "Skip").otherwise("Update"))
-    return (found.withColumn("_pairs", pairs).withColumn("_diffs", diffs).withColumn("reason", reason)
+    return (found.withColumn("reason", reason)
             .withColumn("decision", decision).drop("_pairs"))
 
 

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from accessflow.operators import account_owners
 from accessflow.operators import correlate as C
 from accessflow.operators.correlation_settings import compare_settings
 from accessflow.operators.ordering import with_position
@@ -48,6 +49,12 @@ def uncorrelated_accounts(spark: SparkSession, root: str) -> DataFrame:
     return C.uncorrelated_accounts(_accounts(t), t.persons)
 
 
+def suggest_account_owners(spark: SparkSession, root: str) -> DataFrame:
+    """An owner for each ownerless target account, from people without one."""
+    t = Tables(spark, root)
+    return account_owners.suggest_account_owners(t.persons, _accounts(t))
+
+
 def ambiguous_matches(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return C.ambiguous_matches(t.persons, _accounts(t))
