@@ -149,14 +149,15 @@ def person_access_summary(persons: DataFrame, accounts: DataFrame, staging: Data
            .when(F.col("match_count") == 0, F.col("ExternalId")))
     staged_keys = staging.select(F.lower("ExtID").alias("_ref")).distinct().withColumn("staged", F.lit(True))
     one = F.col("match_count") == 1
-    base = m.select("ExternalId", "match_count", F.lower(ref).alias("_ref"),
+    # People without a reference or a single account match nothing; keys of their own spread them over the tasks.
+    base = m.select("ExternalId", "match_count", F.coalesce(F.lower(ref), F.concat(F.lit("\0"), "ExternalId")).alias("_ref"),
                     F.when(one, F.col("_account")["id_user"]).alias("id_user"),
                     F.when(one, D.enabled_at(F.col("_account")["dtActivation"], F.col("_account")["dtExpiration"],
                                              D.ts_ntz(as_of))).alias("enabled"))
     out = (
-        base.join(staged_keys, "_ref", "left")
-        .join(_counts_per_user(users_groups, "_g"), "id_user", "left")
-        .join(_counts_per_user(users_zones, "_z"), "id_user", "left")
+        base.withColumn("_user", F.coalesce("id_user", F.xxhash64("ExternalId"))).join(staged_keys, "_ref", "left")
+        .join(_counts_per_user(users_groups, "_g").withColumnRenamed("id_user", "_user"), "_user", "left")
+        .join(_counts_per_user(users_zones, "_z").withColumnRenamed("id_user", "_user"), "_user", "left")
     )
     return out.select(
         "ExternalId", F.col("match_count").alias("account_count"),
