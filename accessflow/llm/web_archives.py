@@ -67,12 +67,13 @@ def write_archives(resolved: DataFrame, path: str, records_per_file: int = 2000)
                     F.col("payload_bytes").cast("string"), F.lit("\r\n\r\n"))
     body = F.when(F.col("record_type") == "response", F.coalesce("html", F.lit(""))).otherwise("")
     revisit = F.col("record_type") == "revisit"
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     length = F.octet_length(http) + F.octet_length(body)
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         _header("WARC-Type", F.col("record_type")),
         _header("WARC-Record-ID", F.coalesce(_record_id(F.col("page_id")), F.lit("<urn:page:>"))),
-        _header("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _header("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         _header("WARC-Target-URI", F.col("url")),
         _header("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("payload_digest"))),
         _header("WARC-Profile", F.when(revisit, F.lit(PROFILE))),

@@ -3,7 +3,9 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
+from datetime import datetime, timezone
 
 import numpy as np
 import pytest
@@ -123,6 +125,22 @@ def test_shards_are_even_and_numbered(spark):
     assert histogram_shards.balanced_shards(sized.selectExpr("doc_id", "size", "1L text_key").limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_splitters_lie_as_near_as_the_keys_allow(spark, seed):
+    dice = random.Random(seed)
+    rows = sorted(("".join(dice.choice("0123456789abcdef") for _ in range(32)), dice.choice((1, 5, 300))) for _ in range(400))
+    total, shards, tolerance = sum(size for _, size in rows), 7, 0.005
+    found = histogram_shards.find_splitters(spark.createDataFrame(rows, "key string, size long"), shards, tolerance)
+    below = [0]
+    for _, size in rows:
+        below.append(below[-1] + size)
+    assert len(found) == shards - 1
+    for i, splitter in enumerate(found, 1):
+        target = total * i / shards
+        error = abs(sum(size for key, size in rows if key < splitter) - target)
+        assert error <= max(tolerance * total / shards, min(abs(b - target) for b in below))
+
+
 def test_archives_round_trip(spark, scratch):
     # The second page's payload holds what ends a record's headers.
     pages = [(1, "http://a.example/1", "x" * 200), (2, None, "a\r\n\r\nWARC/1.1\r\n" * 20), (3, "http://a.example/3", "x" * 200),
@@ -138,6 +156,20 @@ def test_archives_round_trip(spark, scratch):
         assert bytes(r.payload) == (b"" if page == 3 else payload)
 
 
+def test_archive_dates_are_utc(spark, scratch):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    pages = spark.createDataFrame([(1, "http://a.example/1", "x")], "page_id long, url string, html string")
+    before = datetime.now(timezone.utc).replace(microsecond=0, tzinfo=None)
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        web_archives.write_archives(web_archives.resolve_revisits(pages), f"{scratch}/dated")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    (line,) = [r.value for r in spark.read.text(f"{scratch}/dated").collect() if r.value.startswith("WARC-Date")]
+    written = datetime.strptime(line.strip(), "WARC-Date: %Y-%m-%dT%H:%M:%SZ")
+    assert before <= written <= datetime.now(timezone.utc).replace(tzinfo=None)
+
+
 def test_passages_of_later_documents_go(spark):
     passage = "\n".join(prose(100 + i, 45) for i in range(4))
     rows = [(1, f"{prose(1, 20)}\n{passage}\n{prose(2, 20)}"), (2, f"{prose(3, 20)}\n{prose(4, 9)}\n{passage}"), (3, None), (4, "")]
@@ -207,6 +239,27 @@ def test_line_rules_reject_symbols_and_count_repeats(spark):
     assert found[1].text == good
 
 
+def test_counts_of_the_base_rules_match_plain_counting(spark):
+    dice = random.Random(11)
+    # Made-up texts of few words, so that lines and phrases often repeat.
+    made = ["".join(dice.choice(("a", "b", "ü|", "#c", "d\u00a0e")) + dice.choice((" ", " ", "  ", "\n", "\t", "\r\n", " \n\n", "\x0b"))
+                    for _ in range(dice.choice((3, 20, 70, 300)))) for _ in range(150)]
+    rows = texts() + [(1000 + i, t) for i, t in enumerate(made)]
+    expected = {}
+    for doc, text in rows:
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = Counter(zip(words, words[1:], words[2:]))
+        repeats = {i + k for i in range(len(words) - 2) if windows[tuple(words[i:i + 3])] > 1 for k in range(3)}
+        failed = len(words) < 50 or 100 * len(repeats) > 50 * len(words)
+        expected[doc] = (len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)),
+                         len(repeats), failed)
+    found = line_rules.clean_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (*(r[c] for c in line_rules.COUNTS), r.base_failed) for r in found} == expected
+    assert not any(r.kept for r in found if r.base_failed)
+
+
 def test_url_rules_and_parts(spark):
     rows = [(1, "https://WWW.Example.org/es/x?q"), (2, "http://shop.com/fr/a"), (3, None), (4, "no scheme"), (5, "ftp://x.net")]
     urls = spark.createDataFrame(rows, "page_id long, url string")
