@@ -12,11 +12,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from accessflow.plans import correlation, inventory, lifecycle, replay, review
+from accessflow.plans import adoption, correlation, daily_run, delivery, inventory, lifecycle, mapping_sync, replay, review
 from accessflow.session import build_session
 from accessflow.streaming import provisioning, requests_stream
 
-_MODULES = (correlation, inventory, lifecycle, replay, review, provisioning, requests_stream)
+_MODULES = (adoption, correlation, daily_run, delivery, inventory, lifecycle, mapping_sync, replay, review, provisioning,
+            requests_stream)
 
 
 def jobs() -> dict:
