@@ -11,7 +11,11 @@ found exactly, by the pigeonhole principle over a partition of the universe:
    shingle. Every segment's subset is indexed with its one-deletion
    neighbourhood. A set asks only for as many segments as the bound needs, those
    with the largest subsets first, because few other sets share those.
-3. Sets that meet in an entry that one of them asks for are compared exactly, in blocks.
+3. Sets that meet in an entry that one of them asks for may be linked. A short
+   parity sketch of each set gives a lower bound of their difference, and most
+   pairs end there. Every set is compared with a few that it meets first; only
+   pairs that these links leave in different groups are looked at after that, so
+   that a large group of near copies costs about as much as its size.
 """
 
 from __future__ import annotations
@@ -31,7 +35,10 @@ from accessflow.llm.tables import read_corpus, stored
 ZONE = 0.34
 # Segments per shingle of a band's smallest set, cheapest first.
 SHARES = (0.26, 0.3, 0.34, 0.4, 0.5, 0.7, 1.0, 2.0, 5.0, 20.0, 1000.0)
-BLOCK = 1024
+# Pairs of one set that are compared in one task.
+STAR = 4096
+# Sets with which each set is compared first.
+HEADS = 3
 # Words of 64 bits in the table that screens texts before a join; it bounds what is broadcast.
 MARKS = 1 << 18
 
@@ -73,10 +80,34 @@ def _describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _lists(found[inside], zone)], ["doc_id", "n", "key", "key2", "zone"])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the shingles that fall on each of two to four bits per shingle, 256 bits at least.
+
+    Two sketches differ in at most as many bits as their sets do in shingles.
+    """
+    size = max(256, 1 << int(2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.uint64)
+
+
+def _folded(sketches: np.ndarray, words: int) -> np.ndarray:
+    """Sketches, one a row, on fewer bits; each bit stays a parity."""
+    while sketches.shape[1] > words:
+        half = sketches.shape[1] // 2
+        sketches = sketches[:, :half] ^ sketches[:, half:]
+    return sketches
+
+
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in arrays.slices(batches, "text"):
         found, starts = _distinct_shingles(part)
-        yield pa.RecordBatch.from_arrays([part["doc_id"], _lists(found, starts)], ["doc_id", "shingles"])
+        sketches = [_sketch(found[low:high]) for low, high in zip(starts[:-1], starts[1:])]
+        ends = np.cumsum([0, *map(len, sketches)])
+        brief = np.concatenate([_folded(s[None], 4)[0] for s in sketches])
+        yield pa.RecordBatch.from_arrays(
+            [part["doc_id"], pa.array(np.diff(starts)), _lists(brief, np.arange(0, len(brief) + 1, 4)),
+             _lists(np.concatenate(sketches), ends), _lists(found, starts)],
+            ["doc_id", "n", "brief", "sketch", "shingles"])
 
 
 def _band(size: Column) -> Column:
@@ -163,87 +194,164 @@ def _entry_batch(found: list[tuple[np.ndarray, np.ndarray]], docs: list[tuple[in
         [pa.array(keys.view(np.int64)), pa.array(np.repeat(ids, sizes)), pa.array(~asked)], ["entry", "doc_id", "silent"])
 
 
+def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 500_000) -> Iterator[pa.Table]:
+    """Batches sorted by ``key``, put together so that rows with equal keys are never apart."""
+    held, n, limit = [], 0, rows
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= limit:
+            table = pa.Table.from_batches(held).combine_chunks()
+            keys = table[key].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            if last:
+                yield table.slice(0, last)
+            held, n = table.slice(last).to_batches(), n - last
+            limit = max(rows, 2 * n)
+    if n:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _starts(keys: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+
+
 def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by entry, asking ones first: the first that asks, with all others of the entry."""
-    entry, asker, asks, begun = np.zeros(1, np.int64), np.zeros(1, np.int64), np.zeros(1, bool), False
+    """From rows sorted by entry, asking ones first: all sets of entries where one that asks meets another.
+
+    ``head`` is the first that asks. Entries of the same sets are one
+    ``company``, given once for each run of rows.
+    """
+    for table in _whole_groups(batches, "entry"):
+        doc, silent = table["doc_id"].to_numpy(), table["silent"].to_numpy()
+        first = _starts(table["entry"].to_numpy())
+        sizes = np.diff(np.append(first, len(doc)))
+        company = arrays.mix(np.add.reduceat(arrays.mix(2 * doc.astype(np.uint64) + silent), first))
+        met = np.flatnonzero(~silent[first] & (sizes > 1))
+        met = met[np.unique(company[met], return_index=True)[1]]
+        first, sizes = first[met], sizes[met]
+        at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.repeat(company[met], sizes).view(np.int64)), pa.array(doc[at]), pa.array(silent[at]),
+             pa.array(np.repeat(doc[first], sizes))], ["company", "doc_id", "silent", "head"])
+
+
+def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows sorted by company: pairs of different groups, one of which asks, whose brief sketches are close."""
+    for table in _whole_groups(batches, "company"):
+        company, doc, silent, group, n = (table[c].to_numpy() for c in ("company", "doc_id", "silent", "group", "n"))
+        brief = table["brief"].combine_chunks().flatten().to_numpy().reshape(-1, 4).view(np.uint64)
+        # The same company may come from several tasks.
+        fresh = np.append(True, (company[1:] != company[:-1]) | (doc[1:] != doc[:-1]) | (silent[1:] != silent[:-1])
+                          | (brief[1:] != brief[:-1]).any(axis=1))
+        company, doc, silent, group, n, brief = (x[fresh] for x in (company, doc, silent, group, n, brief))
+        first = _starts(company)
+        sizes = np.diff(np.append(first, len(doc)))
+        # One of every such pair is outside the first one's group, to which most belong.
+        outside = group != np.repeat(group[first], sizes)
+        n_outside = np.add.reduceat(outside.astype(np.int64), first)
+        outside, begin = np.flatnonzero(outside), np.cumsum(n_outside) - n_outside
+        found, held, turn = [], 0, 0
+        left = n_outside > 0
+        while left.any():
+            first, sizes, n_outside, begin = first[left], sizes[left], n_outside[left], begin[left]
+            at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+            one = np.repeat(outside[begin + turn], sizes)
+            pair = (group[at] != group[one]) & ~(silent[at] & silent[one])
+            at, one = at[pair], one[pair]
+            differ = np.bitwise_count(brief[at] ^ brief[one]).sum(axis=1, dtype=np.int64)
+            pair = 7 * np.maximum(differ, np.abs(n[at] - n[one])) <= n[at] + n[one]
+            a, b = doc[at[pair]], doc[one[pair]]
+            found.append(np.stack((np.maximum(a, b), np.minimum(a, b))))
+            held += len(a)
+            turn += 1
+            left = n_outside > turn
+            if held > 1_000_000 or not left.any():
+                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+                found, held = [], 0
+
+
+def _close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches leave a similarity of 3/4 possible."""
+    for batch in batches:
+        n = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
+        widths = [np.diff(batch[c].offsets.to_numpy()) for c in ("sketch_a", "sketch_b")]
+        keep = np.zeros(batch.num_rows, bool)
+        for wide in np.unique(np.stack(widths), axis=1).T:
+            at = np.flatnonzero((widths[0] == wide[0]) & (widths[1] == wide[1]))
+            bits = [batch[c].take(pa.array(at)).flatten().to_numpy().view(np.uint64).reshape(len(at), -1)
+                    for c in ("sketch_a", "sketch_b")]
+            a, b = (_folded(x, wide.min()) for x in bits)
+            # Linked sets differ in a seventh of their sizes' sum at most.
+            keep[at] = 7 * np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) <= n[at]
+        yield pa.RecordBatch.from_arrays([batch[c].filter(pa.array(keep)) for c in ("a", "b")], ["a", "b"])
+
+
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that may be linked, by their sizes and sketches."""
+    a, b = (sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("sketch").alias(f"sketch_{x}"))
+            for x in ("a", "b"))
+    return pairs.join(a, "a").join(b, "b").filter("7 * abs(n_a - n_b) <= n_a + n_b").select(
+        "a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(_close, "a long, b long")
+
+
+def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From sets sorted by star, its hub first: the links between a hub and the others."""
+    star, hubs = None, []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        key, doc, silent = (batch[c].to_numpy(zero_copy_only=False) for c in ("entry", "doc_id", "silent"))
-        fresh = np.append(not begun or key[0] != entry[0], key[1:] != key[:-1])
-        group = np.cumsum(fresh)
-        # Group 0 goes on from the batch before.
-        heads, heads_ask = np.append(asker, doc[fresh]), np.append(asks, ~silent[fresh])
-        pair = heads_ask[group] & (heads[group] != doc)
-        pairs = np.unique(np.stack((doc[pair], heads[group][pair])), axis=1)
-        entry, asker, asks, begun = key[-1:], heads[group[-1:]], heads_ask[group[-1:]], True
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
-
-
-def _linked(docs: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Every linked set with the smallest doc_id that it reaches inside this block."""
-    sizes = np.array([len(s) for s in sets])
-    column, spelling = arrays.codes(pa.array(np.concatenate(sets).view(np.int64)))
-    row = np.repeat(np.arange(len(sets)), sizes)
-    shared = np.bincount(column, minlength=len(spelling)) > 1
-    number = np.cumsum(shared) - 1
-    row, column = row[shared[column]], number[column[shared[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((len(sets), len(sets)), np.float32)
-    for low in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(column, (low, low + 4096))
-        held = np.zeros((len(sets), 4096), np.float32)
-        held[row[a:b], column[a:b] - low] = 1
-        common += held @ held.T
-    # Similarity of 75 % or more: 100 * common >= 75 * (a + b - common).
-    near = 175 * common.astype(np.int64) >= 75 * (sizes[:, None] + sizes[None, :])
-    np.fill_diagonal(near, True)
-    low = docs.copy()
-    while True:
-        new = np.where(near, low[None, :], np.iinfo(np.int64).max).min(axis=1)
-        if (new == low).all():
-            return docs, low
-        low = new
-
-
-def _compare(table: pa.Table) -> pa.Table:
-    """Links inside every cluster of a group of sets, as a forest."""
-    cluster, doc = table["cluster"].to_numpy(), table["doc_id"].to_numpy()
-    shingles = table["shingles"].combine_chunks()
-    order = np.argsort(cluster, kind="stable")
-    bounds = np.flatnonzero(np.concatenate(([True], np.diff(cluster[order]) != 0, [True])))
-    a, b = [], []
-    for low, high in zip(bounds[:-1], bounds[1:]):
-        at = order[low:high]
-        ids, roots = _linked(doc[at], [shingles[int(i)].values.to_numpy().view(np.uint64) for i in at])
-        a.append(ids[ids != roots])
-        b.append(roots[ids != roots])
-    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+        a, b = [], []
+        for hub, part, other, doc, shingles in zip(
+                *(batch[c].to_pylist() for c in ("hub", "part", "other", "doc_id")), batch["shingles"]):
+            if star != (hub, part):
+                star, hubs = (hub, part), []
+            values = shingles.values.to_numpy()
+            if not other:
+                hubs.append(values.copy())
+                continue
+            for held in hubs:
+                common = len(np.intersect1d(values, held, assume_unique=True))
+                # Similarity of 75 % or more: 100 * common >= 75 * (a + b - common).
+                if 175 * common >= 75 * (len(values) + len(held)):
+                    a.append(doc)
+                    b.append(hub)
+                    break
+        yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) that are linked, by an exact comparison; ``pairs`` is stored.
+
+    All pairs with the same b are a star: its set moves once for up to ``STAR`` of them.
+    """
+    parts = pairs.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / STAR).alias("parts"))
+    stars = pairs.join(parts, "b").select("a", F.col("b").alias("hub"), F.pmod(F.xxhash64("a"), "parts").alias("part"))
+    placed = stars.select(F.col("a").alias("doc_id"), "hub", "part", F.lit(True).alias("other")).unionByName(
+        stars.select(F.col("hub").alias("doc_id"), "hub", "part", F.lit(False).alias("other")).distinct())
+    shingles = sets.select("doc_id", "shingles")
+    return _likely(shingles, placed).join(placed, "doc_id").repartition("hub", "part").sortWithinPartitions(
+        "hub", "part", "other").mapInArrow(_compare, "a long, b long")
 
 
 def _links(sets: DataFrame) -> DataFrame:
     """Links (a, b) that connect all sets of similarity 3/4 or more; ``sets`` is stored."""
-    banded = sets.withColumn("band", _band(F.size("shingles")))
+    banded = sets.select("doc_id", "shingles", _band(F.col("n")).alias("band"))
     needed = banded.select("band", "shingles").mapInArrow(_fitting, "band int, share int").groupBy("band").agg(
         F.max("share").alias("share")).collect()  # one row for each band: some dozens
     segments = {r.band: _count(r.band, r.share) for r in needed}
     entries = banded.mapInArrow(_indexer(segments), "entry long, doc_id long, silent boolean")
-    candidates = entries.repartition("entry").sortWithinPartitions("entry", "silent").mapInArrow(
-        _meetings, "a long, b long")
-    clusters = stored(connected_components(candidates).select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")),
-                      "shingle-clusters")
-    clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("doc_id"), "cluster").distinct())
-    # Small clusters are compared together. Large ones are cut into blocks, and
-    # every two blocks of a cluster meet in one group.
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    bundles = max(1, clusters.count() // (BLOCK // 2))
-    placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "doc_id", "cluster",
-        F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(bundles))).otherwise(-F.col("cluster") - 1).alias("bundle"),
-        F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-    return _likely(sets, placed).join(placed, "doc_id").groupBy("bundle", "i", "j").applyInArrow(_compare, "a long, b long")
+    met = stored(entries.repartition("entry").sortWithinPartitions("entry", "silent", "doc_id").mapInArrow(
+        _meetings, "company long, doc_id long, silent boolean, head long"), "shingle-meetings")
+    # A few comparisons for each set join most of a group of near copies.
+    heads = met.filter("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
+    first = stored(_possible(heads, sets).groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("b")).select(
+        "a", F.explode(F.slice("b", 1, HEADS)).alias("b")), "shingle-heads")
+    links = stored(_linked(first, sets), "shingle-links")
+    groups = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("joined"))
+    apart = met.join(sets.select("doc_id", "n", "brief").join(groups, "doc_id", "left"), "doc_id").select(
+        "company", "doc_id", "silent", F.coalesce("joined", "doc_id").alias("group"), "n", "brief").repartition(
+        "company").sortWithinPartitions("company", "silent", "doc_id").mapInArrow(_apart, "a long, b long").distinct()
+    return links.unionByName(_linked(stored(_possible(apart, sets).distinct(), "shingle-pairs"), sets))
 
 
 def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
@@ -282,7 +390,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = stored(
         # A semi-join would be pushed below the screen and move all texts.
         _likely(texts, open_sets).join(open_sets, "doc_id").dropDuplicates(["doc_id", "text"])
-        .mapInArrow(_sets, "doc_id long, shingles array<long>").filter("size(shingles) > 0"), "shingle-open-sets")
+        .mapInArrow(_sets, "doc_id long, n long, brief array<long>, sketch array<long>, shingles array<long>").filter("n > 0"), "shingle-open-sets")
     groups = connected_components(_links(sets))
     named = stored(classes.join(groups, F.col("first") == F.col("id"), "left").select(
         "key", "key2", F.coalesce("component", "first").alias("component_id")), "shingle-groups")
