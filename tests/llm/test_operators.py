@@ -125,6 +125,31 @@ def test_shards_are_even_and_numbered(spark):
     assert histogram_shards.balanced_shards(sized.selectExpr("doc_id", "size", "1L text_key").limit(0)).count() == 0
 
 
+def test_groups_of_texts_around_the_similarity_bound(spark, monkeypatch):
+    """Made-up near copies, and texts that share one sentence only: these meet, but are not compared in full."""
+    dice, base, common = random.Random(5), prose(1, 90).split(), prose(2, 12)
+    rows = []
+    for i in range(120):
+        words = list(base)
+        for _ in range(dice.randrange(5)):
+            words[dice.randrange(len(words))] = f"new{dice.randrange(10**6)}"
+        rows.append((i, " ".join(words)))
+    rows += [(1000 + i, common + " " + prose(100 + i, 14)) for i in range(120)]
+    sets = {d: {tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for d, t in rows}
+    group = {d: d for d in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {d: low if g == high else g for d, g in group.items()}
+    compared, linked = [], shingle_join._linked
+    monkeypatch.setattr(shingle_join, "_linked", lambda pairs, texts: compared.append(pairs) or linked(pairs, texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in shingle_join.near_duplicate_groups(docs).collect()} == group
+    assert sum(p.filter("a >= 1000").count() for p in compared) < 120
+    assert sum(p.count() for p in compared) < 120 * 119 / 4
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_splitters_lie_as_near_as_the_keys_allow(spark, seed):
     dice = random.Random(seed)
