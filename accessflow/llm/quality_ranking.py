@@ -86,35 +86,36 @@ def preference_pairs(labelled: DataFrame, pairs_per_document: int = 4) -> DataFr
     """Pairs of a preferred (quality 1) and a rejected (quality 0) document's features.
 
     Every document of the larger class meets ``pairs_per_document`` others,
-    dealt out by its hash; the input is the bounded training sample.
+    dealt out by its hash. The smaller class is numbered in parts of about a
+    thousand documents, so that no task sees all of it.
     """
     good, bad = (labelled.filter(F.col("quality") == q) for q in (1, 0))
     n_good, n_bad = good.count(), bad.count()
     if not n_good or not n_bad:
         return labelled.select(F.array(*FEATURES).alias("better"), F.array(*FEATURES).alias("worse")).limit(0)
     many, few, n = (good, bad, n_bad) if n_good >= n_bad else (bad, good, n_good)
-    numbered = few.select(
-        (F.row_number().over(Window.orderBy("doc_id")) - 1).alias("_at"), F.array(*FEATURES).alias("_few"))
+    parts = max(1, n // 1000)
+    numbered = few.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("_part"), F.array(*FEATURES).alias("_few")).select(
+        "_part", (F.row_number().over(Window.partitionBy("_part").orderBy("doc_id")) - 1).alias("_at"), "_few")
     dealt = many.select(
         F.array(*FEATURES).alias("_many"),
-        F.explode(F.array(*(F.pmod(F.xxhash64("doc_id", F.lit(k)), F.lit(n)).cast("int")
-                            for k in range(pairs_per_document)))).alias("_at"))
-    pairs = dealt.join(numbered, "_at")
+        F.explode(F.array(*(F.xxhash64("doc_id", F.lit(k)) for k in range(pairs_per_document)))).alias("_deal"),
+    ).withColumn("_part", F.pmod(F.xxhash64("_deal"), F.lit(parts)))
+    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    pairs = dealt.join(sizes, "_part").withColumn("_at", F.pmod("_deal", "_size").cast("int")).join(numbered, ["_part", "_at"])
     better, worse = ("_many", "_few") if n_good >= n_bad else ("_few", "_many")
     return pairs.select(F.col(better).alias("better"), F.col(worse).alias("worse"))
 
 
-def fit_ranking(features: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> QualityModel:
-    """Fit on labelled documents; about ``max_labelled`` of them at most, drawn by hash.
+def fit_ranking(features: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on all labelled documents.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; others are ignored).
     Without labels every document gets the accepting score; with labels of one
     kind only, every document gets that label.
     """
     labels = labels.filter(F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("long"), "quality")
-    n = labels.count()
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("draw")), F.lit(1_000_000)) < int(1_000_000 * min(1, max_labelled / max(n, 1)))
-    labelled = stored(features.join(labels.filter(drawn), "doc_id"), "quality-training")
+    labelled = stored(features.join(labels, "doc_id"), "quality-training")
     pairs = preference_pairs(labelled)
     difference = F.zip_with("better", "worse", lambda a, b: a - b)
     mirrored = F.zip_with("worse", "better", lambda a, b: a - b)
@@ -128,10 +129,12 @@ def fit_ranking(features: DataFrame, labels: DataFrame, max_labelled: int = 20_0
         rows.select(array_to_vector("d").alias("x"), "label"))
     fitted = QualityModel(tuple(float(w) for w in model.coefficients), 0.0, 1.0)
     ranked = labelled.select("quality", fitted.ranking().alias("r"))
-    cut = ranked.agg(
-        F.percentile(F.when(F.col("quality") == 0, F.col("r")), 0.97).alias("bad"),
-        F.percentile(F.when(F.col("quality") == 1, F.col("r")), 0.003).alias("good"),
-        F.percentile(F.when(F.col("quality") == 1, F.col("r")), 0.5).alias("usual")).first()
+
+    def quantile(quality: int, share: float) -> Column:
+        """Over all documents, in bounded memory; off by a hundred-thousandth of their number at most."""
+        return F.percentile_approx(F.when(F.col("quality") == quality, F.col("r")), share, 100_000)
+
+    cut = ranked.agg(quantile(0, 0.97).alias("bad"), quantile(1, 0.003).alias("good"), quantile(1, 0.5).alias("usual")).first()
     threshold = (cut.bad + cut.good) / 2
     return QualityModel(fitted.weights, threshold, max(cut.usual - threshold, 1e-6) / 3)
 
