@@ -295,6 +295,15 @@ def test_url_rules_and_parts(spark):
     assert all((found[i].host, found[i].rule) == ("", None) for i in (3, 4)) and found[5].verdict == "allow"
 
 
+def test_quality_is_learnt_from_all_labels(spark, monkeypatch):
+    seen, stored = {}, quality_ranking.stored
+    monkeypatch.setattr(quality_ranking, "stored", lambda df, name: seen.setdefault(name, stored(df, name)))
+    features = spark.range(30_000).selectExpr(
+        "id as doc_id", *(f"(id % 2) * 0.3 + rand({i}) * 0.5 as {f}" for i, f in enumerate(quality_ranking.FEATURES)))
+    quality_ranking.fit_ranking(features, spark.range(30_000).selectExpr("id as doc_id", "cast(1 - id % 2 as int) as quality"))
+    assert seen["quality-training"].count() == 30_000
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
