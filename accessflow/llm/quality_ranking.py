@@ -129,10 +129,15 @@ def fit_ranking(features: DataFrame, labels: DataFrame) -> QualityModel:
         rows.select(array_to_vector("d").alias("x"), "label"))
     fitted = QualityModel(tuple(float(w) for w in model.coefficients), 0.0, 1.0)
     ranked = labelled.select("quality", fitted.ranking().alias("r"))
+    counts = {r.quality: r["count"] for r in ranked.groupBy("quality").count().collect()}  # two rows at most
 
     def quantile(quality: int, share: float) -> Column:
-        """Over all documents, in bounded memory; off by a hundred-thousandth of their number at most."""
-        return F.percentile_approx(F.when(F.col("quality") == quality, F.col("r")), share, 100_000)
+        """Between the two nearest documents, in bounded memory; exact for up to 100,000 documents."""
+        n = counts[quality]
+        low, between = divmod(share * (n - 1), 1)
+        near = F.percentile_approx(
+            F.when(F.col("quality") == quality, F.col("r")), [(low + 0.5) / n, (min(low + 1, n - 1) + 0.5) / n], 100_000)
+        return near[0] * (1 - between) + near[1] * between
 
     cut = ranked.agg(quantile(0, 0.97).alias("bad"), quantile(1, 0.003).alias("good"), quantile(1, 0.5).alias("usual")).first()
     threshold = (cut.bad + cut.good) / 2
