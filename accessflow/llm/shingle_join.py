@@ -39,6 +39,9 @@ SHARES = (0.26, 0.3, 0.34, 0.4, 0.5, 0.7, 1.0, 2.0, 5.0, 20.0, 1000.0)
 STAR = 4096
 # Sets with which each set is compared first.
 HEADS = 3
+# Roles in an index entry, as bits. Two sets meet there if they share no bit: one of
+# them asks for the segment, and one has the whole subset, not all but one of it.
+SILENT, PARTIAL = 2, 1
 # Words of 64 bits in the table that screens texts before a join; it bounds what is broadcast.
 MARKS = 1 << 18
 
@@ -166,8 +169,9 @@ def _indexer(segments: dict[int, int]) -> Callable:
         # A subset without one of its shingles; nothing is left of subsets of one.
         more = np.repeat(sizes, sizes) > 1
         without = (np.repeat(whole, sizes) - mixed)[more]
+        role = np.where(asked, 0, SILENT)
         return (np.concatenate((whole ^ tag[first], without ^ tag[more])),
-                np.concatenate((asked, np.repeat(asked, sizes)[more])))
+                np.concatenate((role, np.repeat(role, sizes)[more] | PARTIAL)))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,9 +193,10 @@ def _indexer(segments: dict[int, int]) -> Callable:
 
 def _entry_batch(found: list[tuple[np.ndarray, np.ndarray]], docs: list[tuple[int, int]]) -> pa.RecordBatch:
     ids, sizes = np.array(docs, np.int64).T
-    keys, asked = (np.concatenate(x) for x in zip(*found))
+    keys, role = (np.concatenate(x) for x in zip(*found))
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(np.repeat(ids, sizes)), pa.array(~asked)], ["entry", "doc_id", "silent"])
+        [pa.array(keys.view(np.int64)), pa.array(np.repeat(ids, sizes)), pa.array(role.astype(np.int8))],
+        ["entry", "doc_id", "role"])
 
 
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 500_000) -> Iterator[pa.Table]:
@@ -217,34 +222,53 @@ def _starts(keys: np.ndarray) -> np.ndarray:
 
 
 def _meetings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by entry, asking ones first: all sets of entries where one that asks meets another.
+    """From rows sorted by entry and role: all sets of entries where two may meet.
 
-    ``head`` is the first that asks. Entries of the same sets are one
+    ``head`` is the first of them. Entries of the same sets are one
     ``company``, given once for each run of rows.
     """
     for table in _whole_groups(batches, "entry"):
-        doc, silent = table["doc_id"].to_numpy(), table["silent"].to_numpy()
-        first = _starts(table["entry"].to_numpy())
+        entry, doc, role = (table[c].to_numpy() for c in ("entry", "doc_id", "role"))
+        first = _starts(entry)
+        lead = np.repeat(role[first], np.diff(np.append(first, len(doc))))
+        meets = (lead == 0) | ((lead == PARTIAL) & (role < (SILENT | PARTIAL)))
+        entry, doc, role = entry[meets], doc[meets], role[meets]
+        if not len(doc):
+            continue
+        first = _starts(entry)
         sizes = np.diff(np.append(first, len(doc)))
-        company = arrays.mix(np.add.reduceat(arrays.mix(2 * doc.astype(np.uint64) + silent), first))
-        met = np.flatnonzero(~silent[first] & (sizes > 1))
+        company = arrays.mix(np.add.reduceat(arrays.mix(4 * doc.astype(np.uint64) + role.astype(np.uint64)), first))
+        met = np.flatnonzero((sizes > 1) & (role[first] & role[first + sizes - 1] == 0))
         met = met[np.unique(company[met], return_index=True)[1]]
         first, sizes = first[met], sizes[met]
         at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(company[met], sizes).view(np.int64)), pa.array(doc[at]), pa.array(silent[at]),
-             pa.array(np.repeat(doc[first], sizes))], ["company", "doc_id", "silent", "head"])
+            [pa.array(np.repeat(company[met], sizes).view(np.int64)), pa.array(doc[at]), pa.array(role[at]),
+             pa.array(np.repeat(doc[first], sizes))], ["company", "doc_id", "role", "head"])
+
+
+def _near(left: pa.ListArray, right: pa.ListArray, sizes: np.ndarray) -> np.ndarray:
+    """Which pairs of sketches leave a similarity of 3/4 possible; ``sizes`` are the sums of their sets' sizes."""
+    widths = np.stack([np.diff(x.offsets.to_numpy()) for x in (left, right)])
+    near = np.zeros(len(sizes), bool)
+    for wide in np.unique(widths, axis=1).T:
+        at = np.flatnonzero((widths == wide[:, None]).all(axis=0))
+        a, b = (_folded(x.take(pa.array(at)).flatten().to_numpy().view(np.uint64).reshape(len(at), -1), wide.min())
+                for x in (left, right))
+        # Linked sets differ in a seventh of their sizes' sum at most.
+        near[at] = 7 * np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) <= sizes[at]
+    return near
 
 
 def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by company: pairs of different groups, one of which asks, whose brief sketches are close."""
-    for table in _whole_groups(batches, "company"):
-        company, doc, silent, group, n = (table[c].to_numpy() for c in ("company", "doc_id", "silent", "group", "n"))
-        brief = table["brief"].combine_chunks().flatten().to_numpy().reshape(-1, 4).view(np.uint64)
+    """From rows sorted by company: pairs of different groups that meet and whose sketches are close."""
+    for table in _whole_groups(batches, "company", 100_000):
+        company, doc, role, group, n = (table[c].to_numpy() for c in ("company", "doc_id", "role", "group", "n"))
         # The same company may come from several tasks.
-        fresh = np.append(True, (company[1:] != company[:-1]) | (doc[1:] != doc[:-1]) | (silent[1:] != silent[:-1])
-                          | (brief[1:] != brief[:-1]).any(axis=1))
-        company, doc, silent, group, n, brief = (x[fresh] for x in (company, doc, silent, group, n, brief))
+        fresh = np.append(True, (company[1:] != company[:-1]) | (doc[1:] != doc[:-1]) | (role[1:] != role[:-1]))
+        company, doc, role, group, n = (x[fresh] for x in (company, doc, role, group, n))
+        sketch, brief = (table[c].combine_chunks().filter(pa.array(fresh)) for c in ("sketch", "brief"))
+        brief = brief.flatten().to_numpy().reshape(-1, 4).view(np.uint64)
         first = _starts(company)
         sizes = np.diff(np.append(first, len(doc)))
         # One of every such pair is outside the first one's group, to which most belong.
@@ -257,35 +281,35 @@ def _apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, sizes, n_outside, begin = first[left], sizes[left], n_outside[left], begin[left]
             at = np.repeat(first - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
             one = np.repeat(outside[begin + turn], sizes)
-            pair = (group[at] != group[one]) & ~(silent[at] & silent[one])
+            pair = (group[at] != group[one]) & (role[at] & role[one] == 0)
             at, one = at[pair], one[pair]
             differ = np.bitwise_count(brief[at] ^ brief[one]).sum(axis=1, dtype=np.int64)
             pair = 7 * np.maximum(differ, np.abs(n[at] - n[one])) <= n[at] + n[one]
-            a, b = doc[at[pair]], doc[one[pair]]
-            found.append(np.stack((np.maximum(a, b), np.minimum(a, b))))
-            held += len(a)
+            found.append(np.stack((at[pair], one[pair])))
+            held += found[-1].shape[1]
             turn += 1
             left = n_outside > turn
-            if held > 1_000_000 or not left.any():
-                pairs = np.unique(np.concatenate(found, axis=1), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            if held > 10_000 or not left.any():
+                yield _near_pairs(np.concatenate(found, axis=1), doc, n, sketch)
                 found, held = [], 0
 
 
+def _near_pairs(rows: np.ndarray, doc: np.ndarray, n: np.ndarray, sketch: pa.ListArray) -> pa.RecordBatch:
+    """Documents of the pairs of ``rows`` whose sketches are close, each pair once."""
+    pairs = np.sort(doc[rows], axis=0)[::-1]
+    pairs, once = np.unique(pairs, axis=1, return_index=True)
+    near = np.zeros(len(once), bool)
+    for low in range(0, len(once), 10_000):
+        a, b = rows[:, once[low:low + 10_000]]
+        near[low:low + 10_000] = _near(sketch.take(pa.array(a)), sketch.take(pa.array(b)), n[a] + n[b])
+    return pa.RecordBatch.from_arrays([pa.array(x[near]) for x in pairs], ["a", "b"])
+
+
 def _close(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches leave a similarity of 3/4 possible."""
     for batch in batches:
-        n = batch["n_a"].to_numpy() + batch["n_b"].to_numpy()
-        widths = [np.diff(batch[c].offsets.to_numpy()) for c in ("sketch_a", "sketch_b")]
-        keep = np.zeros(batch.num_rows, bool)
-        for wide in np.unique(np.stack(widths), axis=1).T:
-            at = np.flatnonzero((widths[0] == wide[0]) & (widths[1] == wide[1]))
-            bits = [batch[c].take(pa.array(at)).flatten().to_numpy().view(np.uint64).reshape(len(at), -1)
-                    for c in ("sketch_a", "sketch_b")]
-            a, b = (_folded(x, wide.min()) for x in bits)
-            # Linked sets differ in a seventh of their sizes' sum at most.
-            keep[at] = 7 * np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) <= n[at]
-        yield pa.RecordBatch.from_arrays([batch[c].filter(pa.array(keep)) for c in ("a", "b")], ["a", "b"])
+        near = pa.array(_near(batch["sketch_a"], batch["sketch_b"], batch["n_a"].to_numpy() + batch["n_b"].to_numpy()))
+        yield pa.RecordBatch.from_arrays([batch[c].filter(near) for c in ("a", "b")], ["a", "b"])
 
 
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -339,19 +363,23 @@ def _links(sets: DataFrame) -> DataFrame:
     needed = banded.select("band", "shingles").mapInArrow(_fitting, "band int, share int").groupBy("band").agg(
         F.max("share").alias("share")).collect()  # one row for each band: some dozens
     segments = {r.band: _count(r.band, r.share) for r in needed}
-    entries = banded.mapInArrow(_indexer(segments), "entry long, doc_id long, silent boolean")
-    met = stored(entries.repartition("entry").sortWithinPartitions("entry", "silent", "doc_id").mapInArrow(
-        _meetings, "company long, doc_id long, silent boolean, head long"), "shingle-meetings")
+    entries = banded.mapInArrow(_indexer(segments), "entry long, doc_id long, role byte")
+    met = stored(entries.repartition("entry").sortWithinPartitions("entry", "role", "doc_id").mapInArrow(
+        _meetings, "company long, doc_id long, role byte, head long"), "shingle-meetings")
     # A few comparisons for each set join most of a group of near copies.
     heads = met.filter("doc_id != head").select(F.col("doc_id").alias("a"), F.col("head").alias("b")).distinct()
     first = stored(_possible(heads, sets).groupBy("a").agg(F.sort_array(F.collect_set("b")).alias("b")).select(
         "a", F.explode(F.slice("b", 1, HEADS)).alias("b")), "shingle-heads")
     links = stored(_linked(first, sets), "shingle-links")
     groups = connected_components(links).select(F.col("id").alias("doc_id"), F.col("component").alias("joined"))
-    apart = met.join(sets.select("doc_id", "n", "brief").join(groups, "doc_id", "left"), "doc_id").select(
-        "company", "doc_id", "silent", F.coalesce("joined", "doc_id").alias("group"), "n", "brief").repartition(
-        "company").sortWithinPartitions("company", "silent", "doc_id").mapInArrow(_apart, "a long, b long").distinct()
-    return links.unionByName(_linked(stored(_possible(apart, sets).distinct(), "shingle-pairs"), sets))
+    grouped = met.join(groups, "doc_id", "left").select(
+        "company", "doc_id", "role", F.coalesce("joined", "doc_id").alias("group"))
+    # Sketches move only to companies of several groups.
+    mixed = grouped.groupBy("company").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter(
+        "low < high").select("company")
+    apart = grouped.join(mixed, "company").join(sets.select("doc_id", "n", "brief", "sketch"), "doc_id").repartition(
+        "company").sortWithinPartitions("company", "role", "doc_id").mapInArrow(_apart, "a long, b long").distinct()
+    return links.unionByName(_linked(stored(apart, "shingle-pairs"), sets))
 
 
 def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:

@@ -150,6 +150,18 @@ def test_groups_of_texts_around_the_similarity_bound(spark, monkeypatch):
     assert sum(p.count() for p in compared) < 120 * 119 / 4
 
 
+def test_texts_that_share_a_passage_seldom_meet(spark, monkeypatch):
+    """Made-up texts with a common passage: those that agree in a segment up to one shingle each do not meet for that."""
+    met, stored = {}, shingle_join.stored
+    monkeypatch.setattr(shingle_join, "stored", lambda df, name: met.setdefault(name, stored(df, name)))
+    common = prose(7, 40)
+    docs = spark.createDataFrame([(i, common + " " + prose(5000 + i, 80)) for i in range(300)], "doc_id long, text string")
+    sets = docs.mapInArrow(
+        shingle_join._sets, "doc_id long, n long, brief array<long>, sketch array<long>, shingles array<long>")
+    assert shingle_join._links(stored(sets, "sets")).count() == 0
+    assert met["shingle-meetings"].count() < 600
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_splitters_lie_as_near_as_the_keys_allow(spark, seed):
     dice = random.Random(seed)
