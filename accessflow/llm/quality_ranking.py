@@ -85,9 +85,10 @@ class QualityModel:
 def preference_pairs(labelled: DataFrame, pairs_per_document: int = 4) -> DataFrame:
     """Pairs of a preferred (quality 1) and a rejected (quality 0) document's features.
 
-    Every document of the larger class meets ``pairs_per_document`` others,
-    dealt out by its hash. The smaller class is numbered in parts of about a
-    thousand documents, so that no task sees all of it.
+    Both classes are dealt into parts by a hash, with about a thousand documents
+    of the smaller class each, so that no task sees all of them. In its part,
+    every document of the larger class meets the next ``pairs_per_document`` of
+    the smaller one, round and round, so that all documents of both take part.
     """
     good, bad = (labelled.filter(F.col("quality") == q) for q in (1, 0))
     n_good, n_bad = good.count(), bad.count()
@@ -95,18 +96,52 @@ def preference_pairs(labelled: DataFrame, pairs_per_document: int = 4) -> DataFr
         return labelled.select(F.array(*FEATURES).alias("better"), F.array(*FEATURES).alias("worse")).limit(0)
     many, few, n = (good, bad, n_bad) if n_good >= n_bad else (bad, good, n_good)
     parts = max(1, n // 1000)
-    numbered = few.select("doc_id", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("_part"), F.array(*FEATURES).alias("_few")).select(
-        "_part", (F.row_number().over(Window.partitionBy("_part").orderBy("doc_id")) - 1).alias("_at"), "_few")
-    dealt = many.select(
-        F.array(*FEATURES).alias("_many"),
-        F.explode(F.array(*(F.xxhash64("doc_id", F.lit(k)) for k in range(pairs_per_document)))).alias("_deal"),
-    ).withColumn("_part", F.pmod(F.xxhash64("_deal"), F.lit(parts)))
-    sizes = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    pairs = dealt.join(sizes, "_part").withColumn("_at", F.pmod("_deal", "_size").cast("int")).join(numbered, ["_part", "_at"])
+
+    def numbered(docs: DataFrame, name: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("_part")
+        in_part = Window.partitionBy("_part").orderBy("doc_id", *FEATURES)
+        return docs.select("doc_id", part, *FEATURES).select(
+            "_part", (F.row_number().over(in_part) - 1).alias("_at"), F.array(*FEATURES).alias(name))
+
+    few = numbered(few, "_few")
+    sizes = few.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    turns = F.explode(F.array(*map(F.lit, range(pairs_per_document))))
+    dealt = numbered(many, "_many").join(F.broadcast(sizes), "_part").select("_part", "_size", "_at", "_many", turns.alias("_turn"))
+    pairs = dealt.withColumn("_at", ((F.col("_at") * pairs_per_document + F.col("_turn")) % F.col("_size")).cast("int")).join(
+        few, ["_part", "_at"])
     better, worse = ("_many", "_few") if n_good >= n_bad else ("_few", "_many")
     return pairs.select(F.col(better).alias("better"), F.col(worse).alias("worse"))
 
 
+def exact_quantiles(ranked: DataFrame, shares: dict[str, tuple[int, float]]) -> dict[str, float]:
+    """Quantiles of ``r`` over all rows of ``ranked``: by name, those of a quality at a share.
+
+    Estimates enclose each quantile first; only the few rows between them are put in order.
+    """
+    rows = {r.quality: r["count"] for r in ranked.groupBy("quality").count().collect()}  # a row for each quality
+
+    def of(quality: int, value: Column) -> Column:
+        return F.when(F.col("quality") == quality, value)
+
+    def around(quality: int, share: float) -> list[float]:
+        near = 1e-4 + 2 / rows[quality]
+        return [max(0.0, share - near), min(1.0, share + near)]
+
+    ends = ranked.agg(*(F.percentile_approx(of(q, F.col("r")), around(q, s), 100_000).alias(name)
+                        for name, (q, s) in shares.items())).first()
+    counts = ranked.agg(*(
+        F.struct(F.count(of(q, F.when(F.col("r") < ends[name][0], 1))).alias("below"),
+                 F.count(of(q, F.when(F.col("r").between(*ends[name]), 1))).alias("between")).alias(name)
+        for name, (q, _) in shares.items())).first()
+
+    def at(name: str) -> Column:
+        quality, share = shares[name]
+        place = (share * (rows[quality] - 1) - counts[name].below) / max(1, counts[name].between - 1)
+        return F.percentile(of(quality, F.when(F.col("r").between(*ends[name]), F.col("r"))), min(1.0, max(0.0, place)))
+
+    return ranked.agg(*(at(name).alias(name) for name in shares)).first().asDict()
+
+
 def fit_ranking(features: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on all labelled documents.
 
@@ -116,7 +151,8 @@ def fit_ranking(features: DataFrame, labels: DataFrame) -> QualityModel:
     """
     labels = labels.filter(F.col("quality").isin(0, 1)).select(F.col("doc_id").cast("long"), "quality")
     labelled = stored(features.join(labels, "doc_id"), "quality-training")
-    pairs = preference_pairs(labelled)
+    # Fitting reads the pairs several times.
+    pairs = stored(preference_pairs(labelled), "quality-pairs")
     difference = F.zip_with("better", "worse", lambda a, b: a - b)
     mirrored = F.zip_with("worse", "better", lambda a, b: a - b)
     rows = pairs.select(F.explode(F.array(
@@ -129,19 +165,9 @@ def fit_ranking(features: DataFrame, labels: DataFrame) -> QualityModel:
         rows.select(array_to_vector("d").alias("x"), "label"))
     fitted = QualityModel(tuple(float(w) for w in model.coefficients), 0.0, 1.0)
     ranked = labelled.select("quality", fitted.ranking().alias("r"))
-    counts = {r.quality: r["count"] for r in ranked.groupBy("quality").count().collect()}  # two rows at most
-
-    def quantile(quality: int, share: float) -> Column:
-        """Between the two nearest documents, in bounded memory; exact for up to 100,000 documents."""
-        n = counts[quality]
-        low, between = divmod(share * (n - 1), 1)
-        near = F.percentile_approx(
-            F.when(F.col("quality") == quality, F.col("r")), [(low + 0.5) / n, (min(low + 1, n - 1) + 0.5) / n], 100_000)
-        return near[0] * (1 - between) + near[1] * between
-
-    cut = ranked.agg(quantile(0, 0.97).alias("bad"), quantile(1, 0.003).alias("good"), quantile(1, 0.5).alias("usual")).first()
-    threshold = (cut.bad + cut.good) / 2
-    return QualityModel(fitted.weights, threshold, max(cut.usual - threshold, 1e-6) / 3)
+    cut = exact_quantiles(ranked, {"bad": (0, 0.97), "good": (1, 0.003), "usual": (1, 0.5)})
+    threshold = (cut["bad"] + cut["good"]) / 2
+    return QualityModel(fitted.weights, threshold, max(cut["usual"] - threshold, 1e-6) / 3)
 
 
 def in_holdout(doc_id: Column) -> Column:

@@ -316,6 +316,22 @@ def test_quality_is_learnt_from_all_labels(spark, monkeypatch):
     assert seen["quality-training"].count() == 30_000
 
 
+def test_every_labelled_document_is_in_a_preference_pair(spark):
+    labelled = spark.range(9_000).selectExpr(
+        "id as doc_id", "cast(id % 3 > 0 as int) as quality",
+        *(f"cast(id as double) as {f}" for f in quality_ranking.FEATURES))
+    pairs = quality_ranking.preference_pairs(labelled).selectExpr("better[0] as better", "worse[0] as worse")
+    seen = pairs.selectExpr("count(distinct better) as better", "count(distinct worse) as worse", "count(*) as n").first()
+    assert (seen.better, seen.worse, seen.n) == (6_000, 3_000, 24_000)
+
+
+@pytest.mark.parametrize("n", [1, 2, 10, 250_000])
+def test_accepting_scores_are_exact_quantiles(spark, n):
+    ranked = spark.range(n).selectExpr("1 as quality", "cast(id as double) as r")
+    found = quality_ranking.exact_quantiles(ranked, {"low": (1, 0.003), "half": (1, 0.5), "high": (1, 0.97)})
+    assert [found[k] for k in ("low", "half", "high")] == pytest.approx([s * (n - 1) for s in (0.003, 0.5, 0.97)], abs=1e-6)
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{root}/labels.parquet").collect()}
