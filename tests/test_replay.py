@@ -183,3 +183,12 @@ def test_lifecycle_history_lists_written_interval_changes(spark, data_root, scra
             assert r["dtActivation"] is not None
     final = {r["ExtID"].lower(): r for r in res.staging.collect()}
     assert all(r["account"] in final for r in history)
+
+
+def test_peoples_values_move_for_one_join_only(spark, data_root):
+    from accessflow.plans.replay import enrich
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    plan = enrich(t.requests, t.persons, C.target_accounts(t.users, t.users_ext))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert "_pid" in joins[0] and "_ref_key" not in joins[0]
