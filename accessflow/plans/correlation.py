@@ -106,22 +106,22 @@ def correlation_counts(spark: SparkSession, root: str) -> DataFrame:
     return others.unionByName(people)
 
 
-def report_rows(persons: DataFrame, accounts: DataFrame, grants: DataFrame) -> DataFrame:
-    """The three correlation reports as one tagged key table."""
-    matches = C.person_matches(persons, accounts, ("PrimaryContract",)).where(F.col("PrimaryContract").isNotNull())
-    correlated = matches.where(F.col("match_count") == 1).select(
+def report_rows(matches: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The three correlation reports on the people of ``matches`` as one tagged key table."""
+    employed = matches.where(F.col("PrimaryContract").isNotNull())
+    correlated = employed.where(F.col("match_count") == 1).select(
         F.lit("correlated").alias("report"),
         F.col("ExternalId").alias("person_external_id"),
         F.col("_account")["id_user"].alias("id_user"),
         F.col("_account")["ExtID"].alias("account_ext_id"),
     )
-    lonely = matches.where(F.col("match_count") == 0).select(
+    lonely = employed.where(F.col("match_count") == 0).select(
         F.lit("uncorrelated_person").alias("report"),
         F.col("ExternalId").alias("person_external_id"),
         F.lit(None).cast("long").alias("id_user"),
         F.lit(None).cast("string").alias("account_ext_id"),
     )
-    orphans = C.uncorrelated_accounts(accounts, persons).select(
+    orphans = C.uncorrelated_accounts(accounts, matches).select(
         F.lit("uncorrelated_account").alias("report"),
         F.lit(None).cast("string").alias("person_external_id"),
         "id_user",
@@ -148,22 +148,24 @@ def run_correlation_report(
     people with the target's accounts, writes the three reports as
     ';'-separated files below ``out_dir`` (each run a newer version that
     replaces the earlier one for readers), logs the row count of every input
-    and report, and returns the reports as one tagged key table.
+    and report, and returns the reports as one tagged key table. People are
+    matched once; all reports and counts read the kept matches.
     """
     from accessflow.session import new_run_dir
     from accessflow.sources.files import read_evaluation, read_person_snapshot, write_report
 
-    persons = read_person_snapshot(spark, snapshot_path, layout).persist()
+    persons = read_person_snapshot(spark, snapshot_path, layout)
     evaluation = read_evaluation(spark, evaluation_path)
     grants = C.evaluation_grants(evaluation, system)
     people = C.evaluated_persons(persons, grants) if evaluation_only else persons
     accounts = C.target_accounts(users, users_ext).persist()
-    reports = C.correlation_report(people, accounts, grants, all_contracts)
+    matches = C.report_matches(people, accounts, all_contracts).persist()
+    reports = C.correlation_report(people, accounts, grants, all_contracts, matches=matches)
     written = {name: write_report(df, f"{out_dir}/{name}") for name, df in reports.items()}
     counts = C.correlation_counts(
         {
             "evaluation_grants": grants,
-            "persons": C.distinct_persons(persons, ()),
+            "persons": C.distinct_persons(persons if evaluation_only else matches, ()),
             "accounts": accounts,
             **{name: spark.read.option("header", True).option("sep", ";").csv(path) for name, path in written.items()},
         }
@@ -171,8 +173,8 @@ def run_correlation_report(
     for row in counts.collect():
         log.info("correlation stage %s: %d rows", row["stage"], row["row_count"])
     rows_dir = f"{new_run_dir(spark, 'correlation-report')}/rows"
-    report_rows(people, accounts, grants).write.parquet(rows_dir)
-    persons.unpersist()
+    report_rows(matches, accounts).write.parquet(rows_dir)
+    matches.unpersist()
     accounts.unpersist()
     return spark.read.parquet(rows_dir)
 

@@ -80,3 +80,16 @@ def test_flatten_nested_records_to_dotted_text(spark):
     row = flat.collect()[0]
     assert "Name.NickName" in flat.columns and "Contact.Business.Phone.Fixed" in flat.columns
     assert (row["Name.NickName"], row["Contact.Business.Phone.Fixed"], row["flag"]) == ("Ann", None, "1")
+
+
+def test_reports_read_kept_matches_instead_of_matching_again(spark):
+    persons = persons_df(spark, [person("E1"), person("E2"), person("E1")])
+    accounts = C.target_accounts(spark.createDataFrame([user(1, "E1"), user(2, "E9")], USERS_SCHEMA),
+                                 spark.createDataFrame([(1, "X1"), (2, "X2")], "id_user long, ExtID string"))
+    grants = spark.createDataFrame([], "Person string, System string, Operation string, Type string, EntitlementName string")
+    matches = C.report_matches(persons, accounts).persist()
+    kept = C.correlation_report(persons, accounts, grants, matches=matches)
+    for name, rows in C.correlation_report(persons, accounts, grants).items():
+        assert sorted(map(str, rows.collect())) == sorted(map(str, kept[name].collect())) and rows.count() == 1
+        assert "InMemoryTableScan" in kept[name]._jdf.queryExecution().executedPlan().toString()
+    matches.unpersist()
