@@ -192,3 +192,22 @@ def test_peoples_values_move_for_one_join_only(spark, data_root):
     plan = enrich(t.requests, t.persons, C.target_accounts(t.users, t.users_ext))._jdf.queryExecution().optimizedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
     assert "_pid" in joins[0] and "_ref_key" not in joins[0]
+
+
+def test_whole_log_is_not_searched_for_accounts_first(spark, data_root):
+    from accessflow.plans.replay import log_outcomes
+
+    plan = log_outcomes(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" not in plan
+
+
+def test_outcomes_alone_equal_those_of_a_full_replay(spark, data_root, scratch):
+    from accessflow.plans.replay import log_outcomes
+
+    root = os.path.join(data_root, "sf0.001")
+    t = Tables(spark, root)
+    # Every delivery arrives twice.
+    full = replay(spark, t.requests.unionByName(t.requests), t.persons, C.target_accounts(t.users, t.users_ext), t.staging, scratch)
+    alone = log_outcomes(spark, root)
+    assert alone.columns == full.outcomes.columns
+    assert sorted(map(str, alone.collect())) == sorted(map(str, full.outcomes.collect()))
