@@ -211,3 +211,11 @@ def test_outcomes_alone_equal_those_of_a_full_replay(spark, data_root, scratch):
     alone = log_outcomes(spark, root)
     assert alone.columns == full.outcomes.columns
     assert sorted(map(str, alone.collect())) == sorted(map(str, full.outcomes.collect()))
+
+
+def test_only_creates_and_updates_look_people_up(spark, data_root):
+    from accessflow.plans.replay import enrich
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    plan = enrich(t.requests, t.persons, C.target_accounts(t.users, t.users_ext))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan and plan.index("Union") < plan.index("Join LeftOuter")
