@@ -1,5 +1,6 @@
 """Ordered application of the request log, in batch and as a stream."""
 
+import json
 import os
 import time
 
@@ -219,3 +220,32 @@ def test_only_creates_and_updates_look_people_up(spark, data_root):
     t = Tables(spark, os.path.join(data_root, "sf0.001"))
     plan = enrich(t.requests, t.persons, C.target_accounts(t.users, t.users_ext))._jdf.queryExecution().optimizedPlan().toString()
     assert "Union" in plan and plan.index("Union") < plan.index("Join LeftOuter")
+
+
+def test_replay_hands_few_columns_to_python(spark, data_root):
+    from pyspark.sql import types as T
+
+    from accessflow.plans.replay import enrich, fold_requests
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    enriched = enrich(t.requests, t.persons, C.target_accounts(t.users, t.users_ext))
+
+    def columns(struct):
+        return sum(columns(f.dataType) if isinstance(f.dataType, T.StructType) else 1 for f in struct)
+
+    for outcomes_only, most in ((True, 28), (False, 52)):
+        folded = fold_requests(enriched, t.staging, whole_log=True, outcomes_only=outcomes_only)
+        given = folded._jdf.queryExecution().analyzed().children().apply(0).schema().json()
+        assert columns(T.StructType.fromJson(json.loads(given))) <= most
+
+
+def test_written_rows_equal_those_of_a_full_replay(spark, data_root, scratch):
+    from accessflow.plans.replay import written_rows
+
+    t = Tables(spark, os.path.join(data_root, "sf0.001"))
+    accounts = C.target_accounts(t.users, t.users_ext)
+    full = replay(spark, t.requests, t.persons, accounts, t.staging, scratch)
+    written = written_rows(t.requests, t.persons, accounts, t.staging)
+    rows = sorted(map(str, written.collect()))
+    assert rows and set(rows) <= set(map(str, full.staging.select(*written.columns).collect()))
+    assert written.count() == full.outcomes.where("wrote").select(F.lower("account_ref")).distinct().count()
