@@ -249,3 +249,14 @@ def test_written_rows_equal_those_of_a_full_replay(spark, data_root, scratch):
     rows = sorted(map(str, written.collect()))
     assert rows and set(rows) <= set(map(str, full.staging.select(*written.columns).collect()))
     assert written.count() == full.outcomes.where("wrote").select(F.lower("account_ref")).distinct().count()
+
+
+def test_validity_history_carries_only_the_outcomes_that_it_shows(spark, data_root):
+    from accessflow.plans.replay import account_lifecycle_history
+
+    plan = account_lifecycle_history(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().analyzed()
+    assert "MapInArrow" in plan.toString()
+    while "MapInArrow" not in plan.nodeName():
+        plan = plan.children().apply(0)
+    outcome = json.loads(plan.schema().json())["fields"][0]
+    assert "new_list" not in {f["name"] for f in outcome["type"]["fields"]}
