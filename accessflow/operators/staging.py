@@ -8,12 +8,16 @@ of every written row is set so the consumer imports it.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessflow import schemas
 from accessflow.functions import dates as D
 from accessflow.functions.keys import match_key
+from accessflow.functions.lists import names_where
 from accessflow.functions.text import flatten_to_text, normalize_nulls
 
 # Decoded values of the Action column.
@@ -173,13 +177,11 @@ def staging_changes(previous: DataFrame, written: DataFrame) -> DataFrame:
     others = [c.name for c in compared if c.name != "ExtID"]
     before = previous.select(*values).distinct().select("ExtID", F.struct(*others).alias("_old"))
     joined = written.select(*values).distinct().join(before, "ExtID", "left")
-    differing = F.array_compact(F.array(*[
-        F.when(~F.col(n).eqNullSafe(F.col("_old")[n]), F.lit(n)) for n in sorted(others)]))
-    too_long = F.array_compact(F.array(*[
-        F.when(F.length(c.name) > c.max_length, F.lit(f"{c.name}:length")) for c in compared if c.max_length]))
+    differs = {n: ~F.col(n).eqNullSafe(F.col("_old")[n]) for n in sorted(others)}
+    too_long = {f"{c.name}:length": F.length(c.name) > c.max_length for c in compared if c.max_length}
     new = F.col("_old").isNull()
-    return joined.select(
+    return joined.where(new | reduce(or_, differs.values())).select(
         F.when(new, "insert").otherwise("update").alias("change"),
-        F.when(new, F.array().cast("array<string>")).otherwise(differing).alias("changed_columns"),
-        F.lit(1).alias("pending"), *[c.name for c in compared if c.name != "pending"], too_long.alias("violations"),
-    ).where((F.col("change") == "insert") | (F.size("changed_columns") > 0))
+        F.when(new, F.array().cast("array<string>")).otherwise(names_where(differs)).alias("changed_columns"),
+        F.lit(1).alias("pending"), *[c.name for c in compared if c.name != "pending"],
+        F.coalesce(names_where(too_long), F.array().cast("array<string>")).alias("violations"))
