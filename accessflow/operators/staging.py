@@ -167,19 +167,24 @@ def staging_changes(previous: DataFrame, written: DataFrame) -> DataFrame:
     """What a delivery must send for the rows ``written`` since ``previous``.
 
     One row per new key (``change`` is insert) or key with other values (update,
-    with the names of the columns that differ). The texts '' and 'NULL' count as
+    with the names of the columns that differ). Columns that ``written`` lacks are
+    as before, in new rows the table's defaults. The texts '' and 'NULL' count as
     NULL. A row that waits for the import again counts as changed, so a delete
     repeated after processing is sent again; the import's feedback is not
     compared. ``violations`` names the texts too long for the table.
     """
     compared = [c for c in schemas.STAGING_COLUMNS if c.name not in schemas.FEEDBACK_COLUMNS]
-    values = [(normalize_nulls(F.col(c.name), "update") if c.max_length else F.col(c.name)).alias(c.name) for c in compared]
-    others = [c.name for c in compared if c.name != "ExtID"]
-    before = previous.select(*values).distinct().select("ExtID", F.struct(*others).alias("_old"))
-    joined = written.select(*values).distinct().join(before, "ExtID", "left")
-    differs = {n: ~F.col(n).eqNullSafe(F.col("_old")[n]) for n in sorted(others)}
-    too_long = {f"{c.name}:length": F.length(c.name) > c.max_length for c in compared if c.max_length}
+    values = {c.name: (normalize_nulls(F.col(c.name), "update") if c.max_length else F.col(c.name)).alias(c.name) for c in compared}
+    others = [n for n in values if n != "ExtID"]
+    given = [n for n in values if n in written.columns]
     new = F.col("_old").isNull()
+    # Dealt by key first, rows move once for both the distinct rows and the join.
+    before = previous.select(*values.values()).repartition("ExtID").distinct().select("ExtID", F.struct(*others).alias("_old"))
+    joined = written.select(*[values[n] for n in given]).repartition("ExtID").distinct().join(before, "ExtID", "left").withColumns({
+        c.name: F.when(new, F.lit(c.default).cast(c.dtype)).otherwise(F.col("_old")[c.name])
+        for c in compared if c.name not in given})
+    differs = {n: ~F.col(n).eqNullSafe(F.col("_old")[n]) for n in sorted(given) if n != "ExtID"}
+    too_long = {f"{c.name}:length": F.length(c.name) > c.max_length for c in compared if c.max_length}
     return joined.where(new | reduce(or_, differs.values())).select(
         F.when(new, "insert").otherwise("update").alias("change"),
         F.when(new, F.array().cast("array<string>")).otherwise(names_where(differs)).alias("changed_columns"),

@@ -260,3 +260,15 @@ def test_validity_history_carries_only_the_outcomes_that_it_shows(spark, data_ro
         plan = plan.children().apply(0)
     outcome = json.loads(plan.schema().json())["fields"][0]
     assert "new_list" not in {f["name"] for f in outcome["type"]["fields"]}
+
+
+def test_requests_that_cannot_write_are_left_out(spark):
+    from accessflow.plans.replay import writing_requests
+
+    reqs = requests_df(spark, [
+        request("enable", "A1", seq=1, request_id=1), request("enable", "A1", seq=2, request_id=2, dry_run=True),
+        request("enable", None, seq=3, request_id=3), request("delete", "A1", seq=4, request_id=4),
+        request("GRANT", "A1", kind="group", permission_id="G1", seq=5, request_id=5),
+    ])
+    assert {r["request_id"] for r in writing_requests(reqs).collect()} == {1, 4, 5}
+    assert {r["request_id"] for r in writing_requests(reqs, ("grant", "delete")).collect()} == {4, 5}

@@ -96,6 +96,16 @@ def test_only_new_and_changed_rows_are_delivered(spark):
                      "A4": ("update", ["pending"], [])}
 
 
+def test_columns_that_no_request_writes_come_from_staging_or_its_defaults(spark):
+    from accessflow.operators.staging import staging_changes
+
+    before = staging_df(spark, [staging_row("A1", FirstName="Ann", CalendarID=7, WiegandCode="NULL")])
+    written = staging_df(spark, [staging_row("A1", FirstName="Bo"), staging_row("A2")]).select("ExtID", "pending", "FirstName")
+    found = {r["ExtID"]: (r["change"], r["changed_columns"], r["CalendarID"], r["WiegandCode"], r["STKE_Period"],
+                          r["NewKeyIsCancellableThroughBL"]) for r in staging_changes(before, written).collect()}
+    assert found == {"A1": ("update", ["FirstName"], 7, None, 30, True), "A2": ("insert", [], 0, None, 30, True)}
+
+
 def test_a_delivery_is_sent_once(spark, scratch):
     from accessflow.plans.delivery import prepare_delivery, send_delivery
 
