@@ -262,6 +262,20 @@ def test_validity_history_carries_only_the_outcomes_that_it_shows(spark, data_ro
     assert "new_list" not in {f["name"] for f in outcome["type"]["fields"]}
 
 
+def test_validity_history_replays_only_what_it_depends_on(spark, data_root, scratch):
+    from accessflow.plans.replay import account_lifecycle_history, lifecycle_history
+
+    root = os.path.join(data_root, "sf0.001")
+    history = account_lifecycle_history(spark, root)
+    plan = history._jdf.queryExecution().analyzed()
+    while "MapInArrow" not in plan.nodeName():
+        plan = plan.children().apply(0)
+    assert "ExtAccessLevelIDList" not in plan.children().apply(0).schema().json()
+    t = Tables(spark, root)
+    full = replay(spark, t.requests, t.persons, C.target_accounts(t.users, t.users_ext), t.staging, scratch)
+    assert sorted(map(str, history.collect())) == sorted(map(str, lifecycle_history(full.outcomes).collect()))
+
+
 def test_requests_that_cannot_write_are_left_out(spark):
     from accessflow.plans.replay import writing_requests
 
